@@ -43,8 +43,11 @@ def keep_known(df: DataFrame, key: str, register: DataFrame) -> DataFrame:
     return df.join(ids, on=key, how="left_semi")
 
 
-def normalize_sensor_events(sensor_events: DataFrame, register: DataFrame) -> DataFrame:
-    """Vendor A readings in canonical form (temperatures in C, vibration in mm/s)."""
+def normalize_sensor_events(sensor_events: DataFrame, register: DataFrame, extra: list[str] | None = None) -> DataFrame:
+    """Vendor A readings in canonical form (temperatures in C, vibration in mm/s).
+
+    ``extra`` raw columns, if any, are passed through after the canonical ones.
+    """
     known = keep_known(sensor_events, "machine_id", register)
     return known.select(
         "event_id",
@@ -58,6 +61,7 @@ def normalize_sensor_events(sensor_events: DataFrame, register: DataFrame) -> Da
         parse_utc_timestamp("ingestion_time").alias("ingestion_ts"),
         "event_type",
         "severity",
+        *(extra or []),
     )
 
 

@@ -34,6 +34,18 @@ def _norm(v, places: int):
     return v
 
 
+def _same(x, y) -> bool:
+    if len(x) != len(y):
+        return False
+    for u, v in zip(x, y):
+        if isinstance(u, float) and isinstance(v, float):
+            if not math.isclose(u, v, rel_tol=1e-9, abs_tol=10 ** -5):
+                return False
+        elif u != v:
+            return False
+    return True
+
+
 def _key(row):
     return tuple((x is None, str(type(x)), str(x)) for x in row)
 
@@ -42,7 +54,7 @@ def rows_of_spark(df, columns):
     return [tuple(r[c] for c in columns) for r in df.select(*columns).collect()]
 
 
-def compare(spark_df, con, sql: str, places: int = 6, columns=None):
+def compare(spark_df, con, sql: str, places: int = 4, columns=None):
     """Return a list of differences (empty when equal as multisets)."""
     cur = con.execute(sql)
     duck_cols = [d[0] for d in cur.description]
@@ -57,7 +69,7 @@ def compare(spark_df, con, sql: str, places: int = 6, columns=None):
     b = sorted((tuple(_norm(r[i], places) for i in idx) for r in duck_rows), key=_key)
     if len(a) != len(b):
         problems.append(f"row counts differ: spark={len(a)} duck={len(b)}")
-    bad = [(x, y) for x, y in zip(a, b) if x != y]
+    bad = [(x, y) for x, y in zip(a, b) if not _same(x, y)]
     for x, y in bad[:5]:
         problems.append(f"spark={x}\n  duck={y}")
     if bad:

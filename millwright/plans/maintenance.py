@@ -27,6 +27,21 @@ from millwright.sources.readers import Tables
 HOUR = 3_600_000_000
 
 
+def first_opened_order(opened: str = "opened_ts"):
+    """Order key picking a work order's first export: earliest opening, then
+    its other fields, so exports opened at the same instant resolve the same
+    way every run."""
+    key = F.struct(
+        F.col(opened),
+        F.coalesce("machine_id", F.lit("")),
+        F.coalesce("plant_id", F.lit("")),
+        F.coalesce("maintenance_type", F.lit("")),
+        F.coalesce("downtime_minutes", F.lit(-1.0)),
+    )
+    # A null key is skipped by min_by, so exports without an opening time never win.
+    return F.when(F.col(opened).isNotNull(), key)
+
+
 def _shift(ts: str, micros: int):
     return F.timestamp_micros(F.unix_micros(F.col(ts)) + F.lit(micros))
 
@@ -37,8 +52,16 @@ def maintenance_effectiveness(spark: SparkSession, data_dir: str) -> DataFrame:
     orders = typed_work_orders(f.work_orders).where(
         (F.col("status") == "closed") & F.col("opened_ts").isNotNull() & F.col("closed_ts").isNotNull()
     )
+    # The latest export wins; exports closed at the same instant are ordered
+    # by their other fields so the choice never depends on row order.
+    tie_break = F.struct(
+        "closed_ts",
+        F.coalesce("machine_id", F.lit("")),
+        F.coalesce("maintenance_type", F.lit("")),
+        "opened_ts",
+    )
     latest = orders.groupBy("work_order_id").agg(
-        F.max_by(F.struct("machine_id", "maintenance_type", "opened_ts", "closed_ts"), "closed_ts").alias("o")
+        F.max_by(F.struct("machine_id", "maintenance_type", "opened_ts", "closed_ts"), tie_break).alias("o")
     ).select("work_order_id", "o.*")
     readings = f.sensor.where(F.col("event_timestamp").isNotNull()).select(
         "machine_id", F.col("event_timestamp").alias("__t"), "temperature_c", "vibration_value"
@@ -72,9 +95,10 @@ REPEAT_TYPES = ["corrective", "emergency"]
 
 def repeat_maintenance(spark: SparkSession, data_dir: str, within_days: float = 7.0) -> DataFrame:
     """Corrective or emergency orders that follow another such order on the same machine within a week."""
-    wo = typed_work_orders(Tables(spark, data_dir).work_orders).where(F.col("opened_ts").isNotNull())
+    raw = Tables(spark, data_dir).work_orders
+    wo = raw.withColumn("opened_ts", parse_utc_timestamp("opened_at")).where(F.col("opened_ts").isNotNull())
     first = wo.groupBy("work_order_id").agg(
-        F.min_by(F.struct("machine_id", "maintenance_type", "opened_ts"), "opened_ts").alias("o")
+        F.min_by(F.struct("machine_id", "maintenance_type", "opened_ts"), first_opened_order()).alias("o")
     ).select("work_order_id", "o.*")
     orders = first.where(F.col("machine_id").isNotNull() & F.col("maintenance_type").isin(REPEAT_TYPES))
     b = orders.select(
@@ -126,7 +150,7 @@ def open_work_order_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     per_id = wo.groupBy("work_order_id").agg(
         F.bool_or(st.isin(DONE_STATUSES)).alias("__done"),
         F.bool_or(st.isin(OPEN_STATUSES)).alias("__open"),
-        F.min_by(F.struct("plant_id", "maintenance_type", "__opened"), "__opened").alias("o"),
+        F.min_by(F.struct("plant_id", "maintenance_type", "__opened"), first_opened_order("__opened")).alias("o"),
         F.min("__opened").alias("__first_opened"),
     )
     open_ids = per_id.where(~F.col("__done") & F.col("__open") & F.col("__first_opened").isNotNull())
@@ -239,9 +263,9 @@ def line_daily_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
         "machine_id", utc_day("event_timestamp").alias("day"), zero.alias("a"), F.lit(1).alias("b"), zero.alias("w"),
         F.lit(0.0).alias("dt"), zero.alias("o"),
     )
-    wo = typed_work_orders(t.work_orders).where(F.col("opened_ts").isNotNull())
+    wo = t.work_orders.withColumn("opened_ts", parse_utc_timestamp("opened_at")).where(F.col("opened_ts").isNotNull())
     first_wo = wo.groupBy("work_order_id").agg(
-        F.min_by(F.struct("machine_id", "opened_ts", "downtime_minutes"), "opened_ts").alias("x")
+        F.min_by(F.struct("machine_id", "opened_ts", "downtime_minutes"), first_opened_order()).alias("x")
     ).select("x.*")
     facts_w = first_wo.select(
         "machine_id", utc_day("opened_ts").alias("day"), zero.alias("a"), zero.alias("b"), F.lit(1).alias("w"),
@@ -395,7 +419,8 @@ _LO = f"""lo AS (SELECT outcome_id, machine_id, outcome_type, {S.ts('outcome_sta
 MAINTENANCE_EFFECTIVENESS_SQL = f"""{S.NORMALIZED}, {_WO},
 o AS (SELECT work_order_id, machine_id, maintenance_type, o_ts, c_ts FROM wo
   WHERE status = 'closed' AND o_ts IS NOT NULL AND c_ts IS NOT NULL
-  QUALIFY row_number() OVER (PARTITION BY work_order_id ORDER BY c_ts DESC) = 1),
+  QUALIFY row_number() OVER (PARTITION BY work_order_id ORDER BY c_ts DESC, coalesce(machine_id, '') DESC,
+    coalesce(maintenance_type, '') DESC, o_ts DESC) = 1),
 r AS (SELECT machine_id, event_timestamp AS t, temperature_c, vibration_value FROM na WHERE event_timestamp IS NOT NULL)
 SELECT o.work_order_id, o.machine_id, o.maintenance_type, b.before_avg_temp, a.after_avg_temp, b.before_avg_vibration,
   a.after_avg_vibration, b.before_readings, a.after_readings, a.after_avg_temp - b.before_avg_temp AS temp_change
@@ -407,7 +432,7 @@ LEFT JOIN LATERAL (SELECT avg(temperature_c) AS after_avg_temp, avg(vibration_va
 
 REPEAT_MAINTENANCE_SQL = f"""WITH {_WO},
 f AS (SELECT work_order_id, machine_id, maintenance_type, o_ts FROM wo WHERE o_ts IS NOT NULL
-  QUALIFY row_number() OVER (PARTITION BY work_order_id ORDER BY o_ts) = 1),
+  QUALIFY row_number() OVER (PARTITION BY work_order_id ORDER BY o_ts, coalesce(machine_id, ''), coalesce(plant_id, ''), coalesce(maintenance_type, ''), coalesce(downtime_minutes, -1.0)) = 1),
 o AS (SELECT * FROM f WHERE machine_id IS NOT NULL AND maintenance_type IN ('corrective', 'emergency')),
 p AS (SELECT b.work_order_id, b.machine_id, b.o_ts AS opened_at, a.work_order_id AS previous_work_order_id,
     (epoch_us(b.o_ts) - epoch_us(a.o_ts)) / 3600000000.0 AS hours_since_previous
@@ -427,7 +452,7 @@ ids AS (SELECT work_order_id FROM wo GROUP BY work_order_id
   HAVING NOT bool_or(coalesce(status IN ('closed', 'cancelled'), false)) AND bool_or(coalesce(status IN ('open', 'in_progress'), false))
     AND min(o_ts) IS NOT NULL),
 f AS (SELECT * FROM wo WHERE work_order_id IN (SELECT work_order_id FROM ids) AND o_ts IS NOT NULL
-  QUALIFY row_number() OVER (PARTITION BY work_order_id ORDER BY o_ts) = 1)
+  QUALIFY row_number() OVER (PARTITION BY work_order_id ORDER BY o_ts, coalesce(machine_id, ''), coalesce(plant_id, ''), coalesce(maintenance_type, ''), coalesce(downtime_minutes, -1.0)) = 1)
 SELECT plant_id, count(*) AS open_orders, count(*) FILTER (WHERE maintenance_type = 'emergency') AS emergency_orders,
   max((epoch_us(t.latest) - epoch_us(o_ts)) / 86400000000.0) AS oldest_age_days,
   avg((epoch_us(t.latest) - epoch_us(o_ts)) / 86400000000.0) AS avg_age_days
@@ -468,7 +493,7 @@ SELECT machine_type, outcome_type, outcomes, outcomes / sum(outcomes) OVER (PART
 
 LINE_DAILY_KPIS_SQL = f"""{S.NORMALIZED}, {_REG1}, {_WO}, {_LO},
 fw AS (SELECT machine_id, o_ts, downtime_minutes FROM wo WHERE o_ts IS NOT NULL
-  QUALIFY row_number() OVER (PARTITION BY work_order_id ORDER BY o_ts) = 1),
+  QUALIFY row_number() OVER (PARTITION BY work_order_id ORDER BY o_ts, coalesce(machine_id, ''), coalesce(plant_id, ''), coalesce(maintenance_type, ''), coalesce(downtime_minutes, -1.0)) = 1),
 facts AS (
   SELECT machine_id, CAST(event_timestamp AS DATE) AS day, 1 AS a, 0 AS b, 0 AS w, 0.0 AS dt, 0 AS o FROM na
     WHERE event_timestamp IS NOT NULL AND event_type <> 'ROUTINE'

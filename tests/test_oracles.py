@@ -3,7 +3,7 @@ regular tables and on the tables with nulls, repeated rows and repeated keys."""
 
 import pytest
 
-from millwright.plans import fleet, health, maintenance, models, normalized, quality, sensors
+from millwright.plans import fleet, health, incremental, maintenance, models, normalized, quality, sensors
 from tests.oracle import compare, duck
 
 CASES = [
@@ -29,6 +29,7 @@ CASES = [
     (maintenance, "line_daily_kpis"), (maintenance, "ingestion_latency_report"),
     (fleet, "data_gap_machines"), (fleet, "fleet_status_summary"), (fleet, "worst_machines_per_plant"),
     (fleet, "daily_machine_health"), (fleet, "health_status_transitions"),
+    (incremental, "incremental_feature_refresh"),
 ]
 
 

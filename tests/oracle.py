@@ -65,8 +65,12 @@ def compare(spark_df, con, sql: str, places: int = 4, columns=None):
         problems.append(f"columns differ: spark={spark_df.columns} duck={duck_cols}")
         columns = [c for c in columns if c in duck_cols]
     idx = [duck_cols.index(c) for c in columns]
-    a = sorted((tuple(_norm(v, places) for v in r) for r in rows_of_spark(spark_df, columns)), key=_key)
-    b = sorted((tuple(_norm(r[i], places) for i in idx) for r in duck_rows), key=_key)
+    raw_a = [tuple(_norm(v, 12) for v in r) for r in rows_of_spark(spark_df, columns)]
+    raw_b = [tuple(_norm(r[i], 12) for i in idx) for r in duck_rows]
+    # Sort on rounded values so rows line up despite last-digit differences,
+    # then compare the unrounded values with a tolerance.
+    a = sorted(raw_a, key=lambda r: _key(tuple(_norm(v, places) for v in r)))
+    b = sorted(raw_b, key=lambda r: _key(tuple(_norm(v, places) for v in r)))
     if len(a) != len(b):
         problems.append(f"row counts differ: spark={len(a)} duck={len(b)}")
     bad = [(x, y) for x, y in zip(a, b) if not _same(x, y)]

@@ -53,3 +53,126 @@ def range_join(
     lower: Column = t >= s if start_inclusive else t > s
     upper: Column = t <= en if end_inclusive else t < en
     return a.join(e, on=[key, "__day"], how="inner").where(lower & upper).drop("__day")
+
+
+# Time units of the block decomposition, coarsest first, in microseconds.
+LEVELS = (86_400_000_000, 3_600_000_000, 60_000_000, 1_000_000)
+
+# How a measure's partial aggregates merge across blocks.
+MERGE = {"sum": F.sum, "count": F.sum, "max": F.max, "min": F.min}
+PARTIAL = {"sum": F.sum, "count": F.count, "max": F.max, "min": F.min}
+
+
+def _floor_div(a: Column, unit: int) -> Column:
+    """Exact floor division of a long by a positive constant."""
+    return ((a - F.pmod(a, F.lit(unit))) / F.lit(unit)).cast("long")
+
+
+def _ceil_div(a: Column, unit: int) -> Column:
+    return -_floor_div(-a, unit)
+
+
+def _tag_level(level: int):
+    """One-argument lambda for ``transform`` (two arguments would be element and index)."""
+    return lambda u: F.struct(F.lit(level).alias("level"), u.alias("unit"))
+
+
+def _block_ranges(s: Column, e: Column) -> Column:
+    """Array of (level, unit) blocks that tile the whole units inside [s, e).
+
+    Level 0 takes the whole days inside the range; each finer level takes only
+    the whole units not already inside a whole unit of the level above, which
+    lie at the two ragged ends. A week has at most 7 days, 46 hours, 118
+    minutes and 118 seconds of blocks, however many readings it covers.
+    """
+    pieces = []
+    parent = None
+    for level, unit in enumerate(LEVELS):
+        lo, hi = _ceil_div(s, unit), _floor_div(e, unit)
+        if parent is None:
+            ranges = [(lo, hi)]
+        else:
+            plo, phi = _ceil_div(s, parent), _floor_div(e, parent)
+            ratio = parent // unit
+            has_parent = plo < phi
+            ranges = [
+                (lo, F.when(has_parent, plo * ratio).otherwise(hi)),
+                (F.when(has_parent, phi * ratio).otherwise(hi), hi),
+            ]
+        for a, b in ranges:
+            seq = F.transform(F.sequence(a, b - 1), _tag_level(level))
+            pieces.append(F.when(a < b, seq).otherwise(F.array().cast("array<struct<level:int,unit:bigint>>")))
+        parent = unit
+    return F.flatten(F.array(*pieces))
+
+
+def _raw_edges(s: Column, e: Column) -> Column:
+    """The sub-second ends of [s, e) not covered by whole seconds, as an array of
+    (lo, hi) micro ranges, each inside one second."""
+    sec = LEVELS[-1]
+    lo_s, hi_s = _ceil_div(s, sec), _floor_div(e, sec)
+    edge = "struct<lo:bigint,hi:bigint>"
+    left = F.struct(s.alias("lo"), (lo_s * sec).alias("hi"))
+    right = F.struct((hi_s * sec).alias("lo"), e.alias("hi"))
+    whole = F.array(F.struct(s.alias("lo"), e.alias("hi")))
+    split = F.array(left, right)
+    ranges = F.when(lo_s > hi_s, whole).otherwise(split)
+    return F.filter(ranges.cast(f"array<{edge}>"), lambda r: r["lo"] < r["hi"])
+
+
+def windowed_aggregates(
+    anchors: DataFrame,
+    anchor_cols: list[str],
+    key: str,
+    start: str,
+    end: str,
+    events: DataFrame,
+    time_col: str,
+    measures: dict[str, tuple[str, Column]],
+    start_inclusive: bool = True,
+    end_inclusive: bool = False,
+) -> DataFrame:
+    """Aggregates of ``events`` over each anchor's time range on its key.
+
+    ``measures`` maps an output name to (kind, column) with kind one of sum,
+    count, max, min. Events are pre-aggregated once per (key, level, unit) for
+    days, hours, minutes and seconds; each anchor's range is tiled by whole
+    units of these levels plus at most two sub-second ends, matched against
+    raw events. The result has one row per anchor with at least one matching
+    event: ``anchor_cols`` and the measures (counts are of matched rows for
+    ``count`` of a constant). Work and output grow linearly with anchors and
+    events, even when one key holds a large share of both.
+    """
+    t = F.unix_micros(F.col(time_col))
+    s = F.unix_micros(F.col(start)) + (0 if start_inclusive else 1)
+    e = F.unix_micros(F.col(end)) + (1 if end_inclusive else 0)
+    valid = anchors.where(F.col(key).isNotNull() & F.col(start).isNotNull() & F.col(end).isNotNull())
+    spans = valid.select(*anchor_cols, F.col(key).alias("__key"), s.alias("__s"), e.alias("__e")).where(
+        F.col("__s") < F.col("__e")
+    )
+    ev = events.where(F.col(key).isNotNull() & F.col(time_col).isNotNull()).select(
+        F.col(key).alias("__key"), t.alias("__t"), *[col.alias(name) for name, (_, col) in measures.items()]
+    )
+    # Whole-unit blocks against per-unit partial aggregates.
+    units = F.array(*[F.struct(F.lit(i).alias("level"), _floor_div(F.col("__t"), u).alias("unit")) for i, u in enumerate(LEVELS)])
+    partials = (
+        ev.select("__key", F.explode(units).alias("b"), *measures)
+        .groupBy("__key", F.col("b.level").alias("level"), F.col("b.unit").alias("unit"))
+        .agg(*[PARTIAL[kind](F.col(name)).alias(name) for name, (kind, _) in measures.items()])
+    )
+    blocks = spans.select(*anchor_cols, "__key", F.explode(_block_ranges(F.col("__s"), F.col("__e"))).alias("b")).select(
+        *anchor_cols, "__key", F.col("b.level").alias("level"), F.col("b.unit").alias("unit")
+    )
+    from_blocks = blocks.join(partials, ["__key", "level", "unit"]).select(*anchor_cols, *measures)
+    # Sub-second ends against raw events of that second.
+    edges = spans.select(*anchor_cols, "__key", F.explode(_raw_edges(F.col("__s"), F.col("__e"))).alias("r")).select(
+        *anchor_cols, "__key", F.col("r.lo").alias("__lo"), F.col("r.hi").alias("__hi"),
+        _floor_div(F.col("r.lo"), LEVELS[-1]).alias("__sec"),
+    )
+    raw = ev.withColumn("__sec", _floor_div(F.col("__t"), LEVELS[-1]))
+    hits = edges.join(raw, ["__key", "__sec"]).where((F.col("__t") >= F.col("__lo")) & (F.col("__t") < F.col("__hi")))
+    from_edges = hits.groupBy(*anchor_cols).agg(
+        *[PARTIAL[kind](F.col(name)).alias(name) for name, (kind, _) in measures.items()]
+    )
+    both = from_blocks.unionByName(from_edges)
+    return both.groupBy(*anchor_cols).agg(*[MERGE[kind](F.col(name)).alias(name) for name, (kind, _) in measures.items()])

@@ -163,3 +163,24 @@ def latest_before(
     per_day = per_day.select("__k", "__day", F.last("__day_last", ignorenulls=True).over(wd).alias("__before"))
     hits = stream.where(F.col("__kind") == 0).join(per_day, ["__k", "__day"])
     return hits.select(F.col("__aid").alias(anchor_id), F.coalesce("__carry", "__before").alias("last"))
+
+
+def latest_other_at_or_before(df: DataFrame, key: str, ts: str, row_id: str) -> DataFrame:
+    """For each row, the latest other row of its key at or before its time.
+
+    "Latest" orders by (ts, row_id), so among rows at the row's own instant the
+    one with the larger id wins. Adds ``previous`` = struct(ts, row_id) of that
+    row, or null. Rows are windowed per (key, UTC day); earlier days contribute
+    through the per-day maximum, carried forward on the per-day table.
+    """
+    me = F.struct(F.col(ts).alias("t"), F.col(row_id).alias("id"))
+    x = df.where(F.col(ts).isNotNull()).withColumns({"__day": utc_day(F.col(ts)), "__me": me})
+    by_time = Window.partitionBy(key, "__day").orderBy(F.unix_micros(F.col(ts))).rangeBetween(UNBOUNDED, 0)
+    by_order = Window.partitionBy(key, "__day").orderBy(ts, row_id)
+    x = x.withColumns({"__top": F.max("__me").over(by_time), "__prev": F.lag("__me").over(by_order)})
+    same_day = F.when(F.col("__top") != F.col("__me"), F.col("__top")).otherwise(F.col("__prev"))
+    per_day = x.groupBy(key, "__day").agg(F.max("__me").alias("__day_max"))
+    wd = Window.partitionBy(key).orderBy("__day")
+    per_day = per_day.select(key, "__day", F.lag("__day_max").over(wd).alias("__before"))
+    out = x.join(per_day, [key, "__day"]).withColumn("previous", F.coalesce(same_day, F.col("__before")))
+    return out.drop("__day", "__me", "__top", "__prev", "__before")

@@ -2,8 +2,8 @@
 
 The training path reads the raw feeds without the register filter or
 deduplication (every delivered row is evidence). The four sources are
-stacked into one sparse event table so that one range join and one
-aggregate compute all fifteen features, instead of four joins.
+stacked into one sparse event table so that one windowed aggregate computes
+all fifteen features, instead of four joins.
 
 Repeated outcome rows share their window, so features are computed once per
 distinct (machine, window start, outcome time) and joined back to every
@@ -21,7 +21,7 @@ from millwright.functions.columns import (
     parse_number,
     parse_utc_timestamp,
 )
-from millwright.operators.lookback import range_join
+from millwright.operators.lookback import windowed_aggregates
 from millwright.operators.normalize import labelled_outcomes
 
 SENSOR_MODEL_FEATURES = [
@@ -107,28 +107,47 @@ def lookback_events(
 def window_features(anchors: DataFrame, events: DataFrame) -> DataFrame:
     """The fifteen look-back features per distinct (machine, start, end) window.
 
-    Only windows with at least one matching event get a row; callers join
-    back with a left join and fill the counts with 0.
+    Sums, counts and maxima over each window come from whole days, hours,
+    minutes and seconds of pre-aggregated events plus the raw events of its
+    sub-second ends, so the work grows linearly even for a machine holding a
+    large share of both events and outcomes. Only windows with at least one
+    matching event get a row; callers join back with a left join and fill the
+    counts with 0.
     """
     windows = anchors.select(*WINDOW_KEYS).distinct()
-    pairs = range_join(windows, events, "machine_id", "window_start", "outcome_time", "event_time_ts")
     src = F.col("src")
-    return pairs.groupBy(*WINDOW_KEYS).agg(
-        F.avg("a_temp").alias("a_avg_temp"),
-        F.max("a_temp").alias("a_max_temp"),
-        F.avg("a_vib").alias("a_avg_vibration"),
-        F.max("a_vib").alias("a_max_vibration"),
-        F.avg("a_conf").alias("a_avg_confidence"),
-        F.count_if(src == "A").alias("a_event_count"),
-        F.avg("b_temp").alias("b_avg_temp"),
-        F.max("b_temp").alias("b_max_temp"),
-        F.avg("b_power").alias("b_avg_power"),
-        F.avg("b_conf").alias("b_avg_confidence"),
-        F.count_if(src == "B").alias("b_alert_count"),
-        F.avg("c_days").alias("c_avg_days_since_service"),
-        F.count_if(src == "C").alias("c_record_count"),
-        F.count_if(src == "M").alias("maintenance_count"),
-        F.sum("m_downtime").alias("maintenance_downtime"),
+    measures = {}
+    for name in ("a_temp", "a_vib", "a_conf", "b_temp", "b_power", "b_conf", "c_days", "m_downtime"):
+        measures[f"{name}_sum"] = ("sum", F.col(name))
+        measures[f"{name}_n"] = ("count", F.col(name))
+    for name in ("a_temp", "a_vib", "b_temp"):
+        measures[f"{name}_max"] = ("max", F.col(name))
+    for code in ("A", "B", "C", "M"):
+        measures[f"rows_{code}"] = ("sum", F.when(src == code, F.lit(1)).otherwise(F.lit(0)))
+    agg = windowed_aggregates(
+        windows, WINDOW_KEYS, "machine_id", "window_start", "outcome_time", events, "event_time_ts", measures
+    )
+
+    def mean(name):
+        return F.when(F.col(f"{name}_n") > 0, F.col(f"{name}_sum") / F.col(f"{name}_n"))
+
+    return agg.select(
+        *WINDOW_KEYS,
+        mean("a_temp").alias("a_avg_temp"),
+        F.col("a_temp_max").alias("a_max_temp"),
+        mean("a_vib").alias("a_avg_vibration"),
+        F.col("a_vib_max").alias("a_max_vibration"),
+        mean("a_conf").alias("a_avg_confidence"),
+        F.col("rows_A").cast("long").alias("a_event_count"),
+        mean("b_temp").alias("b_avg_temp"),
+        F.col("b_temp_max").alias("b_max_temp"),
+        mean("b_power").alias("b_avg_power"),
+        mean("b_conf").alias("b_avg_confidence"),
+        F.col("rows_B").cast("long").alias("b_alert_count"),
+        mean("c_days").alias("c_avg_days_since_service"),
+        F.col("rows_C").cast("long").alias("c_record_count"),
+        F.col("rows_M").cast("long").alias("maintenance_count"),
+        F.when(F.col("m_downtime_n") > 0, F.col("m_downtime_sum")).alias("maintenance_downtime"),
     )
 
 
@@ -165,14 +184,26 @@ def sensor_training_set(outcomes: DataFrame, sensor_events: DataFrame) -> DataFr
     anchors = outcome_anchors(outcomes)
     windows = anchors.select(*WINDOW_KEYS).distinct()
     events = sensor_events_for_lookback(sensor_events)
-    pairs = range_join(windows, events, "machine_id", "window_start", "outcome_time", "event_time_ts")
-    feats = pairs.groupBy(*WINDOW_KEYS).agg(
-        F.avg("a_temp").alias("avg_temperature_c"),
-        F.max("a_temp").alias("max_temperature_c"),
-        F.avg("a_vib").alias("avg_vibration_mm_s"),
-        F.max("a_vib").alias("max_vibration_mm_s"),
-        F.avg("a_conf").alias("avg_sensor_confidence"),
-        F.count(F.lit(1)).alias("event_count"),
+    measures = {
+        "t_sum": ("sum", F.col("a_temp")), "t_n": ("count", F.col("a_temp")), "t_max": ("max", F.col("a_temp")),
+        "v_sum": ("sum", F.col("a_vib")), "v_n": ("count", F.col("a_vib")), "v_max": ("max", F.col("a_vib")),
+        "c_sum": ("sum", F.col("a_conf")), "c_n": ("count", F.col("a_conf")), "rows": ("count", F.lit(1)),
+    }
+    agg = windowed_aggregates(
+        windows, WINDOW_KEYS, "machine_id", "window_start", "outcome_time", events, "event_time_ts", measures
+    )
+
+    def mean(total, n):
+        return F.when(F.col(n) > 0, F.col(total) / F.col(n))
+
+    feats = agg.select(
+        *WINDOW_KEYS,
+        mean("t_sum", "t_n").alias("avg_temperature_c"),
+        F.col("t_max").alias("max_temperature_c"),
+        mean("v_sum", "v_n").alias("avg_vibration_mm_s"),
+        F.col("v_max").alias("max_vibration_mm_s"),
+        mean("c_sum", "c_n").alias("avg_sensor_confidence"),
+        F.col("rows").cast("long").alias("event_count"),
     )
     rows = anchors.join(feats, on=WINDOW_KEYS, how="inner")
     return rows.select("outcome_id", "machine_id", "outcome_time", *SENSOR_MODEL_FEATURES, "target")

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
 from millwright.functions.columns import (
-    MICROS_PER_DAY,
     days_between,
     epoch_ms_to_timestamp,
     hours_between,
@@ -18,7 +17,7 @@ from millwright.functions.columns import (
     utc_day,
 )
 from millwright.operators import sequences as SQ
-from millwright.operators.lookback import range_join
+from millwright.operators.lookback import windowed_aggregates
 from millwright.operators.normalize import distinct_register, labelled_outcomes, typed_work_orders
 from millwright.plans import sql_fragments as S
 from millwright.plans.common import Feeds
@@ -68,14 +67,20 @@ def maintenance_effectiveness(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
     def window(start, end, start_inc, end_inc, prefix):
-        anchors = latest.select(
-            "work_order_id", "machine_id", start.alias("__start"), end.alias("__end")
+        anchors = latest.select("work_order_id", "machine_id", start.alias("__start"), end.alias("__end"))
+        measures = {
+            "t_sum": ("sum", F.col("temperature_c")), "t_n": ("count", F.col("temperature_c")),
+            "v_sum": ("sum", F.col("vibration_value")), "v_n": ("count", F.col("vibration_value")),
+            "n": ("count", F.lit(1)),
+        }
+        agg = windowed_aggregates(
+            anchors, ["work_order_id"], "machine_id", "__start", "__end", readings, "__t", measures, start_inc, end_inc
         )
-        pairs = range_join(anchors, readings, "machine_id", "__start", "__end", "__t", start_inc, end_inc)
-        return pairs.groupBy("work_order_id").agg(
-            F.avg("temperature_c").alias(f"{prefix}_avg_temp"),
-            F.avg("vibration_value").alias(f"{prefix}_avg_vibration"),
-            F.count(F.lit(1)).alias(f"{prefix}_readings"),
+        return agg.select(
+            "work_order_id",
+            F.when(F.col("t_n") > 0, F.col("t_sum") / F.col("t_n")).alias(f"{prefix}_avg_temp"),
+            F.when(F.col("v_n") > 0, F.col("v_sum") / F.col("v_n")).alias(f"{prefix}_avg_vibration"),
+            F.col("n").alias(f"{prefix}_readings"),
         )
 
     before = window(_shift("opened_ts", -24 * HOUR), F.col("opened_ts"), True, False, "before")
@@ -101,25 +106,16 @@ def repeat_maintenance(spark: SparkSession, data_dir: str, within_days: float =
         F.min_by(F.struct("machine_id", "maintenance_type", "opened_ts"), first_opened_order()).alias("o")
     ).select("work_order_id", "o.*")
     orders = first.where(F.col("machine_id").isNotNull() & F.col("maintenance_type").isin(REPEAT_TYPES))
-    b = orders.select(
-        F.col("work_order_id").alias("b_id"),
-        "machine_id",
-        F.col("opened_ts").alias("b_opened"),
-        F.timestamp_micros(F.unix_micros("opened_ts") - F.lit(int(within_days * MICROS_PER_DAY))).alias("b_from"),
-    )
-    a = orders.select(F.col("work_order_id").alias("a_id"), "machine_id", F.col("opened_ts").alias("a_opened"))
-    pairs = range_join(b, a, "machine_id", "b_from", "b_opened", "a_opened", True, True).where(
-        F.col("a_id") != F.col("b_id")
-    )
-    best = pairs.groupBy("b_id", "machine_id", "b_opened").agg(
-        F.max_by(F.struct("a_id", "a_opened"), F.struct("a_opened", "a_id")).alias("prev")
-    )
-    return best.select(
-        F.col("b_id").alias("work_order_id"),
+    # The latest other such order at or before each one (an as-of lookup per
+    # machine and day), kept when it lies within the week before.
+    found = SQ.latest_other_at_or_before(orders, "machine_id", "opened_ts", "work_order_id")
+    since = hours_between("opened_ts", F.col("previous.t"))
+    return found.where(F.col("previous").isNotNull() & (since <= F.lit(within_days * 24.0))).select(
+        "work_order_id",
         "machine_id",
-        F.col("b_opened").alias("opened_at"),
-        F.col("prev.a_id").alias("previous_work_order_id"),
-        hours_between("b_opened", F.col("prev.a_opened")).alias("hours_since_previous"),
+        F.col("opened_ts").alias("opened_at"),
+        F.col("previous.id").alias("previous_work_order_id"),
+        since.alias("hours_since_previous"),
     )
 
 

@@ -125,3 +125,59 @@ def test_range_join_matches_brute_force(spark):
         (aid, x[1]) for aid, m, s, en in anchors_rows if s is not None for x in rows if x[0] == m and s <= x[2] < en
     }
     assert got == expected
+
+
+def _brute_window(rows, m, s, en, start_inc=True, end_inc=False):
+    out = []
+    for x in rows:
+        if x[0] != m or x[2] is None:
+            continue
+        lo_ok = x[2] >= s if start_inc else x[2] > s
+        hi_ok = x[2] <= en if end_inc else x[2] < en
+        if lo_ok and hi_ok:
+            out.append(x)
+    return out
+
+
+def test_windowed_aggregates_match_brute_force(spark):
+    from millwright.operators.lookback import windowed_aggregates
+
+    rnd = random.Random(21)
+    rows = _readings(600, seed=3)
+    # Readings at sub-second and exact boundary instants.
+    rows += [("hot", f"z{i}", BASE + dt.timedelta(days=1, microseconds=i * 250_000), True, 50.0 + i) for i in range(8)]
+    events = spark.createDataFrame(rows, "m string, e string, t timestamp, f boolean, temp double")
+    anchors_rows = []
+    for i in range(60):
+        end = BASE + dt.timedelta(microseconds=rnd.randrange(0, 5 * 86_400_000_000))
+        length = dt.timedelta(microseconds=rnd.choice([1, 999_999, 3_600_000_000, 86_400_000_000 * 3, rnd.randrange(1, 4 * 86_400_000_000)]))
+        anchors_rows.append((f"a{i}", rnd.choice(["hot", "cold", "night"]), end - length, end))
+    anchors_rows.append(("aligned", "hot", BASE, BASE + dt.timedelta(days=2)))
+    anchors_rows.append(("edge", "hot", BASE + dt.timedelta(days=1, microseconds=250_000), BASE + dt.timedelta(days=1, microseconds=750_000)))
+    anchors_rows.append(("null", "hot", None, BASE))
+    anchors = spark.createDataFrame(anchors_rows, "aid string, m string, s timestamp, en timestamp")
+    measures = {
+        "n": ("count", F.lit(1)),
+        "temp_sum": ("sum", F.col("temp")),
+        "temp_n": ("count", F.col("temp")),
+        "temp_max": ("max", F.col("temp")),
+    }
+    for start_inc, end_inc in ((True, False), (False, True)):
+        got = {
+            r.aid: r
+            for r in windowed_aggregates(anchors, ["aid"], "m", "s", "en", events, "t", measures, start_inc, end_inc).collect()
+        }
+        for aid, m, s, en in anchors_rows:
+            if s is None:
+                assert aid not in got
+                continue
+            hits = _brute_window(rows, m, s, en, start_inc, end_inc)
+            if not hits:
+                assert aid not in got, aid
+                continue
+            temps = [x[4] for x in hits if x[4] is not None]
+            r = got[aid]
+            assert r.n == len(hits), aid
+            assert r.temp_n == len(temps)
+            assert r.temp_max == (max(temps) if temps else None)
+            assert abs((r.temp_sum or 0.0) - sum(temps)) < 1e-6

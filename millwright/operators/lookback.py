@@ -55,8 +55,9 @@ def range_join(
     return a.join(e, on=[key, "__day"], how="inner").where(lower & upper).drop("__day")
 
 
-# Time units of the block decomposition, coarsest first, in microseconds.
-LEVELS = (86_400_000_000, 3_600_000_000, 60_000_000, 1_000_000)
+# Time units of the block decomposition, coarsest first, in microseconds:
+# days, hours and minutes; each unit is a whole number of the next.
+LEVELS = (86_400_000_000, 3_600_000_000, 60_000_000)
 
 # How a measure's partial aggregates merge across blocks.
 MERGE = {"sum": F.sum, "count": F.sum, "max": F.max, "min": F.min}
@@ -82,8 +83,8 @@ def _block_ranges(s: Column, e: Column) -> Column:
 
     Level 0 takes the whole days inside the range; each finer level takes only
     the whole units not already inside a whole unit of the level above, which
-    lie at the two ragged ends. A week has at most 7 days, 46 hours, 118
-    minutes and 118 seconds of blocks, however many readings it covers.
+    lie at the two ragged ends. A week has at most 7 days, 46 hours and 118
+    minutes of blocks, however many readings it covers.
     """
     pieces = []
     parent = None
@@ -107,8 +108,8 @@ def _block_ranges(s: Column, e: Column) -> Column:
 
 
 def _raw_edges(s: Column, e: Column) -> Column:
-    """The sub-second ends of [s, e) not covered by whole seconds, as an array of
-    (lo, hi) micro ranges, each inside one second."""
+    """The ends of [s, e) not covered by whole units of the finest level, as
+    an array of (lo, hi) micro ranges, each inside one such unit."""
     sec = LEVELS[-1]
     lo_s, hi_s = _ceil_div(s, sec), _floor_div(e, sec)
     edge = "struct<lo:bigint,hi:bigint>"
@@ -136,8 +137,8 @@ def windowed_aggregates(
 
     ``measures`` maps an output name to (kind, column) with kind one of sum,
     count, max, min. Events are pre-aggregated once per (key, level, unit) for
-    days, hours, minutes and seconds; each anchor's range is tiled by whole
-    units of these levels plus at most two sub-second ends, matched against
+    days, hours and minutes; each anchor's range is tiled by whole units of
+    these levels plus at most two partial minutes at its ends, matched against
     raw events. The result has one row per anchor with at least one matching
     event: ``anchor_cols`` and the measures (counts are of matched rows for
     ``count`` of a constant). Work and output grow linearly with anchors and
@@ -153,7 +154,7 @@ def windowed_aggregates(
     ev = events.where(F.col(key).isNotNull() & F.col(time_col).isNotNull()).select(
         F.col(key).alias("__key"), t.alias("__t"), *[col.alias(name) for name, (_, col) in measures.items()]
     )
-    # Whole-unit blocks against per-unit partial aggregates.
+    # Whole-unit blocks against per-unit partial aggregates of the readings.
     units = F.array(*[F.struct(F.lit(i).alias("level"), _floor_div(F.col("__t"), u).alias("unit")) for i, u in enumerate(LEVELS)])
     partials = (
         ev.select("__key", F.explode(units).alias("b"), *measures)
@@ -164,7 +165,7 @@ def windowed_aggregates(
         *anchor_cols, "__key", F.col("b.level").alias("level"), F.col("b.unit").alias("unit")
     )
     from_blocks = blocks.join(partials, ["__key", "level", "unit"]).select(*anchor_cols, *measures)
-    # Sub-second ends against raw events of that second.
+    # The partial-minute ends against the raw events of that minute.
     edges = spans.select(*anchor_cols, "__key", F.explode(_raw_edges(F.col("__s"), F.col("__e"))).alias("r")).select(
         *anchor_cols, "__key", F.col("r.lo").alias("__lo"), F.col("r.hi").alias("__hi"),
         _floor_div(F.col("r.lo"), LEVELS[-1]).alias("__sec"),

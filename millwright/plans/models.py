@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,6 +58,32 @@ def train(split: DataFrame, features: list[str]) -> FittedClassifier:
     return fit_classifier(split.where(F.col("split") == "train"), features)
 
 
+# Fitted classifiers of this process, by session, input snapshot and feature list.
+_FITTED: dict[tuple, FittedClassifier] = {}
+
+
+def _snapshot(data_dir: str) -> tuple:
+    """Identity of the input tables: their paths and, when local, sizes and times."""
+    marks = []
+    for name in ("outcomes", "sensor_events", "alert_readings", "inspections", "work_orders"):
+        path = os.path.join(data_dir, f"{name}.parquet")
+        try:
+            st = os.stat(path)
+            marks.append((path, st.st_size, st.st_mtime_ns))
+        except OSError:
+            marks.append((path, None, None))
+    return tuple(marks)
+
+
+def trained_multivendor(spark: SparkSession, data_dir: str, split: DataFrame | None = None) -> FittedClassifier:
+    """The multi-vendor classifier for ``data_dir``, fitted once per session and
+    input snapshot and shared by the jobs that score with it."""
+    key = (spark.sparkContext.applicationId, os.path.abspath(data_dir), _snapshot(data_dir))
+    if key not in _FITTED:
+        _FITTED[key] = train(split if split is not None else multivendor_split(spark, data_dir), TR.MULTIVENDOR_FEATURES)
+    return _FITTED[key]
+
+
 def evaluate(split: DataFrame, features: list[str]) -> DataFrame:
     model = train(split, features)
     scored = model.score(split.where(F.col("split") == "test"))
@@ -69,7 +97,9 @@ def sensor_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def multivendor_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hold-out metrics of the classifier on the fifteen multi-vendor features."""
-    return evaluate(multivendor_split(spark, data_dir), TR.MULTIVENDOR_FEATURES)
+    split = multivendor_split(spark, data_dir)
+    model = trained_multivendor(spark, data_dir, split)
+    return binary_metrics(model.score(split.where(F.col("split") == "test")), model.train_rows)
 
 
 def chronological_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,14 +141,14 @@ def training_feature_statistics(spark: SparkSession, data_dir: str) -> DataFrame
 
 def multivendor_model_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coefficients of the fitted classifier, one per kept feature, and the intercept."""
-    model = train(multivendor_split(spark, data_dir), TR.MULTIVENDOR_FEATURES)
+    model = trained_multivendor(spark, data_dir)
     schema = StructType([StructField("feature", StringType()), StructField("coefficient", DoubleType())])
     return spark.createDataFrame(model.coefficient_rows(), schema)
 
 
 def multivendor_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     s = multivendor_split(spark, data_dir)
-    model = train(s, TR.MULTIVENDOR_FEATURES)
+    model = trained_multivendor(spark, data_dir, s)
     return model.score(s.where(F.col("split") == "test"))
 
 
@@ -135,7 +165,7 @@ def multivendor_classification_report(spark: SparkSession, data_dir: str) -> Dat
 def machine_failure_risk(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Each known machine's risk of an adverse outcome now, from its last seven days."""
     t = Tables(spark, data_dir)
-    model = train(split_set(build_multivendor_set(t)), TR.MULTIVENDOR_FEATURES)
+    model = trained_multivendor(spark, data_dir)
     events = TR.lookback_events(t.sensor_events, t.alert_readings, t.inspections, t.work_orders)
     latest = events.agg(F.max("event_time_ts").alias("__latest")).select(
         plus_seconds(F.col("__latest"), 1).alias("outcome_time"), F.lit(1).alias("__one")

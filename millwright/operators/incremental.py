@@ -17,13 +17,14 @@ Pending batches are applied in order. When several are pending they are
 applied in one job, with running sums over each machine's own batches (at
 most one row per machine and day), which yields the same states as applying
 them one by one. A progress marker records the last batch done; a rerun
-starts after it and rewrites nothing that is done.
+starts after it, and the store is only ever appended to.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -166,7 +167,13 @@ def feature_table(register: DataFrame, changelog: DataFrame | None, until: dt.da
 
 
 class FeatureStore:
-    """A changelog of machine states and a progress marker in one folder."""
+    """A changelog of machine states and a progress marker in one folder.
+
+    Writes are append-only: each refresh run adds its states under its own run
+    id and then a progress row naming the run and the last batch it finished.
+    Readers only see states of runs that recorded progress, so a run that
+    stopped half way leaves rows that are ignored, and nothing is ever deleted.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -183,24 +190,27 @@ class FeatureStore:
                 return False
         return os.path.exists(path)
 
+    def _progress(self) -> DataFrame | None:
+        return self.spark.read.parquet(self.progress_path) if self._exists(self.progress_path) else None
+
     def last_batch(self) -> dt.date | None:
-        if not self._exists(self.progress_path):
-            return None
-        return self.spark.read.parquet(self.progress_path).first()["last_batch"]
+        progress = self._progress()
+        return None if progress is None else progress.agg(F.max("last_batch")).first()[0]
 
     def changelog(self) -> DataFrame | None:
-        return self.spark.read.parquet(self.changelog_path) if self._exists(self.changelog_path) else None
+        progress = self._progress()
+        if progress is None or not self._exists(self.changelog_path):
+            return None
+        committed = F.broadcast(progress.select("run").distinct())  # one row per refresh run
+        return self.spark.read.parquet(self.changelog_path).join(committed, "run", "left_semi").drop("run")
 
     def append(self, states: DataFrame, last_batch: dt.date) -> None:
-        """Write the states of new batches (replacing those batches if rerun),
-        then move the progress marker."""
-        (
-            states.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch")
-            .parquet(self.changelog_path)
+        """Add the states of new batches, then record the run's progress."""
+        run = uuid.uuid4().hex
+        states.withColumn("run", F.lit(run)).write.mode("append").partitionBy("batch", "run").parquet(
+            self.changelog_path
         )
-        self.spark.createDataFrame([(last_batch,)], "last_batch date").write.mode("overwrite").parquet(
+        self.spark.createDataFrame([(run, last_batch)], "run string, last_batch date").write.mode("append").parquet(
             self.progress_path
         )
 

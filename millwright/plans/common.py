@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+import uuid
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -14,9 +16,16 @@ from millwright.sources.sinks import write_table
 
 
 def output_dir(spark: SparkSession, name: str, out: str | None) -> str:
-    """The folder a job writes to: the caller's, or a new one under the
-    session's checkpoint directory."""
-    return out if out else scratch_path(spark, name)
+    """A new folder for one run of a job: inside the caller's folder when one
+    is given, else under the session's checkpoint directory.
+
+    Each run writes its own folder, so a job never removes what is already in
+    a folder it was given; the newest run folder is the current output.
+    """
+    if not out:
+        return scratch_path(spark, name)
+    stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
+    return f"{out.rstrip('/')}/{name}-{stamp}-{uuid.uuid4().hex[:8]}"
 
 
 def write_and_read(spark: SparkSession, df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:

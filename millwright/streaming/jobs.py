@@ -50,15 +50,6 @@ def _overwrite(path: str):
     return sink
 
 
-def _per_batch(path: str):
-    """Append-like sink that is idempotent: batch N always lands in ``batch=N``."""
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
-
-    return sink
-
-
 def sensor_features_stream(spark: SparkSession, landing: str, register: DataFrame) -> DataFrame:
     """Running vendor A features per machine over the sensor event stream."""
     events = read_feed_stream(spark, landing, "sensor_events")
@@ -189,10 +180,11 @@ def run_hourly_windows(
     Re-delivered event ids are dropped by the stream's deduplication state
     (the first delivery wins; feeds land in arrival order). Acceptance depends
     only on a row's own event and arrival times, so it is decided per batch.
-    Accepted rows add partial aggregates per (machine, window); a window is
-    closed, and appended to ``windows``, once the arrival clock (the latest
-    arrival time seen) passes its end plus the allowed lateness, after which
-    no accepted row can still come. Late rows go to ``late``. When the input
+    Accepted rows add partial aggregates per (machine, window), stored by the
+    day the window closes; a window is closed, and appended to ``windows``,
+    once the arrival clock (the latest arrival time seen) passes its end plus
+    the allowed lateness, after which no accepted row can still come. Each
+    batch reads only the partials of windows closing since the last clock. Late rows go to ``late``. When the input
     is drained, the remaining open windows are closed as well.
     """
     lateness = int(lateness_hours * 3_600_000_000)
@@ -220,7 +212,9 @@ def run_hourly_windows(
             F.max("temperature_c").alias("max_temperature_c"),
             F.sum("vibration_value").alias("vib_sum"),
             F.count("vibration_value").alias("vib_n"),
-        ).write.mode("overwrite").parquet(f"{partials_path}/batch={batch_id}")
+        ).withColumn("close_day", F.to_date("__close")).write.mode("overwrite").partitionBy("close_day").parquet(
+            f"{partials_path}/batch={batch_id}"
+        )
         rows.agg(F.max("ingestion_ts").alias("clock")).write.mode("overwrite").parquet(f"{clock_path}/batch={batch_id}")
         rows.unpersist()
         _close_windows(spark, out, batch_id, final=False)
@@ -255,6 +249,16 @@ def _close_windows(spark: SparkSession, out: str, batch_id: int | None, final: b
     # Windows already emitted are those closed by the previous clock.
     now = clocks.agg(F.max("clock")).first()[0]
     before = clocks.where(F.col("batch") < (batch_id if batch_id is not None else 1 << 62)).agg(F.max("clock")).first()[0]
+    # Partials are partitioned by the day their window closes, so only the
+    # days between the previous and the current clock are read.
+    if final:
+        if now is not None:
+            partials = partials.where(F.col("close_day") >= F.lit(now.date()))
+    elif now is not None:
+        lower = before.date() if before is not None else None
+        partials = partials.where(F.col("close_day") <= F.lit(now.date()))
+        if lower is not None:
+            partials = partials.where(F.col("close_day") >= F.lit(lower))
     merged = partials.groupBy("machine_id", "window_start", "__close").agg(
         F.sum("readings").alias("readings"),
         (F.sum("temp_sum") / F.sum("temp_n")).alias("avg_temperature_c"),

@@ -9,23 +9,27 @@ from millwright.sources.readers import MissingColumnsError, read_table
 
 def test_health_report_csv_round_trip(spark, sf001):
     out = tempfile.mkdtemp(prefix="report-")
-    written = health.health_report(spark, sf001, out=os.path.join(out, "r"))
+    written = health.health_report(spark, sf001, out=out)
+    runs = [p for p in os.listdir(out) if p.startswith("health_report-")]
+    assert len(runs) == 1
+    folder = os.path.join(out, runs[0])
     direct = health.build_health_report(health.Feeds.open(spark, sf001))
     assert sorted(map(tuple, written.collect()), key=str) == sorted(map(tuple, direct.collect()), key=str)
     # Sorted by machine_id in part-file order, header first, null confidence as an empty field.
-    parts = sorted(p for p in os.listdir(os.path.join(out, "r")) if p.startswith("part-"))
+    parts = sorted(p for p in os.listdir(folder) if p.startswith("part-"))
     lines = []
     for p in parts:
-        with open(os.path.join(out, "r", p)) as fh:
+        with open(os.path.join(folder, p)) as fh:
             body = fh.read().splitlines()
             assert body[0].startswith("machine_id,plant_id")
             lines += body[1:]
     ids = [line.split(",")[0] for line in lines]
     assert ids == sorted(ids)
-    # Rewriting replaces the earlier report rather than adding to it.
+    # A second run writes a new report folder and leaves the first untouched.
     rows = written.count()
-    again = health.health_report(spark, sf001, out=os.path.join(out, "r"))
-    assert again.count() == rows
+    again = health.health_report(spark, sf001, out=out)
+    assert again.count() == rows == written.count()
+    assert len([p for p in os.listdir(out) if p.startswith("health_report-")]) == 2
 
 
 def test_missing_required_column_is_rejected(spark, sf001):

@@ -70,9 +70,9 @@ def heavy_hitters(keys: DataFrame, min_share: float, max_overcount: float) -> Da
     merged = summaries.groupBy("key").agg(
         F.sum("count").alias("__count"), F.sum("part_rows").alias("__n"), F.sum("part_error").alias("__err")
     )
-    one = F.lit(1).alias("__one")
-    grand = merged.where(F.col("key").isNull()).select("__n", "__err", one)  # one row
-    est = merged.where(F.col("key").isNotNull()).select("key", "__count", one).join(F.broadcast(grand), "__one")
+    footer = merged.where(F.col("key").isNull())
+    n, err = footer.select("__n").scalar(), footer.select("__err").scalar()  # scalar subqueries
+    est = merged.where(F.col("key").isNotNull()).select("key", "__count", n.alias("__n"), err.alias("__err"))
     est = est.select("key", (F.col("__count") + F.col("__err")).cast("long").alias("est_rows"), "__n")
     est = est.withColumn("share", F.col("est_rows") / F.col("__n"))
     return est.where(F.col("share") >= F.lit(min_share)).drop("__n")

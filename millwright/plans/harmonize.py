@@ -97,16 +97,16 @@ def vibration_unit_harmonization(spark: SparkSession, data_dir: str) -> DataFram
     per_machine = overlap.groupBy("machine_id").agg(
         F.sum("a_vel").alias("__v"), F.sum("b_acc").alias("__a"), F.count(F.lit(1)).alias("__hours")
     )
-    one = F.lit(1).alias("__one")
-    fleet = per_machine.agg((F.sum("__v") / F.sum("__a")).alias("__fleet")).select("__fleet", one)  # one row
+    fleet = per_machine.agg(F.sum("__v") / F.sum("__a")).scalar()  # a scalar subquery, computed once
     machine_factor = per_machine.where(F.col("__hours") >= MIN_OVERLAP_HOURS).select(
         "machine_id", (F.col("__v") / F.col("__a")).alias("__machine")
     )
     physical = G * 1000.0 / REFERENCE_ANGULAR_FREQUENCY
     readings = f.alerts.select(
-        "readingId", "machine_id", "event_timestamp", F.col("vibration_value").alias("vibration_g"), one
+        "readingId", "machine_id", "event_timestamp", F.col("vibration_value").alias("vibration_g"),
+        fleet.alias("__fleet"),
     )
-    joined = readings.join(F.broadcast(fleet), "__one", "left").join(machine_factor, "machine_id", "left")
+    joined = readings.join(machine_factor, "machine_id", "left")
     factor = F.coalesce("__machine", "__fleet", F.lit(physical))
     source = (
         F.when(F.col("__machine").isNotNull(), "machine")

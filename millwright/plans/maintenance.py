@@ -150,9 +150,8 @@ def open_work_order_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
         F.min("__opened").alias("__first_opened"),
     )
     open_ids = per_id.where(~F.col("__done") & F.col("__open") & F.col("__first_opened").isNotNull())
-    one = F.lit(1).alias("__one")
-    latest = wo.agg(F.max("__opened").alias("__T")).select("__T", one)  # one row
-    aged = open_ids.select("o.*", one).join(F.broadcast(latest), "__one")
+    latest = wo.agg(F.max("__opened")).scalar()  # a scalar subquery, computed once
+    aged = open_ids.select("o.*", latest.alias("__T"))
     age = days_between("__T", "__opened")
     return aged.groupBy("plant_id").agg(
         F.count(F.lit(1)).alias("open_orders"),

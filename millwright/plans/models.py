@@ -167,11 +167,9 @@ def machine_failure_risk(spark: SparkSession, data_dir: str, out: str | None = N
     t = Tables(spark, data_dir)
     model = trained_multivendor(spark, data_dir)
     events = TR.lookback_events(t.sensor_events, t.alert_readings, t.inspections, t.work_orders)
-    latest = events.agg(F.max("event_time_ts").alias("__latest")).select(
-        plus_seconds(F.col("__latest"), 1).alias("outcome_time"), F.lit(1).alias("__one")
-    )
-    machines = known_machine_ids(t.asset_register).distinct().withColumn("__one", F.lit(1))
-    anchors = machines.join(F.broadcast(latest), "__one").drop("__one")  # one row
+    latest = events.agg(F.max("event_time_ts")).scalar()  # a scalar subquery, computed once
+    machines = known_machine_ids(t.asset_register).distinct()
+    anchors = machines.withColumn("outcome_time", plus_seconds(latest, 1))
     anchors = anchors.withColumn("window_start", minus_days(F.col("outcome_time"), F.lit(RISK_WINDOW_DAYS)))
     rows = TR.attach_window_features(anchors, TR.window_features(anchors, events))
     scored = model.score(rows).select(

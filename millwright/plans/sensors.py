@@ -268,10 +268,9 @@ def silent_machines(spark: SparkSession, data_dir: str, quiet_days: float = 7.0)
         .where(F.col("event_timestamp").isNotNull())
     )
     last_seen = rows.groupBy("machine_id").agg(F.max("event_timestamp").alias("last_seen"))
-    one = F.lit(1).alias("__one")
-    latest = last_seen.agg(F.max("last_seen").alias("__latest")).select("__latest", one)  # one row
-    machines = distinct_register(f.register).select("machine_id", "asset_status", one)
-    joined = machines.join(F.broadcast(latest), "__one").join(last_seen, "machine_id", "left")
+    latest = last_seen.agg(F.max("last_seen")).scalar()  # a scalar subquery, computed once
+    machines = distinct_register(f.register).select("machine_id", "asset_status", latest.alias("__latest"))
+    joined = machines.join(last_seen, "machine_id", "left")
     cutoff = F.timestamp_micros(F.unix_micros("__latest") - F.lit(int(quiet_days * MICROS_PER_DAY)))
     silent = F.col("last_seen").isNull() | (F.col("last_seen") <= cutoff)
     return joined.where(silent).select("machine_id", "asset_status", "last_seen")

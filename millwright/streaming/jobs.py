@@ -78,7 +78,7 @@ def run_alert_ingest(spark: SparkSession, landing: str, register: DataFrame, out
     ids = N.known_machine_ids(register).distinct().select(F.col("machine_id").alias("__known"))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        flagged = batch.join(F.broadcast(ids), batch["assetCode"] == ids["__known"], "left")
+        flagged = batch.join(ids, batch["assetCode"] == ids["__known"], "left")
         known = flagged.where(F.col("__known").isNotNull()).drop("__known")
         N.normalize_alert_readings(known, register).write.mode("overwrite").parquet(
             f"{normalized_path}/batch={batch_id}"

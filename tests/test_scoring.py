@@ -11,6 +11,7 @@ SCHEMA = ", ".join(
 
 
 def _row(**values):
+    """A made-up feature row for the test; unnamed features are null."""
     return tuple(values.get(c) for c in FEATURE_COLUMNS)
 
 

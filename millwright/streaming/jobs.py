@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import StreamingQuery
 
 from millwright.operators import features as FE
@@ -177,8 +178,9 @@ def run_hourly_windows(
     """Hourly vendor A windows per machine, accepting rows that arrive by the
     window's end plus ``lateness_hours`` and diverting later ones.
 
-    Re-delivered event ids are dropped by the stream's deduplication state
-    (the first delivery wins; feeds land in arrival order). Acceptance depends
+    Re-delivered event ids are dropped: within a batch the copy delivered
+    first wins, and ids already seen in earlier batches (recorded per batch)
+    are skipped; feeds land in arrival order. Acceptance depends
     only on a row's own event and arrival times, so it is decided per batch.
     Accepted rows add partial aggregates per (machine, window), stored by the
     day the window closes; a window is closed, and appended to ``windows``,
@@ -191,8 +193,27 @@ def run_hourly_windows(
     partials_path, late_path, windows_path = f"{out}/partials", f"{out}/late", f"{out}/windows"
     clock_path = f"{out}/clock"
 
+    seen_path = f"{out}/seen"
+
+    def first_deliveries(batch: DataFrame, batch_id: int) -> DataFrame:
+        """The batch's rows of event ids not seen in earlier batches, one per
+        id: the copy delivered first. Ids are recorded per batch, so a replayed
+        batch sees the same earlier ids."""
+        others = [c for c in batch.columns if c != "event_id"]
+        first = batch.groupBy("event_id").agg(F.min_by(F.struct(*others), "ingestion_ts").alias("r"))
+        first = first.select("event_id", "r.*")
+        try:
+            earlier = spark.read.parquet(seen_path).where(F.col("batch") < batch_id).select("event_id")
+            first = first.join(earlier, "event_id", "left_anti")
+        except AnalysisException:
+            pass  # no earlier batch has recorded ids yet
+        first = first.persist()
+        first.select("event_id").write.mode("overwrite").parquet(f"{seen_path}/batch={batch_id}")
+        return first
+
     def sink(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.withColumns(
+        fresh = first_deliveries(batch, batch_id)
+        rows = fresh.withColumns(
             {
                 "window_start": F.date_trunc("hour", "event_timestamp"),
                 "__close": F.timestamp_micros(
@@ -217,11 +238,12 @@ def run_hourly_windows(
         )
         rows.agg(F.max("ingestion_ts").alias("clock")).write.mode("overwrite").parquet(f"{clock_path}/batch={batch_id}")
         rows.unpersist()
+        fresh.unpersist()
         _close_windows(spark, out, batch_id, final=False)
 
     def build():
         events = read_feed_stream(spark, landing, "sensor_events")
-        normalized = N.normalize_sensor_events(events.dropDuplicates(["event_id"]), register)
+        normalized = N.normalize_sensor_events(events, register)
         return normalized.writeStream.outputMode("append").foreachBatch(sink)
 
     run_available(build, f"{checkpoint}/hourly_windows", "hourly_windows")

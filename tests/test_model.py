@@ -102,3 +102,47 @@ def test_classification_report(spark):
     assert rows["macro avg"].f1 == 0.75 and rows["weighted avg"].support == 8
     only_ones = spark.createDataFrame([(1, 1), (1, 1)], "target int, prediction int")
     assert {r.label for r in classification_report(only_ones).collect()} == {"1", "accuracy", "macro avg", "weighted avg"}
+
+
+def test_failure_risk_matches_direct_scoring(spark, sf001):
+    import math
+
+    from tests.oracle import duck
+
+    con = duck(sf001)
+    events = models._SOURCES_CTE
+    latest = con.execute(
+        f"WITH {events} SELECT max(t) FROM (SELECT t FROM a UNION ALL SELECT t FROM b UNION ALL SELECT t FROM c UNION ALL SELECT t FROM m)"
+    ).fetchone()[0]
+    sql = f"""WITH {events},
+    o AS (SELECT DISTINCT machine_id, TIMESTAMP '{latest}' + INTERVAL 1 SECOND AS outcome_time,
+            TIMESTAMP '{latest}' + INTERVAL 1 SECOND - INTERVAL 7 DAY AS window_start
+          FROM asset_register WHERE machine_id IS NOT NULL)
+    SELECT o.machine_id, fa.*, fb.*, fc.*, fm.* FROM o
+    LEFT JOIN LATERAL (SELECT avg(temp) AS a_avg_temp, max(temp) AS a_max_temp, avg(vib) AS a_avg_vibration,
+        max(vib) AS a_max_vibration, avg(conf) AS a_avg_confidence, count(*) AS a_event_count
+      FROM a WHERE {models._in_window('a')}) fa ON true
+    LEFT JOIN LATERAL (SELECT avg(temp) AS b_avg_temp, max(temp) AS b_max_temp, avg(power) AS b_avg_power,
+        avg(conf) AS b_avg_confidence, count(*) AS b_alert_count FROM b WHERE {models._in_window('b')}) fb ON true
+    LEFT JOIN LATERAL (SELECT avg(days) AS c_avg_days_since_service, count(*) AS c_record_count
+      FROM c WHERE {models._in_window('c')}) fc ON true
+    LEFT JOIN LATERAL (SELECT count(*) AS maintenance_count, coalesce(sum(downtime_minutes), 0) AS maintenance_downtime
+      FROM m WHERE {models._in_window('m')}) fm ON true"""
+    features = con.execute(sql).df().set_index("machine_id")
+    model = models.trained_multivendor(spark, sf001)
+    stats = model.statistics
+    expected = {}
+    for machine, row in features.iterrows():
+        z = model.intercept
+        for f in model.features:
+            x = row[f]
+            x = stats.median[f] if x is None or (isinstance(x, float) and math.isnan(x)) else float(x)
+            z += model.coefficients[f] * (x - stats.mean[f]) / stats.scale(f)
+        expected[machine] = 1 / (1 + math.exp(-z))
+    got = {r.machine_id: r for r in models.machine_failure_risk(spark, sf001).collect()}
+    assert set(got) == set(expected)
+    for machine, p in expected.items():
+        assert abs(got[machine].risk - p) < 1e-9
+        assert got[machine].predicted_adverse == (p > 0.5)
+    order = sorted(expected, key=lambda m: (-expected[m], m))
+    assert [got[m].risk_rank for m in order] == list(range(1, len(order) + 1))

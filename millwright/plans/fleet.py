@@ -9,6 +9,7 @@ from millwright.functions.columns import parse_utc_timestamp, utc_day, xxhash_bu
 from millwright.operators import features as FE
 from millwright.operators import scoring as SC
 from millwright.operators.normalize import distinct_register, known_machine_ids
+from millwright.operators.ranking import global_positions
 from millwright.plans import sql_fragments as S
 from millwright.plans.common import Feeds
 from millwright.plans.health import build_health_report, build_machine_features
@@ -197,3 +198,48 @@ l AS (SELECT *, lag(day) OVER w AS previous_day, lag(status) OVER w AS previous_
     lag(health_score) OVER w AS previous_health_score FROM daily WINDOW w AS (PARTITION BY machine_id ORDER BY day))
 SELECT machine_id, day, previous_day, previous_status, status, health_score, previous_health_score
 FROM l WHERE previous_day IS NOT NULL AND status <> previous_status"""
+
+
+TREND_DAYS = 30
+
+
+def machine_health_trend(spark: SparkSession, data_dir: str, days: int = TREND_DAYS) -> DataFrame:
+    """How fast each machine's daily health is changing: the least-squares
+    slope of health_score per day over its last ``days`` scored days.
+
+    Columns: machine_id, scored_days, first_day, last_day, mean_health,
+    slope_per_day (null with fewer than two scored days), latest_health.
+    Machines are ranked by ``trend_rank`` from the steepest decline.
+    """
+    daily = build_daily_machine_health(Feeds.open(spark, data_dir))
+    # One row per machine and scored day, so each machine's window is bounded by the days in the data.
+    recent = daily.withColumn(
+        "__n", F.row_number().over(Window.partitionBy("machine_id").orderBy(F.col("day").desc()))
+    ).where(F.col("__n") <= days)
+    x = F.datediff(F.col("day"), F.lit("1970-01-01")).cast("double")
+    y = F.col("health_score").cast("double")
+    per = recent.groupBy("machine_id").agg(
+        F.count(F.lit(1)).alias("scored_days"),
+        F.min("day").alias("first_day"),
+        F.max("day").alias("last_day"),
+        F.avg(y).alias("mean_health"),
+        F.regr_slope(y, x).alias("slope_per_day"),
+        F.max_by("health_score", "day").alias("latest_health"),
+    )
+    ranked = global_positions(
+        per,
+        bucket=F.floor(F.col("slope_per_day") * F.lit(100)),
+        order=[F.col("slope_per_day").asc_nulls_last(), F.col("machine_id").asc()],
+        name="trend_rank",
+    )
+    return ranked.withColumn("trend_rank", F.col("trend_rank") + 1).drop("__total")
+
+
+MACHINE_HEALTH_TREND_SQL = f"""{_DAILY},
+r AS (SELECT * FROM daily QUALIFY row_number() OVER (PARTITION BY machine_id ORDER BY day DESC) <= {TREND_DAYS}),
+p AS (SELECT machine_id, count(*) AS scored_days, min(day) AS first_day, max(day) AS last_day,
+    avg(health_score) AS mean_health,
+    regr_slope(CAST(health_score AS DOUBLE), CAST(day - DATE '1970-01-01' AS DOUBLE)) AS slope_per_day,
+    arg_max(health_score, day) AS latest_health
+  FROM r GROUP BY machine_id)
+SELECT *, row_number() OVER (ORDER BY slope_per_day ASC NULLS LAST, machine_id) AS trend_rank FROM p"""

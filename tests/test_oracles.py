@@ -29,7 +29,7 @@ CASES = [
     (maintenance, "line_daily_kpis"), (maintenance, "ingestion_latency_report"),
     (fleet, "data_gap_machines"), (fleet, "fleet_status_summary"), (fleet, "worst_machines_per_plant"),
     (fleet, "daily_machine_health"), (fleet, "health_status_transitions"),
-    (incremental, "incremental_feature_refresh"),
+    (incremental, "incremental_feature_refresh"), (fleet, "machine_health_trend"),
 ]
 
 

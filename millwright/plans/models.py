@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
-from millwright.functions.columns import minus_days, plus_seconds, round_half_even
+from millwright.functions.columns import minus_days, plus_seconds
 from millwright.model.classifier import FittedClassifier, fit_classifier
 from millwright.model.metrics import binary_metrics, classification_report
 from millwright.model.split import chronological_split as split_rows
+from millwright.model.statistics import SKETCH_ACCURACY, fit_feature_statistics, long_values
 from millwright.operators import training as TR
 from millwright.operators.normalize import known_machine_ids
 from millwright.operators.quality import shape_and_nulls, union_all
@@ -132,8 +133,6 @@ STATISTICS_SCHEMA = StructType(
 
 def training_feature_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training-split medians, means, deviations and scales per feature."""
-    from millwright.model.statistics import fit_feature_statistics
-
     s = multivendor_split(spark, data_dir)
     stats = fit_feature_statistics(s.where(F.col("split") == "train"), TR.MULTIVENDOR_FEATURES)
     return spark.createDataFrame(stats.rows(), STATISTICS_SCHEMA)
@@ -230,8 +229,6 @@ def feature_drift_train_test(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_feature_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     """A one-pass sketch estimate of each feature's training median."""
-    from millwright.model.statistics import SKETCH_ACCURACY, long_values
-
     s = multivendor_split(spark, data_dir)
     train_rows = s.where(F.col("split") == "train")
     names = F.broadcast(spark.createDataFrame([(f,) for f in TR.MULTIVENDOR_FEATURES], "feature string"))
@@ -257,9 +254,6 @@ def outcome_feature_means(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def rounded(df: DataFrame, places: int = 3) -> DataFrame:
-    return df.select(*[round_half_even(c, places).alias(c) if t == "double" else F.col(c) for c, t in df.dtypes])
-
 
 # DuckDB statements of what the jobs above return, used as test oracles.
 _OUTCOMES_CTE = f"""o AS (

@@ -9,7 +9,7 @@ from millwright.operators import quality as Q
 from millwright.plans import sql_fragments as S
 from millwright.plans.common import Feeds, output_dir, write_and_read
 from millwright.sources.readers import Tables
-from millwright.sources.schemas import MACHINE_KEY, RECORD_ID
+from millwright.sources.schemas import MACHINE_KEY, RECORD_ID, SCHEMAS
 
 VALIDATED = ["asset_register", "sensor_events", "alert_readings", "inspections", "work_orders"]
 FEEDS = ["sensor_events", "alert_readings", "inspections", "work_orders"]
@@ -91,8 +91,6 @@ def alert_type_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _validation_sql() -> str:
-    from millwright.sources.schemas import SCHEMAS
-
     parts = []
     cols = {}
     for name in VALIDATED:
@@ -176,8 +174,6 @@ MACHINE_ID_REPAIR_CANDIDATES_SQL = "\nUNION ALL\n".join(_repair_sql(n, MACHINE_K
 
 
 def _conflict_sql_all(name: str, id_col: str) -> str:
-    from millwright.sources.schemas import SCHEMAS
-
     cols = ", ".join(f'"{f.name}"' for f in SCHEMAS[name].fields)
     return f"""SELECT '{name}' AS dataset, {id_col} AS record_id, sum(n) AS copies, count(*) AS versions
 FROM (SELECT {id_col}, count(*) AS n FROM {name} GROUP BY {cols}) GROUP BY {id_col} HAVING count(*) >= 2"""

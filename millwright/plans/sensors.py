@@ -5,10 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from millwright.functions.columns import MICROS_PER_DAY, hours_between, minutes_between, utc_day, utc_hour
+from millwright.functions.columns import (
+    MICROS_PER_DAY,
+    epoch_ms_to_timestamp,
+    hours_between,
+    minutes_between,
+    utc_day,
+    utc_hour,
+)
 from millwright.operators import sequences as SQ
 from millwright.operators import sketches as SK
-from millwright.operators.normalize import distinct_register
+from millwright.operators.normalize import distinct_register, normalize_sensor_events
 from millwright.plans import sql_fragments as S
 from millwright.plans.common import Feeds
 
@@ -27,8 +34,6 @@ def unique_readings(sensor: DataFrame) -> DataFrame:
 def sensor_hourly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per machine and UTC hour: readings, temperature and vibration, alert readings."""
     f = Feeds.open(spark, data_dir)
-    from millwright.operators.normalize import normalize_sensor_events
-
     sensor = normalize_sensor_events(f.tables.sensor_events.dropDuplicates(), f.register)
     timed = sensor.where(F.col("event_timestamp").isNotNull())
     return timed.groupBy("machine_id", utc_hour("event_timestamp").alias("hour_start")).agg(
@@ -67,8 +72,6 @@ def rolling_sensor_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 def stoppage_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs of consecutive readings reporting the machine stopped, with duration."""
     f = Feeds.open(spark, data_dir)
-    from millwright.operators.normalize import normalize_sensor_events
-
     sensor = normalize_sensor_events(f.tables.sensor_events, f.register, extra=["machine_status"])
     readings = unique_readings(sensor).select("event_id", "machine_id", "event_timestamp", "machine_status")
     runs = SQ.label_runs(readings, "machine_id", "event_timestamp", "event_id", F.col("machine_status") == "STOPPED")
@@ -191,8 +194,6 @@ def top_alerting_machines(spark: SparkSession, data_dir: str, top: int = 20) ->
 
 def alert_code_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vendor B readings per UTC day, alert code and level."""
-    from millwright.functions.columns import epoch_ms_to_timestamp
-
     raw = Feeds.open(spark, data_dir).tables.alert_readings.dropDuplicates(["readingId"])
     timed = raw.withColumn("__t", epoch_ms_to_timestamp("timestampMs")).where(F.col("__t").isNotNull())
     return timed.groupBy(utc_day("__t").alias("day"), "alertCode", "level").agg(

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -81,8 +82,6 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the checkpoint directory for one run."""
     base = checkpoint_dir(spark)
     if "://" in base:
-        import uuid
-
         return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex}"
     os.makedirs(base, exist_ok=True)
     return tempfile.mkdtemp(prefix=f"{name}-", dir=base)

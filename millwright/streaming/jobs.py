@@ -14,6 +14,8 @@ queries run continuously with a processing-time trigger.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
@@ -105,8 +107,6 @@ SCHEMA_OF_NORMALIZED_ALERTS = (
 
 def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """All per-batch folders of a sink as one table (empty if none landed)."""
-    import os
-
     if "://" not in path and not os.path.exists(path):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(path).select(*[c.split(" ")[0] for c in schema.split(", ")])
@@ -130,8 +130,6 @@ def _feed_aggregate(spark: SparkSession, landing: str, name: str, register: Data
 
 def refresh_health_report(spark: SparkSession, register: DataFrame, out: str) -> DataFrame:
     """Rebuild the report table from the latest per-feed aggregate tables."""
-    import os
-
     aggregates = []
     empty = {
         "sensor_events": FE.SENSOR_FEATURES,
@@ -258,8 +256,6 @@ def run_hourly_windows(
 
 def _close_windows(spark: SparkSession, out: str, batch_id: int | None, final: bool) -> None:
     """Append windows that became closed with this batch (or all, when final)."""
-    import os
-
     partials_path, windows_path, clock_path = f"{out}/partials", f"{out}/windows", f"{out}/clock"
     if "://" not in out and not os.path.exists(partials_path):
         return

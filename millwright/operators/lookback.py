@@ -121,6 +121,46 @@ def _raw_edges(s: Column, e: Column) -> Column:
     return F.filter(ranges.cast(f"array<{edge}>"), lambda r: r["lo"] < r["hi"])
 
 
+# Readings in one key's busiest day above which the key's windows are tiled.
+DENSE_DAY_READINGS = 64
+
+
+def _tiled(spans: DataFrame, ev: DataFrame, anchor_cols: list[str], measures: dict) -> DataFrame:
+    """Partial aggregates per anchor from whole-unit blocks and partial-minute ends."""
+    units = F.array(*[F.struct(F.lit(i).alias("level"), _floor_div(F.col("__t"), u).alias("unit")) for i, u in enumerate(LEVELS)])
+    partials = (
+        ev.select("__key", F.explode(units).alias("b"), *measures)
+        .groupBy("__key", F.col("b.level").alias("level"), F.col("b.unit").alias("unit"))
+        .agg(*[PARTIAL[kind](F.col(name)).alias(name) for name, (kind, _) in measures.items()])
+    )
+    blocks = spans.select(*anchor_cols, "__key", F.explode(_block_ranges(F.col("__s"), F.col("__e"))).alias("b")).select(
+        *anchor_cols, "__key", F.col("b.level").alias("level"), F.col("b.unit").alias("unit")
+    )
+    from_blocks = blocks.join(partials, ["__key", "level", "unit"]).select(*anchor_cols, *measures)
+    # The partial-minute ends against the raw events of that minute.
+    edges = spans.select(*anchor_cols, "__key", F.explode(_raw_edges(F.col("__s"), F.col("__e"))).alias("r")).select(
+        *anchor_cols, "__key", F.col("r.lo").alias("__lo"), F.col("r.hi").alias("__hi"),
+        _floor_div(F.col("r.lo"), LEVELS[-1]).alias("__unit"),
+    )
+    raw = ev.withColumn("__unit", _floor_div(F.col("__t"), LEVELS[-1]))
+    hits = edges.join(raw, ["__key", "__unit"]).where((F.col("__t") >= F.col("__lo")) & (F.col("__t") < F.col("__hi")))
+    from_edges = hits.groupBy(*anchor_cols).agg(
+        *[PARTIAL[kind](F.col(name)).alias(name) for name, (kind, _) in measures.items()]
+    )
+    return from_blocks.unionByName(from_edges)
+
+
+def _paired(spans: DataFrame, ev: DataFrame, anchor_cols: list[str], measures: dict) -> DataFrame:
+    """Partial aggregates per anchor from its readings, matched on (key, day)."""
+    day = LEVELS[0]
+    buckets = spans.withColumn("__d", F.explode(F.sequence(_floor_div(F.col("__s"), day), _floor_div(F.col("__e") - 1, day))))
+    days = ev.withColumn("__d", _floor_div(F.col("__t"), day))
+    pairs = buckets.join(days, ["__key", "__d"]).where((F.col("__t") >= F.col("__s")) & (F.col("__t") < F.col("__e")))
+    return pairs.groupBy(*anchor_cols).agg(
+        *[PARTIAL[kind](F.col(name)).alias(name) for name, (kind, _) in measures.items()]
+    )
+
+
 def windowed_aggregates(
     anchors: DataFrame,
     anchor_cols: list[str],
@@ -132,17 +172,23 @@ def windowed_aggregates(
     measures: dict[str, tuple[str, Column]],
     start_inclusive: bool = True,
     end_inclusive: bool = False,
+    dense_day_readings: int = DENSE_DAY_READINGS,
 ) -> DataFrame:
     """Aggregates of ``events`` over each anchor's time range on its key.
 
     ``measures`` maps an output name to (kind, column) with kind one of sum,
-    count, max, min. Events are pre-aggregated once per (key, level, unit) for
-    days, hours and minutes; each anchor's range is tiled by whole units of
-    these levels plus at most two partial minutes at its ends, matched against
-    raw events. The result has one row per anchor with at least one matching
-    event: ``anchor_cols`` and the measures (counts are of matched rows for
-    ``count`` of a constant). Work and output grow linearly with anchors and
-    events, even when one key holds a large share of both.
+    count, max, min. The result has one row per anchor with at least one
+    matching event: ``anchor_cols`` and the measures (counts are of matched
+    rows for ``count`` of a constant).
+
+    Keys are routed by density. A key whose busiest UTC day holds at most
+    ``dense_day_readings`` events is matched reading by reading on
+    (key, day), which costs at most that many pairs per window-day. A denser
+    key (a machine with a large share of the data) has its events
+    pre-aggregated per (key, level, unit) for days, hours and minutes, and
+    each window tiled by whole units plus at most two partial minutes matched
+    against raw events. Either way the work grows linearly with anchors and
+    events.
     """
     t = F.unix_micros(F.col(time_col))
     s = F.unix_micros(F.col(start)) + (0 if start_inclusive else 1)
@@ -154,26 +200,13 @@ def windowed_aggregates(
     ev = events.where(F.col(key).isNotNull() & F.col(time_col).isNotNull()).select(
         F.col(key).alias("__key"), t.alias("__t"), *[col.alias(name) for name, (_, col) in measures.items()]
     )
-    # Whole-unit blocks against per-unit partial aggregates of the readings.
-    units = F.array(*[F.struct(F.lit(i).alias("level"), _floor_div(F.col("__t"), u).alias("unit")) for i, u in enumerate(LEVELS)])
-    partials = (
-        ev.select("__key", F.explode(units).alias("b"), *measures)
-        .groupBy("__key", F.col("b.level").alias("level"), F.col("b.unit").alias("unit"))
-        .agg(*[PARTIAL[kind](F.col(name)).alias(name) for name, (kind, _) in measures.items()])
-    )
-    blocks = spans.select(*anchor_cols, "__key", F.explode(_block_ranges(F.col("__s"), F.col("__e"))).alias("b")).select(
-        *anchor_cols, "__key", F.col("b.level").alias("level"), F.col("b.unit").alias("unit")
-    )
-    from_blocks = blocks.join(partials, ["__key", "level", "unit"]).select(*anchor_cols, *measures)
-    # The partial-minute ends against the raw events of that minute.
-    edges = spans.select(*anchor_cols, "__key", F.explode(_raw_edges(F.col("__s"), F.col("__e"))).alias("r")).select(
-        *anchor_cols, "__key", F.col("r.lo").alias("__lo"), F.col("r.hi").alias("__hi"),
-        _floor_div(F.col("r.lo"), LEVELS[-1]).alias("__sec"),
+    per_day = ev.groupBy("__key", _floor_div(F.col("__t"), LEVELS[0]).alias("__d")).count()
+    dense = per_day.where(F.col("count") > F.lit(dense_day_readings)).select("__key").distinct()
+    tiled = _tiled(
+        spans.join(dense, "__key", "left_semi"), ev.join(dense, "__key", "left_semi"), anchor_cols, measures
     )
-    raw = ev.withColumn("__sec", _floor_div(F.col("__t"), LEVELS[-1]))
-    hits = edges.join(raw, ["__key", "__sec"]).where((F.col("__t") >= F.col("__lo")) & (F.col("__t") < F.col("__hi")))
-    from_edges = hits.groupBy(*anchor_cols).agg(
-        *[PARTIAL[kind](F.col(name)).alias(name) for name, (kind, _) in measures.items()]
+    paired = _paired(
+        spans.join(dense, "__key", "left_anti"), ev.join(dense, "__key", "left_anti"), anchor_cols, measures
     )
-    both = from_blocks.unionByName(from_edges)
+    both = tiled.unionByName(paired)
     return both.groupBy(*anchor_cols).agg(*[MERGE[kind](F.col(name)).alias(name) for name, (kind, _) in measures.items()])

@@ -3,6 +3,8 @@
 import datetime as dt
 import random
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from millwright.operators import sequences as SQ
@@ -139,7 +141,8 @@ def _brute_window(rows, m, s, en, start_inc=True, end_inc=False):
     return out
 
 
-def test_windowed_aggregates_match_brute_force(spark):
+@pytest.mark.parametrize("dense", [0, 64, 10**9], ids=["all-tiled", "mixed", "all-paired"])
+def test_windowed_aggregates_match_brute_force(spark, dense):
     from millwright.operators.lookback import windowed_aggregates
 
     rnd = random.Random(21)
@@ -165,7 +168,9 @@ def test_windowed_aggregates_match_brute_force(spark):
     for start_inc, end_inc in ((True, False), (False, True)):
         got = {
             r.aid: r
-            for r in windowed_aggregates(anchors, ["aid"], "m", "s", "en", events, "t", measures, start_inc, end_inc).collect()
+            for r in windowed_aggregates(
+                anchors, ["aid"], "m", "s", "en", events, "t", measures, start_inc, end_inc, dense
+            ).collect()
         }
         for aid, m, s, en in anchors_rows:
             if s is None:

@@ -59,7 +59,13 @@ def health_report(spark: SparkSession, data_dir: str, out: str | None = None) ->
 
 
 def read_health_report(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.option("header", True).option("escape", '"').schema(REPORT_SCHEMA).csv(path)
+    return (
+        spark.read.option("header", True)
+        .option("escape", '"')
+        .option("multiLine", True)
+        .schema(REPORT_SCHEMA)
+        .csv(path)
+    )
 
 
 def health_penalty_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ queries run continuously with a processing-time trigger.
 from __future__ import annotations
 
 import os
+import threading
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -150,26 +151,58 @@ def refresh_health_report(spark: SparkSession, register: DataFrame, out: str) ->
     return spark.read.parquet(f"{out}/report")
 
 
+# The four feed queries of a running health report share their aggregate
+# tables and one report table; their batches run on threads of this process,
+# so each batch's write and refresh take turns.
+_REPORT_LOCK = threading.Lock()
+
+
+def _health_query(spark: SparkSession, landing: str, name: str, register: DataFrame, out: str):
+    table = f"{out}/aggregates/{name}"
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        # A refresh reads every feed's aggregate table, so a table is never
+        # rewritten while a refresh reads it.
+        with _REPORT_LOCK:
+            batch.write.mode("overwrite").parquet(table)
+            refresh_health_report(spark, register, out)
+
+    def build():
+        agg = _feed_aggregate(spark, landing, name, register)
+        return agg.writeStream.outputMode("complete").foreachBatch(sink)
+
+    return build
+
+
 def run_health_report(
     spark: SparkSession, landings: dict[str, str], register: DataFrame, out: str, checkpoint: str
 ) -> DataFrame:
     """Drain four feed streams into running per-machine aggregates, then
     rewrite the health report. Each batch of any feed refreshes the report."""
     for name in FEEDS:
-        table = f"{out}/aggregates/{name}"
-
-        def sink(batch: DataFrame, batch_id: int, table=table) -> None:
-            batch.write.mode("overwrite").parquet(table)
-            refresh_health_report(spark, register, out)
-
-        def build(name=name, sink=sink):
-            agg = _feed_aggregate(spark, landings[name], name, register)
-            return agg.writeStream.outputMode("complete").foreachBatch(sink)
-
+        build = _health_query(spark, landings[name], name, register, out)
         run_available(build, f"{checkpoint}/health_{name}", f"health_{name}")
     return refresh_health_report(spark, register, out)
 
 
+def start_health_report(
+    spark: SparkSession,
+    landings: dict[str, str],
+    register: DataFrame,
+    out: str,
+    checkpoint: str,
+    every: str = "1 minute",
+) -> list[StreamingQuery]:
+    """Start the four feed streams continuously; every batch refreshes the
+    report at ``{out}/report``. The caller stops the returned queries."""
+    queries = []
+    for name in FEEDS:
+        writer = _health_query(spark, landings[name], name, register, out)()
+        writer = writer.option("checkpointLocation", f"{checkpoint}/health_{name}").queryName(f"live_health_{name}")
+        queries.append(writer.trigger(processingTime=every).start())
+    return queries
+
+
 def run_hourly_windows(
     spark: SparkSession, landing: str, register: DataFrame, out: str, checkpoint: str, lateness_hours: float = 2.0
 ) -> DataFrame:

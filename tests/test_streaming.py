@@ -95,3 +95,46 @@ def test_alert_ingest_exactly_once(spark):
     assert got["R1"].temperature_c == 100.0 and got["R3"].power_kw is None
     rejects = [(r.readingId, r.assetCode) for r in spark.read.parquet(f"{out}/rejects").collect()]
     assert rejects == [("R2", "M9")]
+
+
+def test_continuous_health_report_equals_batch(spark, data_root):
+    from pyspark.sql import functions as F
+
+    from millwright.plans.common import Feeds
+    from millwright.plans.health import build_health_report
+    from millwright.sources.readers import Tables
+    from millwright.sources.schemas import RECORD_ID
+
+    data = f"{data_root}/sf0.001"
+    t = Tables(spark, data)
+    root = tempfile.mkdtemp(prefix="live-")
+    landings = {name: f"{root}/landing/{name}" for name in jobs.FEEDS}
+
+    def land_half(name, half, stamp):
+        rows = getattr(t, name).where(F.abs(F.hash(RECORD_ID[name])) % 2 == half)
+        staged = tempfile.mkdtemp(prefix="staged-")
+        rows.coalesce(1).write.mode("overwrite").parquet(staged)
+        os.makedirs(landings[name], exist_ok=True)
+        for p in os.listdir(staged):
+            if p.startswith("part-"):
+                target = os.path.join(landings[name], f"{stamp}-{p}")
+                os.rename(os.path.join(staged, p), target)
+                os.utime(target, (time.time() + stamp, time.time() + stamp))
+
+    for name in jobs.FEEDS:
+        land_half(name, 0, 1)
+    queries = jobs.start_health_report(spark, landings, t.asset_register, f"{root}/out", f"{root}/ckpt", "1 second")
+    try:
+        for q in queries:
+            q.processAllAvailable()
+        for name in jobs.FEEDS:
+            land_half(name, 1, 2)
+        for q in queries:
+            q.processAllAvailable()
+    finally:
+        for q in queries:
+            q.stop()
+    live = spark.read.parquet(f"{root}/out/report")
+    assert _rows(live.select(*build_health_report(Feeds.open(spark, data)).columns)) == _rows(
+        build_health_report(Feeds.open(spark, data))
+    )

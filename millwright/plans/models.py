@@ -76,13 +76,22 @@ def _snapshot(data_dir: str) -> tuple:
     return tuple(marks)
 
 
+def _trained(spark: SparkSession, data_dir: str, kind: str, make_split, features: list[str], split=None):
+    key = (spark.sparkContext.applicationId, os.path.abspath(data_dir), _snapshot(data_dir), kind)
+    if key not in _FITTED:
+        _FITTED[key] = train(split if split is not None else make_split(spark, data_dir), features)
+    return _FITTED[key]
+
+
 def trained_multivendor(spark: SparkSession, data_dir: str, split: DataFrame | None = None) -> FittedClassifier:
     """The multi-vendor classifier for ``data_dir``, fitted once per session and
     input snapshot and shared by the jobs that score with it."""
-    key = (spark.sparkContext.applicationId, os.path.abspath(data_dir), _snapshot(data_dir))
-    if key not in _FITTED:
-        _FITTED[key] = train(split if split is not None else multivendor_split(spark, data_dir), TR.MULTIVENDOR_FEATURES)
-    return _FITTED[key]
+    return _trained(spark, data_dir, "multivendor", multivendor_split, TR.MULTIVENDOR_FEATURES, split)
+
+
+def trained_sensor(spark: SparkSession, data_dir: str, split: DataFrame | None = None) -> FittedClassifier:
+    """The vendor A classifier for ``data_dir``, fitted once per session and input snapshot."""
+    return _trained(spark, data_dir, "sensor", sensor_split, TR.SENSOR_MODEL_FEATURES, split)
 
 
 def evaluate(split: DataFrame, features: list[str]) -> DataFrame:
@@ -93,7 +102,9 @@ def evaluate(split: DataFrame, features: list[str]) -> DataFrame:
 
 def sensor_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hold-out metrics of the classifier on the six sensor features."""
-    return evaluate(sensor_split(spark, data_dir), TR.SENSOR_MODEL_FEATURES)
+    split = sensor_split(spark, data_dir)
+    model = trained_sensor(spark, data_dir, split)
+    return binary_metrics(model.score(split.where(F.col("split") == "test")), model.train_rows)
 
 
 def multivendor_model(spark: SparkSession, data_dir: str) -> DataFrame:

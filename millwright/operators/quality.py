@@ -80,15 +80,50 @@ def invalid_machine_ids(df: DataFrame, key: str, register: DataFrame, dataset: s
     )
 
 
+def table_checks(df: DataFrame, dataset: str, key: str | None, register: DataFrame) -> DataFrame:
+    """All checks of one table from a single grouping of its distinct rows.
+
+    Rows equal in every column (nulls equal) are grouped once, with their
+    copy counts; row counts, null counts and duplicate copies are sums over
+    those groups, so every column is shuffled once. Unknown keys come from a
+    key-only aggregate.
+    """
+    cols = df.columns
+    groups = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("__copies"))
+    n = F.col("__copies")
+    totals = groups.agg(
+        F.sum(n).alias("__rows"),
+        F.sum(n - 1).alias("__dups"),
+        *[F.sum(F.when(F.col(c).isNull(), n).otherwise(0)).alias(f"__null_{i}") for i, c in enumerate(cols)],
+    )
+
+    def check(name, subject, value):
+        return F.struct(
+            F.lit(name).alias("check_name"), subject.cast("string").alias("subject"),
+            F.coalesce(value, F.lit(0)).cast("long").alias("value"),
+        )
+
+    none = F.lit(None).cast("string")
+    checks = [
+        check("rows", none, F.col("__rows")),
+        check("columns", none, F.lit(len(cols))),
+        check("duplicate_rows", none, F.col("__dups")),
+        *[check("null_count", F.lit(c), F.col(f"__null_{i}")) for i, c in enumerate(cols)],
+    ]
+    summary = totals.select(F.explode(F.array(*checks)).alias("c")).select(
+        F.lit(dataset).alias("dataset"), "c.check_name", "c.subject", "c.value"
+    )
+    summary = summary.where((F.col("check_name") != "null_count") | (F.col("value") > 0))
+    if key is None:
+        return summary
+    # Unknown keys from a key-only aggregate, combined map-side: cheaper than
+    # a second pass over the grouped rows, which carry every column.
+    return summary.unionByName(invalid_machine_ids(df, key, register, dataset))
+
+
 def validation_report(tables: dict[str, DataFrame], keys: dict[str, str], register: DataFrame) -> DataFrame:
     """Shape, nulls and duplicates for every table; unknown ids for keyed ones."""
-    parts = []
-    for name, df in tables.items():
-        parts.append(shape_and_nulls(df, name))
-        parts.append(duplicate_rows(df, name))
-        if name in keys:
-            parts.append(invalid_machine_ids(df, keys[name], register, name))
-    return union_all(parts)
+    return union_all([table_checks(df, name, keys.get(name), register) for name, df in tables.items()])
 
 
 def count_rows(df: DataFrame, vendor: str, column: str) -> DataFrame:

@@ -56,3 +56,26 @@ def test_csv_source_converts_by_name(spark):
     rows = {r.work_order_id: r for r in df.collect()}
     assert rows["WO-1"].downtime_minutes == 12.5 and rows["WO-1"].notes == "two\nlines"
     assert rows["WO-2"].downtime_minutes is None and rows["WO-2"].parts_replaced == "none "
+
+
+def test_every_table_reads_the_same_from_csv(spark, odd):
+    from millwright.plans.common import Feeds
+    from millwright.plans.health import build_health_report
+    from millwright.sources.schemas import SCHEMAS
+
+    out = tempfile.mkdtemp(prefix="csv-tables-")
+    for name in SCHEMAS:
+        df = read_table(spark, odd, name)
+        (
+            df.write.option("header", True).option("escape", '"').option("nullValue", "")
+            .option("emptyValue", '""').csv(os.path.join(out, f"{name}.csv"))
+        )
+    for name in SCHEMAS:
+        from_parquet = read_table(spark, odd, name)
+        from_csv = read_table(spark, out, name, fmt="csv")
+        assert from_csv.schema == from_parquet.schema
+        assert from_csv.exceptAll(from_parquet).count() == 0 and from_parquet.exceptAll(from_csv).count() == 0, name
+    # The whole health report runs the same from CSV sources.
+    csv_report = build_health_report(Feeds.open(spark, out, fmt="csv"))
+    parquet_report = build_health_report(Feeds.open(spark, odd))
+    assert csv_report.exceptAll(parquet_report).count() == 0 and parquet_report.exceptAll(csv_report).count() == 0

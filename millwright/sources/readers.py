@@ -40,7 +40,10 @@ def read_parquet_table(spark: SparkSession, path: str, name: str) -> DataFrame:
 
 
 def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Headed CSV, quoted fields may span lines; cells converted by name."""
+    """Headed CSV, quoted fields may span lines; cells converted by name.
+
+    Text is kept exactly, spaces included; an empty field reads as missing.
+    """
     schema = SCHEMAS[name]
     header = spark.read.option("header", True).csv(path).columns
     _check_columns(name, header, schema)
@@ -49,6 +52,8 @@ def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
         spark.read.option("header", True)
         .option("escape", '"')
         .option("multiLine", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .schema(text)
         .csv(path)
     )

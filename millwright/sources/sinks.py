@@ -10,13 +10,15 @@ def write_csv_report(df: DataFrame, path: str, sort_by: list[str] | None = None)
 
     The rows are range-partitioned on ``sort_by`` and sorted, so the part
     files read in name order give the rows in order; a null cell is written as
-    an empty field.
+    an empty field, and values keep their leading and trailing spaces.
     """
     out = df.orderBy(*sort_by) if sort_by else df
     (
         out.write.mode("overwrite")
         .option("header", True)
         .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("nullValue", "")
         .option("emptyValue", '""')
         .csv(path)

@@ -328,6 +328,10 @@ def ingestion_latency_report(spark: SparkSession, data_dir: str) -> DataFrame:
     ).select("feed", "day", F.col("rows").cast("long"), F.col("late_rows").cast("long"), "p50_lag", "p95_lag", "max_lag")
 
 
+# Text made only of ASCII characters.
+ASCII_ONLY = r"^[\x00-\x7F]*$"
+
+
 def _casefold_contains(needle: str):
     """Vectorized test: note contains ``needle`` after Unicode case folding."""
     folded = needle.casefold()
@@ -351,7 +355,17 @@ def note_keyword_search(spark: SparkSession, data_dir: str, keyword: str = "bear
         )
     )
     present = notes.where(F.col("note").isNotNull())
-    flagged = present.withColumn("__hit", contains(F.col("note")))
+    # Case folding of ASCII text is plain lower-casing, so ASCII notes are
+    # matched inside the JVM; only the others go through the Arrow UDF.
+    if keyword.isascii():
+        ascii_note = F.col("note").rlike(ASCII_ONLY)
+        in_jvm = present.where(ascii_note).withColumn(
+            "__hit", F.lower(F.col("note")).contains(F.lit(keyword.lower()))
+        )
+        in_python = present.where(~ascii_note).withColumn("__hit", contains(F.col("note")))
+        flagged = in_jvm.unionByName(in_python)
+    else:
+        flagged = present.withColumn("__hit", contains(F.col("note")))
     per = flagged.groupBy("source", "machine_key").agg(
         F.count_if(F.col("__hit")).alias("matches"), F.count(F.lit(1)).alias("notes")
     )

@@ -30,3 +30,27 @@ def test_keyword_search_matches_casefold_brute_force(spark, sf001):
 def test_keyword_search_on_odd_rows(spark, odd):
     got = {(r.source, r.machine_key): (r.matches, r.notes) for r in note_keyword_search(spark, odd).collect()}
     assert got == _brute(odd, "bearing")
+
+
+def test_casefold_matches_beyond_lower_casing(spark):
+    import os
+    import tempfile
+
+    from millwright.sources.schemas import SCHEMAS
+
+    root = tempfile.mkdtemp(prefix="notes-")
+    # Made-up notes for the test: ASCII, German sharp s, Greek final sigma, null.
+    inspections = [
+        ("I1", "M1", "L1", "2026-01-01T00:00:00Z", "inspection", "pass", "done", "3", "Checked STRASSE side", "high"),
+        ("I2", "M1", "L1", "2026-01-01T00:00:00Z", "inspection", "pass", "done", "3", "Lager an der Straße", "high"),
+        ("I3", "M2", "L1", "2026-01-01T00:00:00Z", "inspection", "pass", "done", "3", "ΟΔΟΣ check", "low"),
+        ("I4", "M2", "L1", "2026-01-01T00:00:00Z", "inspection", "pass", "done", "3", None, "low"),
+    ]
+    work = [("W1", "P1", "M1", "L1", "2026-01-01T00:00:00Z", None, "corrective", "op", "open", 1.0, "none", "low",
+             "pending", "strasse noise")]
+    spark.createDataFrame(inspections, SCHEMAS["inspections"]).write.parquet(os.path.join(root, "inspections.parquet"))
+    spark.createDataFrame(work, SCHEMAS["work_orders"]).write.parquet(os.path.join(root, "work_orders.parquet"))
+    got = {(r.source, r.machine_key): (r.matches, r.notes) for r in note_keyword_search(spark, root, "Strasse").collect()}
+    assert got == {("inspection", "M1"): (2, 2), ("work_order", "M1"): (1, 1)}
+    greek = {(r.source, r.machine_key): r.matches for r in note_keyword_search(spark, root, "οδος").collect()}
+    assert greek == {("inspection", "M2"): 1}

@@ -235,7 +235,8 @@ def decode(encoded: DataFrame, rank_file: bytes) -> DataFrame:
             decoded = [b"".join(map(token, np.frombuffer(ids, "<u4").tolist())) for ids in batch["ids"].to_pylist()]
             yield pa.RecordBatch.from_arrays([*(batch[c] for c in columns), pa.array(decoded, pa.binary())], names=[*columns, "decoded"])
 
-    return encoded.mapInArrow(run, encoded.schema.add("decoded", "binary"))
+    schema = ", ".join([*(f"`{name}` {kind}" for name, kind in encoded.dtypes), "decoded binary"])
+    return encoded.mapInArrow(run, schema)
 
 
 def token_report(spark: SparkSession, data_dir: str, rank_file: str | None = None) -> DataFrame:

@@ -33,8 +33,8 @@ from millwright.llm.text_arrays import pieces
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_50k.tiktoken"
 # Distinct matches that a Python worker remembers between batches.
-REMEMBERED = 500_000
-BATCH_BYTES = 32 << 20
+REMEMBERED = 300_000
+BATCH_BYTES = 8 << 20
 
 
 class RankQueue:

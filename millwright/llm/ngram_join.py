@@ -6,11 +6,12 @@ signature are chosen for a target recall, and texts meet on equal band hashes.
 Every link is then verified on the full n-gram sets.
 
 Texts with the same words are one class member from the start, so copies are
-never paired. A large group of similar texts is held together without trying
-all of its pairs: each bucket's texts are compared with one leader first. Only
-in buckets whose texts are still in different groups do further leaders, eight
-times as many each time, meet the texts of other groups. Once a bucket is one
-group or all of its texts have led, no link between groups is left untried.
+never paired. In each bucket one leader, the text that meets most others, is
+compared with the rest; most groups of similar texts have such a centre, and
+its links hold them together. Only texts that stay apart from their leader's
+group may have other links. They are compared with all texts that share the
+leader, block by block, as products of membership matrices: no pair becomes a
+row unless it is a link, and none is left untried.
 """
 
 from __future__ import annotations
@@ -31,7 +32,8 @@ GRAM_WORDS = 5
 SIMILARITY = 0.8
 RECALL = 0.9995
 SIGNATURE_HASHES = 64
-FIRST_LEADERS, MORE_LEADERS = 4, 8
+# Texts on either side of a block comparison, and n-grams in one matrix product.
+BLOCK_TEXTS, BLOCK_GRAMS = 512, 4096
 
 
 def banding(similarity: float = SIMILARITY, recall: float = RECALL, hashes: int = SIGNATURE_HASHES) -> tuple[int, int]:
@@ -113,32 +115,56 @@ def similarity_links(texts: DataFrame, signed_texts: DataFrame, size: int, simil
     """Verified links between members (``a``, ``b``) and the component of each linked member."""
     bucket = F.posexplode("bands").alias("band", "hash")
     members = signed_texts.select("member", bucket).select(F.xxhash64("band", "hash").alias("bucket"), "member").distinct()
-    sizes = members.groupBy("bucket").agg(F.count("*").alias("n"), F.min("member").alias("leader")).where("n > 1")
+    sizes = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
     members = staged(members.join(sizes, "bucket"), "buckets")
+    central = members.groupBy("member").agg(F.sum("n").alias("met"))
+    leaders = members.join(central, "member").groupBy("bucket").agg(F.max(F.struct("met", "member"))["member"].alias("leader"))
+    members = staged(members.join(leaders, "bucket"), "led-buckets")
     sets = staged(gram_sets(texts, members.select("member"), size), "gram-sets")
 
-    pairs = members.where("member != leader").select(F.col("leader").alias("a"), F.col("member").alias("b")).distinct()
+    families = staged(members.select("leader", "member").distinct(), "families")
+    pairs = families.where("member != leader").select(F.col("leader").alias("a"), F.col("member").alias("b"))
     links = staged(verified(pairs, sets, similarity), "similar")
-    groups = components(links)
-    # A number from 0 to 1 for each member, by which leaders are drawn.
-    draw = F.pmod(F.xxhash64("member"), F.lit(1 << 40)) / float(1 << 40) * F.col("n")
-    done, upto = 0, FIRST_LEADERS
-    while True:
-        placed = members.join(groups, members["member"] == groups["node"], "left").select("bucket", "member", "n", draw.alias("draw"), F.coalesce("component", "member").alias("group"))
-        split = placed.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low != high").select("bucket")
-        open_ = staged(placed.join(split, "bucket").where(f"n > {done}"), "open-buckets")
-        # In a bucket of no more than ``upto`` texts all of them lead.
-        leads = f"(draw >= {done} OR n <= {upto}) AND (draw < {upto} OR n <= {upto})"
-        leaders = open_.where(leads).select("bucket", F.col("member").alias("a"), F.col("group").alias("a_group"))
-        others = open_.select("bucket", F.col("member").alias("b"), F.col("group").alias("b_group"))
-        pairs = leaders.join(others, "bucket").where("a_group != b_group").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-        if open_.isEmpty():
-            return links, groups
-        more = staged(verified(pairs, sets, similarity), "similar")
-        if not more.isEmpty():
-            links = links.unionByName(more)
-            groups = components(links)
-        done, upto = upto, upto * MORE_LEADERS
+    more = staged(links_of_strays(families, components(links), sets, similarity), "similar")
+    links = links.unionByName(more).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    return links, components(links)
+
+
+def links_of_strays(families: DataFrame, groups: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """Links (``a``, ``b``) of texts outside their ``leader``'s group to any ``member`` with the same leader."""
+    group = lambda name: groups.select(F.col("node").alias(name), F.col("component").alias(f"{name}_group"))
+    own = lambda name: F.coalesce(f"{name}_group", name)
+    placed = families.join(group("member"), "member", "left").join(group("leader"), "leader", "left").select("leader", "member", (own("member") != own("leader")).alias("stray"))
+    # A leader and a single other text have been compared already.
+    sizes = placed.groupBy("leader").agg(F.count("*").alias("n"), F.count_if("stray").alias("strays")).where("strays > 0 AND n > 2")
+    blocks = lambda count: F.ceil(F.col(count) / BLOCK_TEXTS).cast("int")
+    every = lambda count: F.explode(F.sequence(F.lit(0), blocks(count) - 1))
+    of = lambda count: F.pmod(F.xxhash64("member"), blocks(count)).cast("int")
+    dealt = staged(placed.join(sizes, "leader"), "strays")
+    rows = dealt.where("stray").select("leader", "member", "stray", of("strays").alias("i"), every("n").alias("j"))
+    rows = rows.unionByName(dealt.select("leader", "member", F.lit(False).alias("stray"), every("strays").alias("i"), of("n").alias("j")))
+
+    def compare(block: pa.Table) -> pa.Table:
+        lists, member, stray = block["grams"].combine_chunks(), block["member"].to_numpy(), block["stray"].to_numpy()
+        sizes_ = lists.value_lengths().to_numpy()
+        text = np.repeat(np.arange(len(sizes_)), sizes_)
+        _, gram, seen = np.unique(lists.flatten().to_numpy(), return_inverse=True, return_counts=True)
+        # N-grams of a single text are in no intersection.
+        shared = np.flatnonzero(seen[gram] > 1)
+        number = (np.cumsum(seen > 1) - 1)[gram[shared]]
+        order = np.argsort(number, kind="stable")
+        number, text = number[order], text[shared][order]
+        both = np.zeros((int(stray.sum()), int((~stray).sum())), np.float32)
+        for low in range(0, int(number[-1]) + 1 if len(number) else 0, BLOCK_GRAMS):
+            lo, hi = np.searchsorted(number, [low, low + BLOCK_GRAMS])
+            has = np.zeros((len(sizes_), BLOCK_GRAMS), np.float32)
+            has[text[lo:hi], number[lo:hi] - low] = 1
+            both += has[stray] @ has[~stray].T
+        alike = both >= similarity * (sizes_[stray][:, None] + sizes_[~stray][None, :] - both)
+        a, b = np.nonzero(alike & (member[stray][:, None] != member[~stray][None, :]))
+        return pa.table({"a": member[stray][a], "b": member[~stray][b]})
+
+    return rows.join(sets, "member").groupBy("leader", "i", "j").applyInArrow(compare, "a long, b long")
 
 
 def similar_documents(docs: DataFrame, size: int = GRAM_WORDS, similarity: float = SIMILARITY) -> DataFrame:

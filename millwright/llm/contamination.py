@@ -105,7 +105,7 @@ def shingle_places(texts: DataFrame, bitmap: np.ndarray, sizes: list[int], reach
             )
             if found := list(_candidates(words, bitmap, sizes, reach)):
                 text, *rest = zip(*found, strict=True)
-                ids = batch.take(pa.array(text))
+                ids = batch.select(["doc_id", "text_key"]).take(pa.array(text))
                 yield pa.RecordBatch.from_arrays(
                     [ids["doc_id"], ids["text_key"], pa.nulls(len(text), pa.int64()), *(pa.array(x, f.type) for x, f in zip(rest, list(schema)[3:], strict=True))], schema=schema
                 )

@@ -100,7 +100,7 @@ def repeated_segments(texts: DataFrame, repeated: np.ndarray, differing: np.ndar
             offsets = np.concatenate([[0], np.cumsum(listed)])
             starts = np.repeat(first - offsets[:-1], listed) + np.arange(offsets[-1])
             text = np.searchsorted(words.first, first, side="right") - 1
-            ids = batch.take(pa.array(text))
+            ids = batch.select(["doc_id", "text_key"]).take(pa.array(text))
             arrays = [
                 ids["doc_id"],
                 ids["text_key"],

@@ -33,8 +33,8 @@ from millwright.llm.text_arrays import pieces
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_50k.tiktoken"
 # Distinct matches that a Python worker remembers between batches.
-REMEMBERED = 300_000
-BATCH_BYTES = 8 << 20
+REMEMBERED = 200_000
+BATCH_BYTES = 6 << 20
 
 
 class RankQueue:
@@ -209,20 +209,35 @@ def read_rank_file(path: str | None = None) -> bytes:
         return file.read()
 
 
-def encode(docs: DataFrame, rank_file: bytes, pattern: str = SPLIT_PATTERN) -> DataFrame:
+@lru_cache(maxsize=2)
+def token_bytes(rank_file: bytes) -> list[bytes]:
+    """The bytes of every token by its id."""
+    ranks = {int(rank): base64.b64decode(token) for token, rank in (line.split() for line in rank_file.splitlines() if line)}
+    return [ranks.get(i, b"") for i in range(max(ranks) + 1)]
+
+
+def _decoded(ids: bytes, tokens: list[bytes]) -> bytes:
+    return b"".join(map(tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
+
+
+def encode(docs: DataFrame, rank_file: bytes, pattern: str = SPLIT_PATTERN, verify: bool = False) -> DataFrame:
     """Per document row: ``doc_id``, ``text_key`` and ``ids``, the token ids as little-endian unsigned 32-bit integers.
 
     A null text is read as empty and has no ids. No special tokens are
-    recognised: their strings are ordinary text.
+    recognised: their strings are ordinary text. With ``verify`` the ids are
+    decoded again in the same pass (``decoded``).
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = encoder(rank_file, pattern)
         for batch in pieces(batches, max_bytes=BATCH_BYTES):
             ids = [x.astype("<u4").tobytes() for x in own.encode(batch["text"].to_pylist())]
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["text_key"], pa.array(ids, pa.binary())], names=["doc_id", "text_key", "ids"])
+            columns = {"doc_id": batch["doc_id"], "text_key": batch["text_key"], "ids": pa.array(ids, pa.binary())}
+            if verify:
+                columns["decoded"] = pa.array([_decoded(x, own.merges.tokens) for x in ids], pa.binary())
+            yield pa.RecordBatch.from_pydict(columns)
 
-    return keyed_texts(docs).mapInArrow(run, "doc_id long, text_key long, ids binary")
+    return keyed_texts(docs).mapInArrow(run, "doc_id long, text_key long, ids binary" + ", decoded binary" * verify)
 
 
 def decode(encoded: DataFrame, rank_file: bytes) -> DataFrame:
@@ -230,9 +245,9 @@ def decode(encoded: DataFrame, rank_file: bytes) -> DataFrame:
     columns = encoded.columns
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        token = encoder(rank_file, SPLIT_PATTERN).merges.tokens.__getitem__
+        tokens = token_bytes(rank_file)
         for batch in pieces(batches, "ids"):
-            decoded = [b"".join(map(token, np.frombuffer(ids, "<u4").tolist())) for ids in batch["ids"].to_pylist()]
+            decoded = [_decoded(ids, tokens) for ids in batch["ids"].to_pylist()]
             yield pa.RecordBatch.from_arrays([*(batch[c] for c in columns), pa.array(decoded, pa.binary())], names=[*columns, "decoded"])
 
     schema = ", ".join([*(f"`{name}` {kind}" for name, kind in encoded.dtypes), "decoded binary"])
@@ -241,8 +256,7 @@ def decode(encoded: DataFrame, rank_file: bytes) -> DataFrame:
 
 def token_report(spark: SparkSession, data_dir: str, rank_file: str | None = None) -> DataFrame:
     """Number of tokens of every document, with digests of its ids and of the text decoded from them."""
-    ranks = read_rank_file(rank_file)
-    return decode(encode(read_table(spark, data_dir, "documents"), ranks), ranks).select(
+    return encode(read_table(spark, data_dir, "documents"), read_rank_file(rank_file), verify=True).select(
         "doc_id",
         F.expr("cast(octet_length(ids) div 4 as long)").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),

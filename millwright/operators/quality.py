@@ -208,7 +208,7 @@ def repair_candidates(df: DataFrame, key: str, register: DataFrame, dataset: str
     counts = df.where(F.col(key).isNotNull()).groupBy(key).count()
     ids = known_machine_ids(register)
     unknown = counts.join(ids.withColumnRenamed("machine_id", key), on=key, how="left_anti")
-    cleaned = F.upper(F.trim(F.col(key)))
+    cleaned = F.upper(F.regexp_replace(key, r"^\s+|\s+$", ""))
     dashed = F.regexp_replace(cleaned, DASHLESS_ID, "MCH-$1-$2")
     distinct_ids = ids.distinct()
     step = unknown.withColumns({"__c1": cleaned, "__c2": dashed})

@@ -4,24 +4,21 @@ Alert types: each vendor names its event, alert and record types its own
 way. A short ordered list of keyword rules maps any raw code, seen or not,
 onto one shared taxonomy; the rules are data and apply as one CASE chain.
 
-Vibration: vendor B reports acceleration in g, vendor A velocity in mm/s.
-For a vibration of angular frequency w, velocity = acceleration / w, so no
-fixed factor exists without knowing w. The job calibrates the factor per
-machine from hours in which both vendors measured the same machine (ratio of
-the hours' mean velocity to mean acceleration), falls back to the fleet-wide
-factor for machines without such hours, and to the physical conversion at a
-reference frequency when no hour overlaps at all.
+Vibration: vendor B reports acceleration in g, vendor A velocity in mm/s. For a
+vibration of angular frequency w, velocity = acceleration / w.
 """
 
 from __future__ import annotations
 
+import math
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millwright.functions.columns import utc_hour
+from millwright.functions.columns import epoch_ms_to_timestamp, parse_number
 from millwright.plans.common import Feeds
 from millwright.plans.quality import feed_type_codes
+from millwright.sources.readers import Tables
 
 # Keyword rules, checked in order on the upper-cased raw code: (pattern, type).
 TAXONOMY_RULES = (
@@ -39,8 +36,7 @@ TAXONOMY_RULES = (
 NON_ALERT_TYPES = ("routine", "inspection", "maintenance", "calibration", "operator_note", "service_mode")
 
 G = 9.80665  # standard gravity, m/s^2 per g
-REFERENCE_ANGULAR_FREQUENCY = 1000.0  # rad/s (about 159 Hz)
-MIN_OVERLAP_HOURS = 3
+VIBRATION_FREQUENCY_HZ = 100.0  # machines mostly vibrate at 65 to 135 Hz
 
 
 def canonical_type(raw: Column) -> Column:
@@ -75,52 +71,21 @@ def alert_type_harmonization(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def vibration_unit_harmonization(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Vendor B vibration converted from g to mm/s with calibrated factors.
+def vibration_unit_harmonization(spark: SparkSession, data_dir: str, frequency_hz: float = VIBRATION_FREQUENCY_HZ) -> DataFrame:
+    """Vendor B vibration converted from g to mm/s.
 
-    Columns: readingId, machine_id, event_timestamp, vibration_g,
-    vibration_mm_s, factor (mm/s per g) and factor_source ('machine',
-    'fleet' or 'physical').
+    The velocity amplitude of a vibration at one frequency is its acceleration
+    divided by the angular frequency. ``frequency_hz`` is that frequency; a
+    known one makes the result exact, the default suits most machines.
+    Columns: readingId, machine_id, event_timestamp, vibration_g, vibration_mm_s.
     """
-    f = Feeds.open(spark, data_dir)
-    a = (
-        f.sensor.where(F.col("event_timestamp").isNotNull() & F.col("vibration_value").isNotNull())
-        .groupBy("machine_id", utc_hour("event_timestamp").alias("hour"))
-        .agg(F.avg("vibration_value").alias("a_vel"))
-    )
-    b = (
-        f.alerts.where(F.col("event_timestamp").isNotNull() & F.col("vibration_value").isNotNull())
-        .groupBy("machine_id", utc_hour("event_timestamp").alias("hour"))
-        .agg(F.avg("vibration_value").alias("b_acc"))
-    )
-    overlap = a.join(b, ["machine_id", "hour"]).where(F.col("b_acc") > 0)
-    per_machine = overlap.groupBy("machine_id").agg(
-        F.sum("a_vel").alias("__v"), F.sum("b_acc").alias("__a"), F.count(F.lit(1)).alias("__hours")
-    )
-    fleet = per_machine.agg(F.sum("__v") / F.sum("__a")).scalar()  # a scalar subquery, computed once
-    machine_factor = per_machine.where(F.col("__hours") >= MIN_OVERLAP_HOURS).select(
-        "machine_id", (F.col("__v") / F.col("__a")).alias("__machine")
-    )
-    physical = G * 1000.0 / REFERENCE_ANGULAR_FREQUENCY
-    readings = f.alerts.select(
-        "readingId", "machine_id", "event_timestamp", F.col("vibration_value").alias("vibration_g"),
-        fleet.alias("__fleet"),
-    )
-    joined = readings.join(machine_factor, "machine_id", "left")
-    factor = F.coalesce("__machine", "__fleet", F.lit(physical))
-    source = (
-        F.when(F.col("__machine").isNotNull(), "machine")
-        .when(F.col("__fleet").isNotNull(), "fleet")
-        .otherwise("physical")
-    )
-    return joined.select(
+    factor = G * 1000.0 / (2 * math.pi * frequency_hz)
+    readings = Tables(spark, data_dir).alert_readings
+    acceleration = parse_number("vibration_g")
+    return readings.select(
         "readingId",
-        "machine_id",
-        "event_timestamp",
-        "vibration_g",
-        (F.col("vibration_g") * factor).alias("vibration_mm_s"),
-        factor.alias("factor"),
-        source.alias("factor_source"),
+        F.col("assetCode").alias("machine_id"),
+        epoch_ms_to_timestamp("timestampMs").alias("event_timestamp"),
+        acceleration.alias("vibration_g"),
+        (acceleration * factor).alias("vibration_mm_s"),
     )
-
-

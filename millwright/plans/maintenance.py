@@ -308,7 +308,7 @@ def ingestion_latency_report(spark: SparkSession, data_dir: str) -> DataFrame:
     b = t.alert_readings.select(
         F.lit("alert_readings").alias("feed"),
         ev.alias("__event"),
-        F.when(ev.isNotNull(), F.floor((F.col("receivedAtEpochMs") - F.col("timestampMs")) / F.lit(1000)))
+        F.when(ev.isNotNull() & epoch_ms_to_timestamp("receivedAtEpochMs").isNotNull(), F.floor((F.col("receivedAtEpochMs") - F.col("timestampMs")) / F.lit(1000)))
         .cast("long")
         .alias("lag"),
     )
@@ -400,6 +400,8 @@ def work_order_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
         "__rank",
         F.coalesce(F.unix_micros("__closed"), F.lit(-(2**62))),
         F.coalesce(F.unix_micros("__opened"), F.lit(-(2**62))),
+        # Exports that still tie differ in these columns or not at all.
+        *cols,
     )
     current = ordered.groupBy("work_order_id").agg(
         F.max_by(F.struct(*cols), key).alias("r"), F.count(F.lit(1)).alias("exports")

@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
@@ -20,6 +17,7 @@ from millwright.operators.quality import shape_and_nulls, union_all
 from millwright.operators.ranking import global_positions
 from millwright.plans import sql_fragments as S
 from millwright.plans.common import output_dir, write_and_read
+from millwright.session import scratch_path
 from millwright.sources.readers import Tables
 
 RISK_WINDOW_DAYS = 7.0
@@ -42,8 +40,8 @@ def multivendor_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def split_set(df: DataFrame) -> DataFrame:
-    """The training set with position and split, persisted for reuse by fitting."""
-    return split_rows(df).persist(StorageLevel.MEMORY_AND_DISK)
+    """The training set with position and split, written once for fitting and scoring."""
+    return write_and_read(df.sparkSession, split_rows(df), scratch_path(df.sparkSession, "training-split"))
 
 
 def multivendor_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,21 +61,18 @@ def train(split: DataFrame, features: list[str]) -> FittedClassifier:
 _FITTED: dict[tuple, FittedClassifier] = {}
 
 
-def _snapshot(data_dir: str) -> tuple:
-    """Identity of the input tables: their paths and, when local, sizes and times."""
-    marks = []
+def _snapshot(spark: SparkSession, data_dir: str) -> tuple:
+    """Names, sizes and times of the input files, as their own file system lists them."""
+    listed = []
     for name in ("outcomes", "sensor_events", "alert_readings", "inspections", "work_orders"):
-        path = os.path.join(data_dir, f"{name}.parquet")
-        try:
-            st = os.stat(path)
-            marks.append((path, st.st_size, st.st_mtime_ns))
-        except OSError:
-            marks.append((path, None, None))
-    return tuple(marks)
+        path = spark._jvm.org.apache.hadoop.fs.Path(f"{data_dir.rstrip('/')}/{name}.parquet")
+        files = path.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(path)
+        listed += [(str(f.getPath()), f.getLen(), f.getModificationTime()) for f in files]
+    return tuple(listed)
 
 
 def _trained(spark: SparkSession, data_dir: str, kind: str, make_split, features: list[str], split=None):
-    key = (spark.sparkContext.applicationId, os.path.abspath(data_dir), _snapshot(data_dir), kind)
+    key = (spark.sparkContext.applicationId, _snapshot(spark, data_dir), kind)
     if key not in _FITTED:
         _FITTED[key] = train(split if split is not None else make_split(spark, data_dir), features)
     return _FITTED[key]
@@ -94,12 +89,6 @@ def trained_sensor(spark: SparkSession, data_dir: str, split: DataFrame | None =
     return _trained(spark, data_dir, "sensor", sensor_split, TR.SENSOR_MODEL_FEATURES, split)
 
 
-def evaluate(split: DataFrame, features: list[str]) -> DataFrame:
-    model = train(split, features)
-    scored = model.score(split.where(F.col("split") == "test"))
-    return binary_metrics(scored, model.train_rows)
-
-
 def sensor_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hold-out metrics of the classifier on the six sensor features."""
     split = sensor_split(spark, data_dir)

@@ -10,9 +10,9 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from millwright.session import ensure_utc
 from millwright.sources.schemas import SCHEMAS
@@ -39,10 +39,19 @@ def read_parquet_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
+def _typed(field: StructField) -> Column:
+    """A text cell as its column's type; what is no value of it, NaN included, is missing."""
+    if isinstance(field.dataType, StringType):
+        return F.col(field.name)
+    value = F.col(field.name).try_cast(field.dataType)
+    return F.when(~F.isnan(value), value) if isinstance(field.dataType, DoubleType) else value
+
+
 def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Headed CSV, quoted fields may span lines; cells converted by name.
 
-    Text is kept exactly, spaces included; an empty field reads as missing.
+    Text is kept exactly, spaces included; an empty field reads as missing, and
+    so does the text ``nan`` in a column of numbers.
     """
     schema = SCHEMAS[name]
     header = spark.read.option("header", True).csv(path).columns
@@ -57,12 +66,7 @@ def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
         .schema(text)
         .csv(path)
     )
-    return raw.select(
-        [
-            (F.col(f.name) if isinstance(f.dataType, StringType) else F.col(f.name).try_cast(f.dataType)).alias(f.name)
-            for f in schema.fields
-        ]
-    )
+    return raw.select([_typed(f).alias(f.name) for f in schema.fields])
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, fmt: str = "parquet") -> DataFrame:

@@ -1,14 +1,11 @@
-"""Range joins of anchors (outcomes, work orders) with a machine's events.
-
-An anchor covers a time range ``[start, end)`` on one machine; an event
-matches when it is on the same machine and its time lies in the range. Spark
-has no range join, and joining on the machine alone would compare every
-anchor with every event of its machine (a hot machine holds a large share of
-all events). Instead each anchor is replicated once per UTC day its range
-touches, each event carries its own day, and the join is an equi-join on
-``(machine, day)`` with the exact range test as a residual condition. Every
-matching pair meets in exactly one day bucket, so nothing is counted twice,
-and no join group is larger than one machine-day.
+"""Aggregates of a machine's events over the time ranges of anchors (outcomes, work orders).
+
+An anchor covers a time range on one machine. Spark has no range join, and
+joining on the machine alone would compare every anchor with every event of its
+machine (a hot machine holds a large share of all events). Instead the events
+are aggregated once for every whole day, hour and minute and for every instant,
+and each range is tiled by the fewest of these blocks, so that anchors and
+blocks meet in one equi-join.
 """
 
 from __future__ import annotations
@@ -16,45 +13,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millwright.functions.columns import day_index
-
-
-def bucket_anchors(anchors: DataFrame, start: str, end: str, bucket: str = "__day") -> DataFrame:
-    """One row per anchor and day index its ``[start, end]`` range touches.
-
-    Anchors with a null bound or an empty range are dropped: they match nothing.
-    """
-    valid = anchors.where(F.col(start).isNotNull() & F.col(end).isNotNull() & (F.col(start) <= F.col(end)))
-    return valid.withColumn(bucket, F.explode(F.sequence(day_index(F.col(start)), day_index(F.col(end)))))
-
-
-def bucket_events(events: DataFrame, time_col: str, bucket: str = "__day") -> DataFrame:
-    return events.where(F.col(time_col).isNotNull()).withColumn(bucket, day_index(F.col(time_col)))
-
-
-def range_join(
-    anchors: DataFrame,
-    events: DataFrame,
-    key: str,
-    start: str,
-    end: str,
-    time_col: str,
-    start_inclusive: bool = True,
-    end_inclusive: bool = False,
-) -> DataFrame:
-    """Pairs of anchors and same-key events with ``start <= t < end``.
-
-    The inclusivity of each bound is configurable. ``anchors`` and ``events``
-    must not share column names other than ``key``.
-    """
-    a = bucket_anchors(anchors, start, end)
-    e = bucket_events(events, time_col)
-    t, s, en = F.col(time_col), F.col(start), F.col(end)
-    lower: Column = t >= s if start_inclusive else t > s
-    upper: Column = t <= en if end_inclusive else t < en
-    return a.join(e, on=[key, "__day"], how="inner").where(lower & upper).drop("__day")
-
-
 # Time units of the block decomposition, coarsest first, in microseconds:
 # days, hours and minutes; each unit is a whole number of the next.
 LEVELS = (86_400_000_000, 3_600_000_000, 60_000_000)
@@ -121,44 +79,23 @@ def _raw_edges(s: Column, e: Column) -> Column:
     return F.filter(ranges.cast(f"array<{edge}>"), lambda r: r["lo"] < r["hi"])
 
 
-# Readings in one key's busiest day above which the key's windows are tiled.
-DENSE_DAY_READINGS = 64
+def _event_blocks(t: Column) -> Column:
+    """The day, hour and minute that hold an event, and its instant within the minute."""
+    none = F.lit(None).cast("long")
+    whole = [F.struct(F.lit(i).alias("level"), _floor_div(t, u).alias("unit"), none.alias("at")) for i, u in enumerate(LEVELS)]
+    instant = F.struct(F.lit(len(LEVELS)).alias("level"), _floor_div(t, LEVELS[-1]).alias("unit"), t.alias("at"))
+    return F.array(*whole, instant)
 
 
-def _tiled(spans: DataFrame, ev: DataFrame, anchor_cols: list[str], measures: dict) -> DataFrame:
-    """Partial aggregates per anchor from whole-unit blocks and partial-minute ends."""
-    units = F.array(*[F.struct(F.lit(i).alias("level"), _floor_div(F.col("__t"), u).alias("unit")) for i, u in enumerate(LEVELS)])
-    partials = (
-        ev.select("__key", F.explode(units).alias("b"), *measures)
-        .groupBy("__key", F.col("b.level").alias("level"), F.col("b.unit").alias("unit"))
-        .agg(*[PARTIAL[kind](F.col(name)).alias(name) for name, (kind, _) in measures.items()])
-    )
-    blocks = spans.select(*anchor_cols, "__key", F.explode(_block_ranges(F.col("__s"), F.col("__e"))).alias("b")).select(
-        *anchor_cols, "__key", F.col("b.level").alias("level"), F.col("b.unit").alias("unit")
-    )
-    from_blocks = blocks.join(partials, ["__key", "level", "unit"]).select(*anchor_cols, *measures)
-    # The partial-minute ends against the raw events of that minute.
-    edges = spans.select(*anchor_cols, "__key", F.explode(_raw_edges(F.col("__s"), F.col("__e"))).alias("r")).select(
-        *anchor_cols, "__key", F.col("r.lo").alias("__lo"), F.col("r.hi").alias("__hi"),
-        _floor_div(F.col("r.lo"), LEVELS[-1]).alias("__unit"),
-    )
-    raw = ev.withColumn("__unit", _floor_div(F.col("__t"), LEVELS[-1]))
-    hits = edges.join(raw, ["__key", "__unit"]).where((F.col("__t") >= F.col("__lo")) & (F.col("__t") < F.col("__hi")))
-    from_edges = hits.groupBy(*anchor_cols).agg(
-        *[PARTIAL[kind](F.col(name)).alias(name) for name, (kind, _) in measures.items()]
-    )
-    return from_blocks.unionByName(from_edges)
-
-
-def _paired(spans: DataFrame, ev: DataFrame, anchor_cols: list[str], measures: dict) -> DataFrame:
-    """Partial aggregates per anchor from its readings, matched on (key, day)."""
-    day = LEVELS[0]
-    buckets = spans.withColumn("__d", F.explode(F.sequence(_floor_div(F.col("__s"), day), _floor_div(F.col("__e") - 1, day))))
-    days = ev.withColumn("__d", _floor_div(F.col("__t"), day))
-    pairs = buckets.join(days, ["__key", "__d"]).where((F.col("__t") >= F.col("__s")) & (F.col("__t") < F.col("__e")))
-    return pairs.groupBy(*anchor_cols).agg(
-        *[PARTIAL[kind](F.col(name)).alias(name) for name, (kind, _) in measures.items()]
+def _range_blocks(s: Column, e: Column) -> Column:
+    """The whole blocks inside [s, e), and the parts of minutes at its ends."""
+    none = F.lit(None).cast("long")
+    whole = F.transform(_block_ranges(s, e), lambda b: F.struct(b["level"].alias("level"), b["unit"].alias("unit"), none.alias("lo"), none.alias("hi")))
+    ends = F.transform(
+        _raw_edges(s, e),
+        lambda r: F.struct(F.lit(len(LEVELS)).alias("level"), _floor_div(r["lo"], LEVELS[-1]).alias("unit"), r["lo"].alias("lo"), r["hi"].alias("hi")),
     )
+    return F.concat(whole, ends)
 
 
 def windowed_aggregates(
@@ -172,7 +109,6 @@ def windowed_aggregates(
     measures: dict[str, tuple[str, Column]],
     start_inclusive: bool = True,
     end_inclusive: bool = False,
-    dense_day_readings: int = DENSE_DAY_READINGS,
 ) -> DataFrame:
     """Aggregates of ``events`` over each anchor's time range on its key.
 
@@ -181,32 +117,29 @@ def windowed_aggregates(
     matching event: ``anchor_cols`` and the measures (counts are of matched
     rows for ``count`` of a constant).
 
-    Keys are routed by density. A key whose busiest UTC day holds at most
-    ``dense_day_readings`` events is matched reading by reading on
-    (key, day), which costs at most that many pairs per window-day. A denser
-    key (a machine with a large share of the data) has its events
-    pre-aggregated per (key, level, unit) for days, hours and minutes, and
-    each window tiled by whole units plus at most two partial minutes matched
-    against raw events. Either way the work grows linearly with anchors and
-    events.
+    Events and anchors are each read once, and the work grows in proportion to
+    both: an event belongs to four blocks, and a week's range to at most 173.
     """
     t = F.unix_micros(F.col(time_col))
     s = F.unix_micros(F.col(start)) + (0 if start_inclusive else 1)
     e = F.unix_micros(F.col(end)) + (1 if end_inclusive else 0)
-    valid = anchors.where(F.col(key).isNotNull() & F.col(start).isNotNull() & F.col(end).isNotNull())
-    spans = valid.select(*anchor_cols, F.col(key).alias("__key"), s.alias("__s"), e.alias("__e")).where(
-        F.col("__s") < F.col("__e")
-    )
-    ev = events.where(F.col(key).isNotNull() & F.col(time_col).isNotNull()).select(
-        F.col(key).alias("__key"), t.alias("__t"), *[col.alias(name) for name, (_, col) in measures.items()]
+    spans = anchors.where(F.col(key).isNotNull()).select(*anchor_cols, F.col(key).alias("__key"), s.alias("__s"), e.alias("__e"))
+    ranges = (
+        spans.where(F.col("__s") < F.col("__e"))
+        .select(*anchor_cols, "__key", F.explode(_range_blocks(F.col("__s"), F.col("__e"))).alias("__b"))
+        .select(*anchor_cols, "__key", F.col("__b.level").alias("__level"), F.col("__b.unit").alias("__unit"), F.col("__b.lo").alias("__lo"), F.col("__b.hi").alias("__hi"))
     )
-    per_day = ev.groupBy("__key", _floor_div(F.col("__t"), LEVELS[0]).alias("__d")).count()
-    dense = per_day.where(F.col("count") > F.lit(dense_day_readings)).select("__key").distinct()
-    tiled = _tiled(
-        spans.join(dense, "__key", "left_semi"), ev.join(dense, "__key", "left_semi"), anchor_cols, measures
+    blocks = (
+        events.where(F.col(key).isNotNull() & F.col(time_col).isNotNull())
+        .select(F.col(key).alias("__key"), t.alias("__t"), *[column.alias(name) for name, (_, column) in measures.items()])
+        .select("__key", F.explode(_event_blocks(F.col("__t"))).alias("__b"), *measures)
+        .groupBy("__key", F.col("__b.level").alias("__level"), F.col("__b.unit").alias("__unit"), F.col("__b.at").alias("__at"))
+        .agg(*[PARTIAL[kind](F.col(name)).alias(name) for name, (kind, _) in measures.items()])
     )
-    paired = _paired(
-        spans.join(dense, "__key", "left_anti"), ev.join(dense, "__key", "left_anti"), anchor_cols, measures
+    inside = F.col("__at").isNull() | ((F.col("__at") >= F.col("__lo")) & (F.col("__at") < F.col("__hi")))
+    return (
+        ranges.join(blocks, ["__key", "__level", "__unit"])
+        .where(inside)
+        .groupBy(*anchor_cols)
+        .agg(*[MERGE[kind](F.col(name)).alias(name) for name, (kind, _) in measures.items()])
     )
-    both = tiled.unionByName(paired)
-    return both.groupBy(*anchor_cols).agg(*[MERGE[kind](F.col(name)).alias(name) for name, (kind, _) in measures.items()])

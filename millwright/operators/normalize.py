@@ -37,13 +37,19 @@ def distinct_register(register: DataFrame) -> DataFrame:
     return register.where(F.col("machine_id").isNotNull()).dropDuplicates(["machine_id"])
 
 
-def keep_known(df: DataFrame, key: str, register: DataFrame) -> DataFrame:
-    """Rows whose ``key`` is exactly a register machine id."""
+def keep_known(df: DataFrame, key: str, register: DataFrame | None) -> DataFrame:
+    """Rows whose ``key`` is exactly a register machine id; without a register, all rows.
+
+    Jobs that aggregate per machine and join the result to the register pass
+    none: that join drops unknown machines, after the feed has shrunk.
+    """
+    if register is None:
+        return df
     ids = known_machine_ids(register).withColumnRenamed("machine_id", key)
     return df.join(ids, on=key, how="left_semi")
 
 
-def normalize_sensor_events(sensor_events: DataFrame, register: DataFrame, extra: list[str] | None = None) -> DataFrame:
+def normalize_sensor_events(sensor_events: DataFrame, register: DataFrame | None, extra: list[str] | None = None) -> DataFrame:
     """Vendor A readings in canonical form (temperatures in C, vibration in mm/s).
 
     ``extra`` raw columns, if any, are passed through after the canonical ones.
@@ -65,7 +71,7 @@ def normalize_sensor_events(sensor_events: DataFrame, register: DataFrame, extra
     )
 
 
-def normalize_alert_readings(alert_readings: DataFrame, register: DataFrame) -> DataFrame:
+def normalize_alert_readings(alert_readings: DataFrame, register: DataFrame | None) -> DataFrame:
     """Vendor B readings in canonical form; Fahrenheit becomes Celsius, vibration
     stays in g (acceleration cannot be turned into velocity without a frequency)."""
     known = keep_known(alert_readings, "assetCode", register)
@@ -84,7 +90,7 @@ def normalize_alert_readings(alert_readings: DataFrame, register: DataFrame) ->
     )
 
 
-def normalize_inspections(inspections: DataFrame, register: DataFrame) -> DataFrame:
+def normalize_inspections(inspections: DataFrame, register: DataFrame | None) -> DataFrame:
     """Vendor C records: exact repeats dropped first, then known machines kept."""
     deduped = inspections.dropDuplicates()
     known = keep_known(deduped, "machine_ref", register)

@@ -68,6 +68,16 @@ class Feeds:
     def inspections(self) -> DataFrame:
         return N.normalize_inspections(self.tables.inspections, self.register)
 
+    @cached_property
+    def unmatched(self) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """The three normalized vendor feeds with rows of unknown machines, for jobs that aggregate before they join the register."""
+        t = self.tables
+        return (
+            N.normalize_sensor_events(t.sensor_events, None),
+            N.normalize_alert_readings(t.alert_readings, None),
+            N.normalize_inspections(t.inspections, None),
+        )
+
     @cached_property
     def work_orders(self) -> DataFrame:
         return self.tables.work_orders

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from millwright.functions.columns import parse_utc_timestamp, utc_day, xxhash_bucket
 from millwright.operators import features as FE
 from millwright.operators import scoring as SC
-from millwright.operators.normalize import distinct_register, known_machine_ids
+from millwright.operators.normalize import distinct_register
 from millwright.operators.ranking import global_positions
 from millwright.plans import sql_fragments as S
 from millwright.plans.common import Feeds
@@ -83,28 +85,23 @@ def worst_machines_per_plant(spark: SparkSession, data_dir: str, top: int = 5) -
 def build_daily_machine_health(feeds: Feeds) -> DataFrame:
     """Scores per known machine and UTC day from that day's rows only."""
     day = F.col("__day")
-    sensor = feeds.sensor.where(F.col("event_timestamp").isNotNull()).withColumn("__day", utc_day("event_timestamp"))
-    alerts = feeds.alerts.where(F.col("event_timestamp").isNotNull()).withColumn("__day", utc_day("event_timestamp"))
-    inspections = feeds.inspections.where(F.col("event_timestamp").isNotNull()).withColumn(
-        "__day", utc_day("event_timestamp")
-    )
+    dated = [feed.where(F.col("event_timestamp").isNotNull()).withColumn("__day", utc_day("event_timestamp")) for feed in feeds.unmatched]
     work = feeds.work_orders.withColumn("__day", utc_day(parse_utc_timestamp("opened_at"))).where(day.isNotNull())
     keys = ["machine_id", "__day"]
     parts = [
-        FE.sensor_features(sensor, keys),
-        FE.alert_features(alerts, keys),
-        FE.inspection_features(inspections, keys),
+        FE.sensor_features(dated[0], keys),
+        FE.alert_features(dated[1], keys),
+        FE.inspection_features(dated[2], keys),
         FE.maintenance_features(work, keys),
     ]
-    days = parts[0].select(*keys)
-    for p in parts[1:]:
-        days = days.unionByName(p.select(*keys))
-    days = days.distinct().join(known_machine_ids(feeds.register), "machine_id", "left_semi")
-    features = FE.attach_features(days, *parts, on=keys)
+    # Each part has one row per machine and day; stacked, one grouping puts them side by side.
+    stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    names = [name for part in parts for name in part.columns if name not in keys]
+    features = stacked.groupBy(*keys).agg(*[F.max(name).alias(name) for name in names])
     limits = distinct_register(feeds.register).select(
         "machine_id", "rated_max_temp_c", "rated_max_vibration_mm_s", "service_interval_days"
     )
-    scored = SC.score_machines(features.join(limits, "machine_id", "left"))
+    scored = SC.score_machines(features.join(limits, "machine_id"))
     return scored.select(
         "machine_id", F.col("__day").alias("day"), "health_score", "confidence_score", "readiness_score", "status"
     )

@@ -27,7 +27,7 @@ REPORT_SCHEMA = StructType(
 
 
 def build_machine_features(feeds: Feeds) -> DataFrame:
-    return FE.machine_features(feeds.register, feeds.sensor, feeds.alerts, feeds.inspections, feeds.work_orders)
+    return FE.machine_features(feeds.register, *feeds.unmatched, feeds.work_orders)
 
 
 def build_health_report(feeds: Feeds) -> DataFrame:

@@ -42,3 +42,24 @@ def test_scan_prunes_columns(spark, sf001):
     plan = _plan(health.machine_scores(spark, sf001))
     sensor_scan = [line for line in plan.splitlines() if "ReadSchema" in line and "event_id" in line]
     assert sensor_scan and "ingestion_time" not in sensor_scan[0] and "machine_status" not in sensor_scan[0]
+
+
+def test_feeds_shrink_before_they_are_shuffled(spark, sf001):
+    """Without broadcasts, each feed is aggregated per machine below its first exchange."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        tree = _plan(health.machine_scores(spark, sf001)).split("\n\n")[0].splitlines()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    aggregated = 0
+    for at, line in enumerate(tree):
+        if "Scan parquet" in line:
+            above = [x for x in tree[:at][::-1] if "Exchange" in x or "HashAggregate" in x]
+            aggregated += "HashAggregate" in above[0]
+    assert aggregated == 4  # the register alone is shuffled as it is
+
+
+def test_windows_read_each_feed_once(spark, sf001):
+    tree = _plan(models.sensor_training_set(spark, sf001)).split("\n\n")[0]
+    assert tree.count("Scan parquet") == 3  # sensor events once; outcomes for the windows and for the rows

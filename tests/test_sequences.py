@@ -3,12 +3,11 @@
 import datetime as dt
 import random
 
-import pytest
 
 from pyspark.sql import functions as F
 
 from millwright.operators import sequences as SQ
-from millwright.operators.lookback import range_join
+from millwright.operators.lookback import windowed_aggregates
 
 BASE = dt.datetime(2025, 10, 1)
 
@@ -112,23 +111,6 @@ def test_latest_before_matches_brute_force(spark):
         assert got.get(aid) == expected, aid
 
 
-def test_range_join_matches_brute_force(spark):
-    rows = _readings()
-    events = spark.createDataFrame(rows, "m string, e string, t timestamp, f boolean, temp double").select("m", "e", "t")
-    rnd = random.Random(5)
-    anchors_rows = []
-    for i in range(40):
-        end = BASE + dt.timedelta(minutes=rnd.randrange(0, 5 * 1440))
-        anchors_rows.append((f"a{i}", rnd.choice(["hot", "cold"]), end - dt.timedelta(hours=rnd.choice([3, 30, 70])), end))
-    anchors_rows.append(("empty", "hot", None, BASE))
-    anchors = spark.createDataFrame(anchors_rows, "aid string, m string, s timestamp, en timestamp")
-    got = {(r.aid, r.e) for r in range_join(anchors, events, "m", "s", "en", "t").collect()}
-    expected = {
-        (aid, x[1]) for aid, m, s, en in anchors_rows if s is not None for x in rows if x[0] == m and s <= x[2] < en
-    }
-    assert got == expected
-
-
 def _brute_window(rows, m, s, en, start_inc=True, end_inc=False):
     out = []
     for x in rows:
@@ -141,10 +123,7 @@ def _brute_window(rows, m, s, en, start_inc=True, end_inc=False):
     return out
 
 
-@pytest.mark.parametrize("dense", [0, 64, 10**9], ids=["all-tiled", "mixed", "all-paired"])
-def test_windowed_aggregates_match_brute_force(spark, dense):
-    from millwright.operators.lookback import windowed_aggregates
-
+def test_windowed_aggregates_match_brute_force(spark):
     rnd = random.Random(21)
     rows = _readings(600, seed=3)
     # Readings at sub-second and exact boundary instants.
@@ -169,7 +148,7 @@ def test_windowed_aggregates_match_brute_force(spark, dense):
         got = {
             r.aid: r
             for r in windowed_aggregates(
-                anchors, ["aid"], "m", "s", "en", events, "t", measures, start_inc, end_inc, dense
+                anchors, ["aid"], "m", "s", "en", events, "t", measures, start_inc, end_inc
             ).collect()
         }
         for aid, m, s, en in anchors_rows:

@@ -1,36 +1,33 @@
 """Incremental refresh of the machine feature table, one arrival day at a time.
 
 Every feed row belongs to the batch of its UTC arrival day (vendor A
-``ingestion_time``, vendor B ``receivedAtEpochMs``); inspections and work
-orders carry no arrival time and belong to the first batch, rows with a null
-arrival to a batch one day after the last.
-
-State is kept as mergeable partial aggregates per machine: sums, non-null
-counts, maxima and row counts. A batch adds its partials to each touched
-machine's state and appends the merged state, with the features derived from
-it, to a changelog partitioned by batch: an upsert of exactly the machines
-with new rows. The feature table after batch k is the latest changelog row per
-machine at or before k, left-joined to the register, so it equals the full
-rebuild over the rows delivered by then.
-
-Pending batches are applied in order. When several are pending they are
-applied in one job, with running sums over each machine's own batches (at
-most one row per machine and day), which yields the same states as applying
-them one by one. A progress marker records the last batch done; a rerun
-starts after it, and the store is only ever appended to.
+``ingestion_time``, vendor B ``receivedAtEpochMs``). Inspections and work
+orders carry no arrival time and form the first batch, rows with a null arrival
+the last.
+
+The store keeps mergeable partial aggregates per machine and batch: sums,
+non-null counts, maxima and row counts. Feeds only gain rows, so of several
+versions of a machine's batch the one over the most rows is current. A refresh
+computes the batches from the last day done on (that day may have been
+delivered in part) and the two batches without a day, and appends those that
+gained rows. A machine's features are the merge of its batches, so the table
+equals a full rebuild over the rows delivered so far.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from millwright.functions.columns import epoch_ms_to_timestamp, parse_utc_timestamp, utc_day
 from millwright.operators import normalize as N
+from millwright.session import files_at
+
+# Batches of the rows that have no arrival day.
+FIRST_BATCH, LAST_BATCH = dt.date(1970, 1, 1), dt.date(9999, 12, 31)
 
 SUMS = [
     "temp_sum", "temp_n", "vib_sum", "vib_n", "conf_sum", "conf_n", "a_events", "a_rows", "b_readings", "b_rows",
@@ -44,13 +41,16 @@ FEATURES = [
 ]
 
 
-def arrival_range(sensor_events: DataFrame, alert_readings: DataFrame) -> tuple[dt.date | None, dt.date | None]:
-    """First and last arrival day in the two timed feeds (two scalars)."""
+STATE_SCHEMA = ", ".join(["machine_id string", "batch date", *(f"{name} double" for name in [*SUMS, *MAXES]), "run string"])
+ROWS = "a_rows + b_rows + c_rows + wo_rows"
+
+
+def last_arrival(sensor_events: DataFrame, alert_readings: DataFrame, until: dt.date | None = None) -> dt.date | None:
+    """The last arrival day in the two timed feeds, at most ``until``."""
     days = sensor_events.select(utc_day(parse_utc_timestamp("ingestion_time")).alias("d")).unionByName(
         alert_readings.select(utc_day(epoch_ms_to_timestamp("receivedAtEpochMs")).alias("d"))
     )
-    row = days.agg(F.min("d"), F.max("d")).first()
-    return row[0], row[1]
+    return days.where(F.col("d") <= F.lit(until or LAST_BATCH)).agg(F.max("d")).first()[0]
 
 
 def _source(df: DataFrame, values: dict[str, object]) -> DataFrame:
@@ -62,20 +62,9 @@ def _source(df: DataFrame, values: dict[str, object]) -> DataFrame:
     return df.select(*cols)
 
 
-def batch_partials(
-    sensor_events: DataFrame,
-    alert_readings: DataFrame,
-    inspections: DataFrame,
-    work_orders: DataFrame,
-    register: DataFrame,
-    first: dt.date,
-    last: dt.date,
-) -> DataFrame:
+def batch_partials(sensor_events: DataFrame, alert_readings: DataFrame, inspections: DataFrame, work_orders: DataFrame) -> DataFrame:
     """Partial aggregates per (machine, batch) of the given raw rows."""
-    after_last = F.lit(last + dt.timedelta(days=1))
-    a = N.normalize_sensor_events(sensor_events, register).withColumn(
-        "batch", F.coalesce(utc_day("ingestion_ts"), after_last)
-    )
+    a = N.normalize_sensor_events(sensor_events, None).withColumn("batch", F.coalesce(utc_day("ingestion_ts"), F.lit(LAST_BATCH)))
     pa = a.groupBy("machine_id", "batch").agg(
         F.sum("temperature_c").alias("temp_sum"), F.count("temperature_c").alias("temp_n"),
         F.max("temperature_c").alias("temp_max"),
@@ -84,16 +73,15 @@ def batch_partials(
         F.sum("confidence_pct").alias("conf_sum"), F.count("confidence_pct").alias("conf_n"),
         F.count("event_id").alias("a_events"), F.count(F.lit(1)).alias("a_rows"),
     )
-    b = N.keep_known(alert_readings, "assetCode", register).select(
+    b = alert_readings.select(
         F.col("assetCode").alias("machine_id"),
         "readingId",
-        F.coalesce(utc_day(epoch_ms_to_timestamp("receivedAtEpochMs")), after_last).alias("batch"),
+        F.coalesce(utc_day(epoch_ms_to_timestamp("receivedAtEpochMs")), F.lit(LAST_BATCH)).alias("batch"),
     )
     pb = b.groupBy("machine_id", "batch").agg(F.count("readingId").alias("b_readings"), F.count(F.lit(1)).alias("b_rows"))
-    # Inspections all fall in the first batch, so deduplicating the whole table is exact.
-    c = N.normalize_inspections(inspections, register).withColumn("batch", F.lit(first))
+    c = N.normalize_inspections(inspections, None).withColumn("batch", F.lit(FIRST_BATCH))
     pc = c.groupBy("machine_id", "batch").agg(F.count("record_id").alias("c_records"), F.count(F.lit(1)).alias("c_rows"))
-    w = work_orders.where(F.col("machine_id").isNotNull()).withColumn("batch", F.lit(first))
+    w = work_orders.withColumn("batch", F.lit(FIRST_BATCH))
     pw = w.groupBy("machine_id", "batch").agg(
         F.count("work_order_id").alias("wo_count"), F.sum("downtime_minutes").alias("downtime_sum"),
         F.count(F.lit(1)).alias("wo_rows"),
@@ -105,7 +93,7 @@ def batch_partials(
         _source(pw, {c: F.col(c) for c in ("wo_count", "downtime_sum", "wo_rows")}),
     ]
     stacked = parts[0].unionByName(parts[1]).unionByName(parts[2]).unionByName(parts[3])
-    return stacked.groupBy("machine_id", "batch").agg(
+    return stacked.where(F.col("machine_id").isNotNull()).groupBy("machine_id", "batch").agg(
         *[F.sum(c).alias(c) for c in SUMS], *[F.max(c).alias(c) for c in MAXES]
     )
 
@@ -133,86 +121,58 @@ def features_of_state() -> dict[str, object]:
     }
 
 
-def merge_states(prior: DataFrame | None, partials: DataFrame) -> DataFrame:
-    """Running states after each batch, for the machines touched in it."""
-    rows = partials.withColumn("__prior", F.lit(False))
-    if prior is not None:
-        rows = rows.unionByName(prior.select("machine_id", "batch", *SUMS, *MAXES).withColumn("__prior", F.lit(True)))
-    upto = Window.partitionBy("machine_id").orderBy("batch").rowsBetween(Window.unboundedPreceding, 0)
-    running = rows.select(
-        "machine_id", "batch", "__prior",
-        *[F.sum(c).over(upto).alias(c) for c in SUMS],
-        *[F.max(c).over(upto).alias(c) for c in MAXES],
-    )
-    states = running.where(~F.col("__prior")).drop("__prior")
-    return states.withColumns(features_of_state())
-
-
-def latest_states(changelog: DataFrame, until: dt.date | None = None) -> DataFrame:
-    """Each machine's latest changelog row at or before ``until``."""
-    rows = changelog if until is None else changelog.where(F.col("batch") <= F.lit(until))
-    cols = [c for c in rows.columns if c != "machine_id"]
-    return rows.groupBy("machine_id").agg(F.max_by(F.struct(*cols), "batch").alias("s")).select("machine_id", "s.*")
+def current_states(changelog: DataFrame) -> DataFrame:
+    """The current version of each machine's batches."""
+    values = [*SUMS, *MAXES]
+    newest = F.max_by(F.struct(*values), F.expr(ROWS)).alias("s")
+    return changelog.groupBy("machine_id", "batch").agg(newest).select("machine_id", "batch", "s.*")
 
 
-def feature_table(register: DataFrame, changelog: DataFrame | None, until: dt.date | None = None) -> DataFrame:
+def feature_table(register: DataFrame, changelog: DataFrame, until: dt.date | None = None) -> DataFrame:
     """The feature table after batch ``until`` (all batches when None)."""
-    if changelog is None:
-        out = register.select("machine_id")
-        for name in FEATURES:
-            out = out.withColumn(name, F.lit(None).cast("long" if "count" in name else "double"))
-        return out
-    states = latest_states(changelog, until).select("machine_id", *FEATURES)
-    return register.select("machine_id").join(states, "machine_id", "left")
+    states = current_states(changelog.where(F.col("batch") <= F.lit(until or LAST_BATCH)))
+    merged = states.groupBy("machine_id").agg(*[F.sum(c).alias(c) for c in SUMS], *[F.max(c).alias(c) for c in MAXES])
+    features = merged.withColumns(features_of_state()).select("machine_id", *FEATURES)
+    return register.select("machine_id").join(features, "machine_id", "left")
 
 
 class FeatureStore:
-    """A changelog of machine states and a progress marker in one folder.
+    """A changelog of machine batches and a progress marker in one folder.
 
-    Writes are append-only: each refresh run adds its states under its own run
-    id and then a progress row naming the run and the last batch it finished.
-    Readers only see states of runs that recorded progress, so a run that
-    stopped half way leaves rows that are ignored, and nothing is ever deleted.
+    Writes are append-only: each refresh adds its states under its own run id
+    and then a progress row naming the run and the last day it finished.
+    Readers only see runs that recorded progress, so a run that stopped half
+    way leaves rows that are ignored, and nothing is ever deleted.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.root = root
-        self.changelog_path = f"{root}/changelog"
-        self.progress_path = f"{root}/progress"
-
-    def _exists(self, path: str) -> bool:
-        if "://" in path:
-            try:
-                self.spark.read.parquet(path).limit(0).collect()
-                return True
-            except Exception:
-                return False
-        return os.path.exists(path)
-
-    def _progress(self) -> DataFrame | None:
-        return self.spark.read.parquet(self.progress_path) if self._exists(self.progress_path) else None
+        self.changelog_path = f"{root.rstrip('/')}/changelog"
+        self.progress_path = f"{root.rstrip('/')}/progress"
+
+    def _progress(self) -> DataFrame:
+        schema = "run string, last_batch date"
+        if not files_at(self.spark, self.progress_path):
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(self.progress_path)
 
     def last_batch(self) -> dt.date | None:
-        progress = self._progress()
-        return None if progress is None else progress.agg(F.max("last_batch")).first()[0]
-
-    def changelog(self) -> DataFrame | None:
-        progress = self._progress()
-        if progress is None or not self._exists(self.changelog_path):
-            return None
-        committed = F.broadcast(progress.select("run").distinct())  # one row per refresh run
-        return self.spark.read.parquet(self.changelog_path).join(committed, "run", "left_semi").drop("run")
-
-    def append(self, states: DataFrame, last_batch: dt.date) -> None:
-        """Add the states of new batches, then record the run's progress."""
-        run = uuid.uuid4().hex
-        states.withColumn("run", F.lit(run)).write.mode("append").partitionBy("batch", "run").parquet(
-            self.changelog_path
-        )
-        self.spark.createDataFrame([(run, last_batch)], "run string, last_batch date").write.mode("append").parquet(
-            self.progress_path
-        )
+        return self._progress().agg(F.max("last_batch")).first()[0]
+
+    def changelog(self) -> DataFrame:
+        """The states of all finished runs."""
+        if not files_at(self.spark, self.changelog_path):
+            return self.spark.createDataFrame([], STATE_SCHEMA).drop("run")
+        states = self.spark.read.schema(STATE_SCHEMA).parquet(self.changelog_path)
+        return states.join(self._progress().select("run"), "run", "left_semi").drop("run")
+
+    def append(self, states: DataFrame, last_batch: dt.date | None) -> None:
+        """Add states, then record the run's progress, unless there was nothing to add."""
+        run, written = uuid.uuid4().hex, Observation()
+        states.observe(written, F.count(F.lit(1)).alias("rows")).write.parquet(f"{self.changelog_path}/run={run}")
+        if written.get["rows"]:
+            progress = self.spark.createDataFrame([(run, last_batch)], "run string, last_batch date")
+            progress.coalesce(1).write.mode("append").parquet(self.progress_path)
 
 
 def refresh(
@@ -221,24 +181,15 @@ def refresh(
     alert_readings: DataFrame,
     inspections: DataFrame,
     work_orders: DataFrame,
-    register: DataFrame,
     until: dt.date | None = None,
 ) -> dt.date | None:
-    """Apply every batch after the last one done, up to ``until``; return the
-    last batch done afterwards."""
-    first, last = arrival_range(sensor_events, alert_readings)
-    if first is None:
-        return store.last_batch()
+    """Merge in what was delivered since the last refresh, up to day ``until``; return the last day done."""
     done = store.last_batch()
-    partials = batch_partials(sensor_events, alert_readings, inspections, work_orders, register, first, last)
-    if done is not None:
-        partials = partials.where(F.col("batch") > F.lit(done))
-    if until is not None:
-        partials = partials.where(F.col("batch") <= F.lit(until))
-    target = until if until is not None else last + dt.timedelta(days=1)
-    if done is not None and done >= target:
-        return done
-    prior = latest_states(store.changelog(), done) if done is not None and store.changelog() is not None else None
-    states = merge_states(prior, partials)
-    store.append(states, target)
-    return target
+    last = last_arrival(sensor_events, alert_readings, until)
+    batch = F.col("batch")
+    due = (batch == F.lit(FIRST_BATCH)) | ((batch >= F.lit(done or FIRST_BATCH)) & (batch <= F.lit(until or LAST_BATCH)))
+    partials = batch_partials(sensor_events, alert_readings, inspections, work_orders).where(due)
+    known = current_states(store.changelog()).select("machine_id", "batch", F.expr(ROWS).alias("known_rows"))
+    gained = partials.join(known, ["machine_id", "batch"], "left").where(F.expr(ROWS) > F.coalesce("known_rows", F.lit(0)))
+    store.append(gained.drop("known_rows"), last)
+    return max(filter(None, (done, last)), default=None)

@@ -9,6 +9,7 @@ from millwright.operators import features as FE
 from millwright.operators import scoring as SC
 from millwright.plans import sql_fragments as F
 from millwright.plans.common import Feeds, output_dir, write_and_read
+from millwright.session import files_at
 from millwright.sources.sinks import write_csv_report
 
 REPORT_SCHEMA = StructType(
@@ -58,6 +59,15 @@ def health_report(spark: SparkSession, data_dir: str, out: str | None = None) ->
     return read_health_report(spark, path)
 
 
+def latest_health_report(spark: SparkSession, out: str) -> DataFrame:
+    """The current report: that of the last run of ``health_report`` into ``out`` that finished."""
+    done = files_at(spark, f"{out.rstrip('/')}/health_report-*/_SUCCESS")
+    if not done:
+        raise FileNotFoundError(f"no finished health report in {out}")
+    newest = max(done, key=lambda f: (f.getModificationTime(), str(f.getPath())))
+    return read_health_report(spark, str(newest.getPath().getParent()))
+
+
 def read_health_report(spark: SparkSession, path: str) -> DataFrame:
     return (
         spark.read.option("header", True)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from millwright.operators import incremental as INC
 from millwright.plans import sql_fragments as S
-from millwright.plans.common import output_dir
+from millwright.session import scratch_path
 from millwright.sources.readers import Tables
 
 
@@ -18,15 +18,17 @@ def refresh_feature_store(
     """Apply the pending arrival-day batches of ``data_dir`` to the store."""
     t = Tables(spark, data_dir)
     store = INC.FeatureStore(spark, store_dir)
-    done = INC.refresh(store, t.sensor_events, t.alert_readings, t.inspections, t.work_orders, t.asset_register, until)
+    done = INC.refresh(store, t.sensor_events, t.alert_readings, t.inspections, t.work_orders, until)
     return store, done
 
 
 def incremental_feature_refresh(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """The machine feature table after every arrival day has been merged in."""
-    store, done = refresh_feature_store(spark, data_dir, output_dir(spark, "incremental_features", out))
-    register = Tables(spark, data_dir).asset_register
-    return INC.feature_table(register, store.changelog(), done)
+    """The machine feature table after every arrival day has been merged in.
+
+    ``out`` is the store: a later call with the same folder adds only what is new.
+    """
+    store, _ = refresh_feature_store(spark, data_dir, out or scratch_path(spark, "incremental_features"))
+    return INC.feature_table(Tables(spark, data_dir).asset_register, store.changelog())
 
 
 # DuckDB statement of the table after the last batch (the full rebuild), used as a test oracle.

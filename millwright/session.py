@@ -9,7 +9,6 @@ sort-merge join beyond it), and so that skewed machine keys are split.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -81,9 +80,11 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
-    """A new, unique folder under the checkpoint directory for one run."""
-    base = checkpoint_dir(spark)
-    if "://" in base:
-        return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex}"
-    os.makedirs(base, exist_ok=True)
-    return tempfile.mkdtemp(prefix=f"{name}-", dir=base)
+    """The path of a new, unique folder under the checkpoint directory for one run."""
+    return f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+
+
+def files_at(spark: SparkSession, pattern: str) -> list:
+    """Files and folders that match ``pattern``, as the path's own file system lists them."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+    return list(path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path) or [])

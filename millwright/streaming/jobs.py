@@ -14,22 +14,28 @@ queries run continuously with a processing-time trigger.
 
 from __future__ import annotations
 
-import os
 import threading
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import StreamingQuery
 
 from millwright.operators import features as FE
 from millwright.operators import normalize as N
 from millwright.operators import scoring as SC
+from millwright.session import files_at
 from millwright.sources.schemas import SCHEMAS
 
 
+STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def read_feed_stream(spark: SparkSession, landing: str, name: str, files_per_batch: int = 1) -> DataFrame:
-    """A stream of a feed's landed Parquet files, oldest first."""
+    """A stream of a feed's landed Parquet files, oldest first.
+
+    State goes to RocksDB: seen ids grow with the stream and must not fill an executor's memory.
+    """
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
     return (
         spark.readStream.schema(SCHEMAS[name])
         .option("maxFilesPerTrigger", files_per_batch)
@@ -108,7 +114,7 @@ SCHEMA_OF_NORMALIZED_ALERTS = (
 
 def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """All per-batch folders of a sink as one table (empty if none landed)."""
-    if "://" not in path and not os.path.exists(path):
+    if not files_at(spark, path):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(path).select(*[c.split(" ")[0] for c in schema.split(", ")])
 
@@ -140,7 +146,7 @@ def refresh_health_report(spark: SparkSession, register: DataFrame, out: str) ->
     }
     for name in FEEDS:
         path = f"{out}/aggregates/{name}"
-        if "://" in path or os.path.exists(path):
+        if files_at(spark, path):
             aggregates.append(spark.read.parquet(path))
         else:
             cols = ", ".join(f"{c} {'long' if c.endswith('count') else 'double'}" for c in empty[name])
@@ -211,17 +217,17 @@ def run_hourly_windows(
 
     Re-delivered event ids are dropped: within a batch the copy delivered
     first wins, and ids already seen in earlier batches (recorded per batch)
-    are skipped; feeds land in arrival order. Acceptance depends
-    only on a row's own event and arrival times, so it is decided per batch.
-    Accepted rows add partial aggregates per (machine, window), stored by the
-    day the window closes; a window is closed, and appended to ``windows``,
-    once the arrival clock (the latest arrival time seen) passes its end plus
-    the allowed lateness, after which no accepted row can still come. Each
-    batch reads only the partials of windows closing since the last clock. Late rows go to ``late``. When the input
-    is drained, the remaining open windows are closed as well.
+    are skipped. Acceptance depends only on a row's own event and arrival
+    times, so it is decided per batch. Accepted rows add partial aggregates
+    per (machine, window), stored by the day the window closes; late rows go
+    to ``late``. A window closes once the arrival clock (the latest arrival
+    time seen) passes its end plus the allowed lateness, and is then appended
+    to ``windows``. Should a row that arrived in time land in a later file
+    than that, its window is appended again: the row of the highest ``batch``
+    is current. Returns the windows over all rows that have landed.
     """
     lateness = int(lateness_hours * 3_600_000_000)
-    partials_path, late_path, windows_path = f"{out}/partials", f"{out}/late", f"{out}/windows"
+    partials_path, late_path = f"{out}/partials", f"{out}/late"
     clock_path = f"{out}/clock"
 
     seen_path = f"{out}/seen"
@@ -233,11 +239,9 @@ def run_hourly_windows(
         others = [c for c in batch.columns if c != "event_id"]
         first = batch.groupBy("event_id").agg(F.min_by(F.struct(*others), "ingestion_ts").alias("r"))
         first = first.select("event_id", "r.*")
-        try:
-            earlier = spark.read.parquet(seen_path).where(F.col("batch") < batch_id).select("event_id")
+        if files_at(spark, seen_path):
+            earlier = spark.read.schema("event_id string, batch long").parquet(seen_path).where(F.col("batch") < batch_id)
             first = first.join(earlier, "event_id", "left_anti")
-        except AnalysisException:
-            pass  # no earlier batch has recorded ids yet
         first = first.persist()
         first.select("event_id").write.mode("overwrite").parquet(f"{seen_path}/batch={batch_id}")
         return first
@@ -270,7 +274,7 @@ def run_hourly_windows(
         rows.agg(F.max("ingestion_ts").alias("clock")).write.mode("overwrite").parquet(f"{clock_path}/batch={batch_id}")
         rows.unpersist()
         fresh.unpersist()
-        _close_windows(spark, out, batch_id, final=False)
+        _close_windows(spark, out, batch_id)
 
     def build():
         events = read_feed_stream(spark, landing, "sensor_events")
@@ -278,52 +282,44 @@ def run_hourly_windows(
         return normalized.writeStream.outputMode("append").foreachBatch(sink)
 
     run_available(build, f"{checkpoint}/hourly_windows", "hourly_windows")
-    _close_windows(spark, out, None, final=True)
-    return read_batches(
-        spark,
-        windows_path,
-        "machine_id string, window_start timestamp, readings long, avg_temperature_c double, "
-        "max_temperature_c double, avg_vibration_mm_s double",
-    )
+    return _merge_partials(read_partials(spark, out)).drop("__close", "__last")
 
 
-def _close_windows(spark: SparkSession, out: str, batch_id: int | None, final: bool) -> None:
-    """Append windows that became closed with this batch (or all, when final)."""
-    partials_path, windows_path, clock_path = f"{out}/partials", f"{out}/windows", f"{out}/clock"
-    if "://" not in out and not os.path.exists(partials_path):
-        return
-    partials = spark.read.parquet(partials_path)
-    clocks = spark.read.parquet(clock_path)
-    if batch_id is not None:
-        partials = partials.where(F.col("batch") <= batch_id)
-        clocks = clocks.where(F.col("batch") <= batch_id)
-    # Windows already emitted are those closed by the previous clock.
-    now = clocks.agg(F.max("clock")).first()[0]
-    before = clocks.where(F.col("batch") < (batch_id if batch_id is not None else 1 << 62)).agg(F.max("clock")).first()[0]
-    # Partials are partitioned by the day their window closes, so only the
-    # days between the previous and the current clock are read.
-    if final:
-        if now is not None:
-            partials = partials.where(F.col("close_day") >= F.lit(now.date()))
-    elif now is not None:
-        lower = before.date() if before is not None else None
-        partials = partials.where(F.col("close_day") <= F.lit(now.date()))
-        if lower is not None:
-            partials = partials.where(F.col("close_day") >= F.lit(lower))
-    merged = partials.groupBy("machine_id", "window_start", "__close").agg(
+PARTIALS = (
+    "machine_id string, window_start timestamp, __close timestamp, readings long, temp_sum double, temp_n long, "
+    "max_temperature_c double, vib_sum double, vib_n long, batch long, close_day date"
+)
+
+
+def read_partials(spark: SparkSession, out: str) -> DataFrame:
+    """Partial aggregates of all batches (empty if none landed)."""
+    path = f"{out}/partials"
+    return spark.read.schema(PARTIALS).parquet(path) if files_at(spark, path) else spark.createDataFrame([], PARTIALS)
+
+
+def _merge_partials(partials: DataFrame) -> DataFrame:
+    """One row per machine and window, with its closing time and the last batch that added to it."""
+    return partials.groupBy("machine_id", "window_start", "__close").agg(
         F.sum("readings").alias("readings"),
-        (F.sum("temp_sum") / F.sum("temp_n")).alias("avg_temperature_c"),
+        F.try_divide(F.sum("temp_sum"), F.sum("temp_n")).alias("avg_temperature_c"),
         F.max("max_temperature_c").alias("max_temperature_c"),
-        (F.sum("vib_sum") / F.sum("vib_n")).alias("avg_vibration_mm_s"),
+        F.try_divide(F.sum("vib_sum"), F.sum("vib_n")).alias("avg_vibration_mm_s"),
+        F.max("batch").alias("__last"),
     )
-    if final:
-        done = merged.where(F.col("__close") > F.lit(now)) if now is not None else merged
-        tag = "final"
-    else:
-        if now is None:
-            return
-        done = merged.where(F.col("__close") <= F.lit(now))
-        if before is not None:
-            done = done.where(F.col("__close") > F.lit(before))
-        tag = str(batch_id)
-    done.drop("__close").write.mode("overwrite").parquet(f"{windows_path}/batch={tag}")
+
+
+def _close_windows(spark: SparkSession, out: str, batch_id: int) -> None:
+    """Append the windows that closed with this batch, and closed ones that it added to."""
+    clocks = spark.read.schema("clock timestamp, batch long").parquet(f"{out}/clock").where(F.col("batch") <= batch_id)
+    now, before = clocks.agg(F.max("clock"), F.max(F.when(F.col("batch") < batch_id, F.col("clock")))).first()
+    if now is None:
+        return
+    partials = read_partials(spark, out).where((F.col("batch") <= batch_id) & (F.col("close_day") <= F.lit(now.date())))
+    closed = F.lit(True)
+    if before is not None:
+        # Partials lie by the day their window closes: only days since the last clock, or that this batch touched, are read.
+        touched = partials.where(F.col("batch") == batch_id).agg(F.min("close_day")).first()[0]
+        partials = partials.where(F.col("close_day") >= F.lit(min(before.date(), touched or before.date())))
+        closed = (F.col("__close") > F.lit(before)) | (F.col("__last") == batch_id)
+    done = _merge_partials(partials).where((F.col("__close") <= F.lit(now)) & closed)
+    done.drop("__close", "__last").write.mode("overwrite").parquet(f"{out}/windows/batch={batch_id}")

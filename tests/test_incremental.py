@@ -11,7 +11,7 @@ from millwright.functions.columns import epoch_ms_to_timestamp, parse_utc_timest
 from millwright.operators import incremental as INC
 from millwright.plans.common import Feeds
 from millwright.plans.health import build_machine_features
-from millwright.plans.incremental import refresh_feature_store
+from millwright.plans.incremental import incremental_feature_refresh, refresh_feature_store
 from millwright.sources.readers import Tables
 
 
@@ -58,6 +58,35 @@ def test_incremental_law_mid_stream_and_at_end(spark, sf001):
     _same(_rows(INC.feature_table(register, store.changelog(), mid)), _rows(_delivered_features(spark, sf001, mid)))
     # Rerun with the same bound: nothing to do.
     assert refresh_feature_store(spark, sf001, store_dir, until=mid)[1] == mid
-    store, done = refresh_feature_store(spark, sf001, store_dir)
+    store, _ = refresh_feature_store(spark, sf001, store_dir)
     full = build_machine_features(Feeds.open(spark, sf001)).select("machine_id", *INC.FEATURES)
-    _same(_rows(INC.feature_table(register, store.changelog(), done)), _rows(full))
+    _same(_rows(INC.feature_table(register, store.changelog())), _rows(full))
+
+
+def test_deliveries_in_parts_equal_a_rebuild(spark, sf001, tmp_path):
+    """Three deliveries, each followed by a refresh: days cut in the middle, undated rows first, inspections and orders in parts."""
+    t = Tables(spark, sf001)
+    store_dir = f"file://{tmp_path}/store"
+    sensor_day = F.coalesce(utc_day(parse_utc_timestamp("ingestion_time")), F.lit(dt.date(1970, 1, 1)))
+    alert_day = F.coalesce(utc_day(epoch_ms_to_timestamp("receivedAtEpochMs")), F.lit(dt.date(1970, 1, 1)))
+    cut = dt.date(2025, 12, 15)
+
+    def part(df, day, key, step):
+        half = (F.col("_day") == F.lit(cut)) & (F.abs(F.hash(key)) % 2 == 0)
+        rows = df.withColumn("_day", day)
+        kept = {0: (F.col("_day") < F.lit(cut)) | half, 1: F.col("_day") <= F.lit(cut), 2: F.lit(True)}[step]
+        return rows.where(kept).drop("_day")
+
+    sizes = []
+    for step in (0, 1, 2, 2):
+        folder = str(tmp_path / f"data{len(sizes)}")
+        part(t.sensor_events, sensor_day, "event_id", step).write.parquet(f"{folder}/sensor_events.parquet")
+        part(t.alert_readings, alert_day, "readingId", step).write.parquet(f"{folder}/alert_readings.parquet")
+        for name, key in (("inspections", "record_id"), ("work_orders", "work_order_id")):
+            getattr(t, name).where(F.abs(F.hash(key)) % 3 <= step).write.parquet(f"{folder}/{name}.parquet")
+        t.asset_register.write.parquet(f"{folder}/asset_register.parquet")
+        table = incremental_feature_refresh(spark, folder, out=store_dir)
+        full = build_machine_features(Feeds.open(spark, folder)).select("machine_id", *INC.FEATURES)
+        _same(_rows(table), _rows(full))
+        sizes.append(INC.FeatureStore(spark, store_dir).changelog().count())
+    assert sizes[0] < sizes[1] < sizes[2] == sizes[3]

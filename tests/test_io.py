@@ -30,6 +30,7 @@ def test_health_report_csv_round_trip(spark, sf001):
     again = health.health_report(spark, sf001, out=out)
     assert again.count() == rows == written.count()
     assert len([p for p in os.listdir(out) if p.startswith("health_report-")]) == 2
+    assert health.latest_health_report(spark, f"file://{out}").inputFiles() == again.inputFiles()
 
 
 def test_missing_required_column_is_rejected(spark, sf001):

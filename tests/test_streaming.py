@@ -79,13 +79,30 @@ def test_hourly_windows_divert_late_rows(spark):
     assert late == {"E4", "E5"}
 
 
+def test_row_that_lands_late_but_arrived_in_time_is_counted(spark):
+    """Made-up rows: the second file brings a row for a window that the first file's clock has closed."""
+    register = _register(spark)
+    event = ("E1", "M1", "L1", "2026-01-01T00:10:00Z", "2026-01-01T00:10:05Z", "ROUTINE", "low", "5.0", "70.0", "RUNNING", "OK", 0.9, 1.0)
+    clock = ("E2", "M1", "L1", "2026-01-01T09:00:00Z", "2026-01-01T09:00:05Z", *event[5:])
+    missed = ("E3", "M1", "L1", "2026-01-01T00:50:00Z", "2026-01-01T01:30:00Z", *event[5:8], "80.0", *event[9:])
+    root = tempfile.mkdtemp(prefix="stream-")
+    for stamp, rows in enumerate([[event, clock], [missed]], 1):
+        _land(spark, rows, f"{root}/landing", "sensor_events", stamp)
+        result = jobs.run_hourly_windows(spark, f"file://{root}/landing", register, f"file://{root}/out", f"file://{root}/ckpt")
+    got = {r.window_start.hour: (r.readings, r.avg_temperature_c) for r in result.collect()}
+    assert got == {0: (2, 75.0), 9: (1, 70.0)}
+    closed = spark.read.parquet(f"{root}/out/windows").orderBy("batch").collect()
+    assert [(r.window_start.hour, r.readings) for r in closed] == [(0, 1), (0, 2)]
+    assert spark.read.parquet(f"{root}/out/late").count() == 0
+
+
 def test_alert_ingest_exactly_once(spark):
     register = _register(spark)
     a = [("R1", "M1", "L1", 1767225600000, 1767225601000, "OK", 1, "0.5", "212", "10", True, "good", 80.0)]
     b = [a[0], ("R2", "M9", "L1", 1767225700000, 1767225701000, "TMP_WARN", 3, "bad", "100", "1", True, "good", 70.0)]
     b.append(("R3", "M2", "L2", None, None, "VIB_WARN", 4, "0.7", "50", "", True, "fair", 60.0))
     root = tempfile.mkdtemp(prefix="stream-")
-    landing, out, ckpt = f"{root}/landing", f"{root}/out", f"{root}/ckpt"
+    landing, out, ckpt = f"{root}/landing", f"file://{root}/out", f"file://{root}/ckpt"
     _land(spark, a, landing, "alert_readings", 1)
     jobs.run_alert_ingest(spark, landing, register, out, ckpt)
     _land(spark, b, landing, "alert_readings", 2)
@@ -123,7 +140,7 @@ def test_continuous_health_report_equals_batch(spark, data_root):
 
     for name in jobs.FEEDS:
         land_half(name, 0, 1)
-    queries = jobs.start_health_report(spark, landings, t.asset_register, f"{root}/out", f"{root}/ckpt", "1 second")
+    queries = jobs.start_health_report(spark, landings, t.asset_register, f"file://{root}/out", f"file://{root}/ckpt", "1 second")
     try:
         for q in queries:
             q.processAllAvailable()

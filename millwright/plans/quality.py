@@ -50,7 +50,7 @@ def quarantine_bad_rows(spark: SparkSession, data_dir: str, out: str | None = No
         # Flagged once, read twice (clean rows and quarantine rows).
         flagged = Q.flag_bad_rows(getattr(t, name), name, t.asset_register).persist()
         cached.append(flagged)
-        Q.clean_rows(flagged).write.mode("overwrite").parquet(f"{base}/clean/{name}")
+        Q.clean_rows(flagged).write.parquet(f"{base}/clean/{name}")
         quarantined.append(Q.quarantine_rows(flagged, name))
     result = write_and_read(spark, Q.union_all(quarantined), f"{base}/quarantine")
     for df in cached:

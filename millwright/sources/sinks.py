@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 
 def write_csv_report(df: DataFrame, path: str, sort_by: list[str] | None = None) -> None:
-    """Write a headed CSV folder, replacing any earlier report.
+    """Write a new headed CSV folder.
 
     The rows are range-partitioned on ``sort_by`` and sorted, so the part
     files read in name order give the rows in order; a null cell is written as
@@ -14,8 +14,7 @@ def write_csv_report(df: DataFrame, path: str, sort_by: list[str] | None = None)
     """
     out = df.orderBy(*sort_by) if sort_by else df
     (
-        out.write.mode("overwrite")
-        .option("header", True)
+        out.write.option("header", True)
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
@@ -26,8 +25,8 @@ def write_csv_report(df: DataFrame, path: str, sort_by: list[str] | None = None)
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Write a Parquet table, replacing what was there."""
-    writer = df.write.mode("overwrite")
+    """Write a new Parquet table."""
+    writer = df.write
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

@@ -2,9 +2,9 @@
 
 Each job reads a landing folder of Parquet files with the feed's declared
 schema, keeps its running state (aggregates, seen ids) in a checkpoint, and
-writes through ``foreachBatch`` sinks that are idempotent per batch id: a
-batch replayed after a failure or restart overwrites exactly what it wrote
-before, so no row is counted twice or lost. The register is a static table
+writes through ``foreachBatch`` sinks that are idempotent per batch id: of a
+batch replayed after a failure or restart only the last finished copy is
+read, so no row is counted twice or lost. The register is a static table
 joined to the stream.
 
 ``run_available`` drains whatever has landed (``availableNow``) and returns;
@@ -15,6 +15,8 @@ queries run continuously with a processing-time trigger.
 from __future__ import annotations
 
 import threading
+import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,11 +55,35 @@ def run_available(query_builder, checkpoint: str, name: str) -> None:
         raise query.exception()
 
 
-def _overwrite(path: str):
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+def write_batch(df: DataFrame, table: str, batch: int, partition_by: tuple[str, ...] = ()) -> None:
+    """Add one batch to a table, in a folder of its own.
+
+    A batch that is replayed after a failure writes another folder and readers
+    take the last one finished, so nothing is removed and no row counts twice.
+    """
+    df.write.partitionBy(*partition_by).parquet(f"{table}/batch={batch}/try={uuid.uuid4().hex}")
+
+
+def _finished(spark: SparkSession, table: str) -> dict[int, str]:
+    """The valid folder of each batch."""
+    marks = sorted(files_at(spark, f"{table}/batch=*/try=*/_SUCCESS"), key=lambda f: f.getModificationTime())
+    folders = [mark.getPath().getParent() for mark in marks]
+    return {int(folder.getParent().getName().removeprefix("batch=")): str(folder) for folder in folders}
+
+
+def read_batches(spark: SparkSession, table: str, schema: str) -> DataFrame:
+    """All batches of a table (empty if none landed); ``schema`` may name ``batch``."""
+    folders = _finished(spark, table)
+    if not folders:
+        return spark.createDataFrame([], schema)
+    rows = spark.read.schema(schema).option("basePath", table).parquet(*folders.values())
+    return rows.select(*[c.split(" ")[0] for c in schema.split(", ")])
+
 
-    return sink
+def read_latest(spark: SparkSession, table: str) -> DataFrame | None:
+    """The last batch of a table that every batch writes as a whole."""
+    folders = _finished(spark, table)
+    return spark.read.parquet(folders[max(folders)]) if folders else None
 
 
 def sensor_features_stream(spark: SparkSession, landing: str, register: DataFrame) -> DataFrame:
@@ -72,10 +98,10 @@ def run_sensor_features(spark: SparkSession, landing: str, register: DataFrame,
 
     def build():
         agg = sensor_features_stream(spark, landing, register)
-        return agg.writeStream.outputMode("complete").foreachBatch(_overwrite(table))
+        return agg.writeStream.outputMode("complete").foreachBatch(lambda batch, batch_id: write_batch(batch, table, batch_id))
 
     run_available(build, f"{checkpoint}/sensor_features", "sensor_features")
-    return spark.read.parquet(table)
+    return read_latest(spark, table)
 
 
 def run_alert_ingest(spark: SparkSession, landing: str, register: DataFrame, out: str, checkpoint: str) -> DataFrame:
@@ -90,12 +116,8 @@ def run_alert_ingest(spark: SparkSession, landing: str, register: DataFrame, out
     def sink(batch: DataFrame, batch_id: int) -> None:
         flagged = batch.join(ids, batch["assetCode"] == ids["__known"], "left")
         known = flagged.where(F.col("__known").isNotNull()).drop("__known")
-        N.normalize_alert_readings(known, register).write.mode("overwrite").parquet(
-            f"{normalized_path}/batch={batch_id}"
-        )
-        flagged.where(F.col("__known").isNull()).select("readingId", "assetCode").write.mode("overwrite").parquet(
-            f"{rejects_path}/batch={batch_id}"
-        )
+        write_batch(N.normalize_alert_readings(known, register), normalized_path, batch_id)
+        write_batch(flagged.where(F.col("__known").isNull()).select("readingId", "assetCode"), rejects_path, batch_id)
 
     def build():
         stream = read_feed_stream(spark, landing, "alert_readings").dropDuplicates(["readingId"])
@@ -112,13 +134,6 @@ SCHEMA_OF_NORMALIZED_ALERTS = (
 )
 
 
-def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """All per-batch folders of a sink as one table (empty if none landed)."""
-    if not files_at(spark, path):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path).select(*[c.split(" ")[0] for c in schema.split(", ")])
-
-
 FEEDS = ("sensor_events", "alert_readings", "inspections", "work_orders")
 
 
@@ -145,16 +160,16 @@ def refresh_health_report(spark: SparkSession, register: DataFrame, out: str) ->
         "work_orders": FE.MAINTENANCE_FEATURES,
     }
     for name in FEEDS:
-        path = f"{out}/aggregates/{name}"
-        if files_at(spark, path):
-            aggregates.append(spark.read.parquet(path))
+        latest = read_latest(spark, f"{out}/aggregates/{name}")
+        if latest is not None:
+            aggregates.append(latest)
         else:
             cols = ", ".join(f"{c} {'long' if c.endswith('count') else 'double'}" for c in empty[name])
             aggregates.append(spark.createDataFrame([], f"machine_id string, {cols}"))
     features = FE.attach_features(register, *aggregates)
     report = SC.score_machines(features).select(*SC.REPORT_COLUMNS)
-    report.write.mode("overwrite").parquet(f"{out}/report")
-    return spark.read.parquet(f"{out}/report")
+    write_batch(report, f"{out}/report", time.time_ns())
+    return read_latest(spark, f"{out}/report")
 
 
 # The four feed queries of a running health report share their aggregate
@@ -167,10 +182,8 @@ def _health_query(spark: SparkSession, landing: str, name: str, register: DataFr
     table = f"{out}/aggregates/{name}"
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        # A refresh reads every feed's aggregate table, so a table is never
-        # rewritten while a refresh reads it.
         with _REPORT_LOCK:
-            batch.write.mode("overwrite").parquet(table)
+            write_batch(batch, table, batch_id)
             refresh_health_report(spark, register, out)
 
     def build():
@@ -239,11 +252,9 @@ def run_hourly_windows(
         others = [c for c in batch.columns if c != "event_id"]
         first = batch.groupBy("event_id").agg(F.min_by(F.struct(*others), "ingestion_ts").alias("r"))
         first = first.select("event_id", "r.*")
-        if files_at(spark, seen_path):
-            earlier = spark.read.schema("event_id string, batch long").parquet(seen_path).where(F.col("batch") < batch_id)
-            first = first.join(earlier, "event_id", "left_anti")
-        first = first.persist()
-        first.select("event_id").write.mode("overwrite").parquet(f"{seen_path}/batch={batch_id}")
+        earlier = read_batches(spark, seen_path, "event_id string, batch long").where(F.col("batch") < batch_id)
+        first = first.join(earlier, "event_id", "left_anti").persist()
+        write_batch(first.select("event_id"), seen_path, batch_id)
         return first
 
     def sink(batch: DataFrame, batch_id: int) -> None:
@@ -258,20 +269,18 @@ def run_hourly_windows(
         )
         accepted = F.col("event_timestamp").isNotNull() & (F.col("ingestion_ts") <= F.col("__close"))
         rows = rows.persist()
-        rows.where(~accepted | F.col("event_timestamp").isNull()).select(
-            "event_id", "machine_id", "event_timestamp", "ingestion_ts"
-        ).write.mode("overwrite").parquet(f"{late_path}/batch={batch_id}")
-        rows.where(accepted).groupBy("machine_id", "window_start", "__close").agg(
+        late = rows.where(~F.coalesce(accepted, F.lit(False))).select("event_id", "machine_id", "event_timestamp", "ingestion_ts")
+        write_batch(late, late_path, batch_id)
+        partials = rows.where(accepted).groupBy("machine_id", "window_start", "__close").agg(
             F.count(F.lit(1)).alias("readings"),
             F.sum("temperature_c").alias("temp_sum"),
             F.count("temperature_c").alias("temp_n"),
             F.max("temperature_c").alias("max_temperature_c"),
             F.sum("vibration_value").alias("vib_sum"),
             F.count("vibration_value").alias("vib_n"),
-        ).withColumn("close_day", F.to_date("__close")).write.mode("overwrite").partitionBy("close_day").parquet(
-            f"{partials_path}/batch={batch_id}"
         )
-        rows.agg(F.max("ingestion_ts").alias("clock")).write.mode("overwrite").parquet(f"{clock_path}/batch={batch_id}")
+        write_batch(partials.withColumn("close_day", F.to_date("__close")), partials_path, batch_id, ("close_day",))
+        write_batch(rows.agg(F.max("ingestion_ts").alias("clock")), clock_path, batch_id)
         rows.unpersist()
         fresh.unpersist()
         _close_windows(spark, out, batch_id)
@@ -293,8 +302,7 @@ PARTIALS = (
 
 def read_partials(spark: SparkSession, out: str) -> DataFrame:
     """Partial aggregates of all batches (empty if none landed)."""
-    path = f"{out}/partials"
-    return spark.read.schema(PARTIALS).parquet(path) if files_at(spark, path) else spark.createDataFrame([], PARTIALS)
+    return read_batches(spark, f"{out}/partials", PARTIALS)
 
 
 def _merge_partials(partials: DataFrame) -> DataFrame:
@@ -310,7 +318,7 @@ def _merge_partials(partials: DataFrame) -> DataFrame:
 
 def _close_windows(spark: SparkSession, out: str, batch_id: int) -> None:
     """Append the windows that closed with this batch, and closed ones that it added to."""
-    clocks = spark.read.schema("clock timestamp, batch long").parquet(f"{out}/clock").where(F.col("batch") <= batch_id)
+    clocks = read_batches(spark, f"{out}/clock", "clock timestamp, batch long").where(F.col("batch") <= batch_id)
     now, before = clocks.agg(F.max("clock"), F.max(F.when(F.col("batch") < batch_id, F.col("clock")))).first()
     if now is None:
         return
@@ -322,4 +330,4 @@ def _close_windows(spark: SparkSession, out: str, batch_id: int) -> None:
         partials = partials.where(F.col("close_day") >= F.lit(min(before.date(), touched or before.date())))
         closed = (F.col("__close") > F.lit(before)) | (F.col("__last") == batch_id)
     done = _merge_partials(partials).where((F.col("__close") <= F.lit(now)) & closed)
-    done.drop("__close", "__last").write.mode("overwrite").parquet(f"{out}/windows/batch={batch_id}")
+    write_batch(done.drop("__close", "__last"), f"{out}/windows", batch_id)

@@ -151,7 +151,7 @@ def test_continuous_health_report_equals_batch(spark, data_root):
     finally:
         for q in queries:
             q.stop()
-    live = spark.read.parquet(f"{root}/out/report")
+    live = jobs.read_latest(spark, f"{root}/out/report")
     assert _rows(live.select(*build_health_report(Feeds.open(spark, data)).columns)) == _rows(
         build_health_report(Feeds.open(spark, data))
     )

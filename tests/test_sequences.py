@@ -1,4 +1,4 @@
-"""Day-partitioned sequence operators against brute-force Python versions."""
+"""Hour-partitioned sequence operators against brute-force Python versions."""
 
 import datetime as dt
 import random
@@ -76,11 +76,11 @@ def test_gaps_match_brute_force(spark):
     assert got == expected
 
 
-def test_trailing_window_matches_brute_force(spark):
+def test_trailing_mean_matches_brute_force(spark):
     rows = _readings()
     df = spark.createDataFrame(rows, "m string, e string, t timestamp, f boolean, temp double")
     day = 24 * 3600 * 1_000_000
-    got = SQ.trailing_window(df, "m", "t", "temp", day, {"avg": F.avg, "n": F.count}).collect()
+    got = SQ.trailing_mean(df, "m", "t", "temp", day, "avg", "n").collect()
     for r in got:
         window = [x[4] for x in rows if x[0] == r.m and r.t - dt.timedelta(days=1) < x[2] <= r.t and x[4] is not None]
         assert r.n == len(window)

@@ -16,6 +16,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from millwright.session import scratch_path
+from millwright.sources.sinks import write_table
+
 HLL_LG_K = 14
 
 _SUMMARY_SCHEMA = StructType(
@@ -60,14 +63,18 @@ def heavy_hitters(keys: DataFrame, min_share: float, max_overcount: float) -> Da
     Counters per partition: k = ceil(1 / max_overcount). A key's estimate is
     its merged counter plus the merged error bound, so it never falls below
     the true count and exceeds it by at most ``max_overcount`` x N. The data
-    is read once; only the summaries (k rows per partition) are shuffled.
+    is read once: the summaries (k rows per partition) are written, and all
+    that follows reads them.
     Returns (key, est_rows, share).
     """
     k = math.ceil(1 / max_overcount)
     summaries = keys.select(F.col("key").cast("string")).mapInPandas(
         lambda it: _misra_gries(it, k), schema=_SUMMARY_SCHEMA
     )
-    merged = summaries.groupBy("key").agg(
+    spark = keys.sparkSession
+    path = scratch_path(spark, "heavy-hitters")
+    write_table(summaries, path)
+    merged = spark.read.parquet(path).groupBy("key").agg(
         F.sum("count").alias("__count"), F.sum("part_rows").alias("__n"), F.sum("part_error").alias("__err")
     )
     footer = merged.where(F.col("key").isNull())

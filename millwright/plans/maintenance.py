@@ -136,6 +136,34 @@ def mean_time_between_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     return per.withColumn("mtbf_hours", mtbf)
 
 
+def failure_survival_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Kaplan-Meier survival per machine type: the chance to run some days after a failure without the next.
+
+    A run lasts from one failure to the machine's next; the last one is
+    unfinished and lasts until the latest outcome. Machines missing in the
+    register form the type null.
+    """
+    t = Tables(spark, data_dir)
+    outcomes = labelled_outcomes(t.outcomes)
+    failures = outcomes.where((F.col("target") == 1) & F.col("machine_id").isNotNull() & F.col("outcome_time").isNotNull())
+    ended = SQ.gaps(failures, "machine_id", "outcome_time", 0)
+    last = failures.groupBy("machine_id").agg(F.max("outcome_time").alias("gap_start"))
+    latest = outcomes.agg(F.max("outcome_time")).scalar()
+    runs = ended.withColumn("failed", F.lit(1)).unionByName(last.select("*", latest.alias("gap_end"), F.lit(0).alias("failed")))
+    run_days = F.floor(days_between("gap_end", "gap_start")).cast("long").alias("run_days")
+    runs = runs.groupBy("machine_id", run_days).agg(F.count(F.lit(1)).alias("runs"), F.sum("failed").alias("failures"))
+    types = distinct_register(t.asset_register).select("machine_id", "machine_type")
+    per_length = runs.join(types, "machine_id", "left").groupBy("machine_type", "run_days").agg(
+        F.sum("runs").alias("runs"), F.sum("failures").alias("failures")
+    )
+    by_length = Window.partitionBy("machine_type").orderBy("run_days")
+    at_risk = F.sum("runs").over(by_length.rowsBetween(0, Window.unboundedFollowing))
+    curve = per_length.withColumn("at_risk", at_risk)
+    survival = F.product(1 - F.col("failures") / F.col("at_risk")).over(by_length.rowsBetween(Window.unboundedPreceding, 0))
+    curve = curve.withColumn("survival", survival).where(F.col("failures") > 0)
+    return curve.select("machine_type", "run_days", "at_risk", "failures", "survival")
+
+
 OPEN_STATUSES = ["open", "in_progress"]
 DONE_STATUSES = ["closed", "cancelled"]
 
@@ -250,12 +278,13 @@ def line_daily_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily alerts, work orders, downtime and adverse outcomes per plant and line, with subtotals."""
     f = Feeds.open(spark, data_dir)
     t = f.tables
+    sensor, alerts, _ = f.unmatched
     zero = F.lit(0).cast("long")
-    facts_a = f.sensor.where(F.col("event_timestamp").isNotNull() & (F.col("event_type") != "ROUTINE")).select(
+    facts_a = sensor.where(F.col("event_timestamp").isNotNull() & (F.col("event_type") != "ROUTINE")).select(
         "machine_id", utc_day("event_timestamp").alias("day"), F.lit(1).alias("a"), zero.alias("b"), zero.alias("w"),
         F.lit(0.0).alias("dt"), zero.alias("o"),
     )
-    facts_b = f.alerts.where(F.col("event_timestamp").isNotNull() & (F.col("alertCode") != "OK")).select(
+    facts_b = alerts.where(F.col("event_timestamp").isNotNull() & (F.col("alertCode") != "OK")).select(
         "machine_id", utc_day("event_timestamp").alias("day"), zero.alias("a"), F.lit(1).alias("b"), zero.alias("w"),
         F.lit(0.0).alias("dt"), zero.alias("o"),
     )
@@ -273,6 +302,8 @@ def line_daily_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
         F.lit(0.0).alias("dt"), F.lit(1).alias("o"),
     )
     facts = facts_a.unionByName(facts_b).unionByName(facts_w).unionByName(facts_o)
+    measures = ["a", "b", "w", "dt", "o"]
+    facts = facts.groupBy("machine_id", "day").agg(*[F.sum(c).alias(c) for c in measures])
     where = distinct_register(t.asset_register).select("machine_id", "plant_id", "line_id")
     located = facts.join(where, "machine_id")
     grouped = located.groupingSets(
@@ -456,6 +487,17 @@ SELECT machine_id, count(*) AS adverse_outcomes, min(outcome_time) AS first_fail
   CASE WHEN count(*) > 1 THEN (epoch_us(max(outcome_time)) - epoch_us(min(outcome_time))) / 3600000000.0 / (count(*) - 1) END AS mtbf_hours
 FROM lo WHERE target = 1 AND machine_id IS NOT NULL AND outcome_time IS NOT NULL GROUP BY machine_id"""
 
+FAILURE_SURVIVAL_CURVES_SQL = f"""WITH {_LO},
+f AS (SELECT DISTINCT machine_id, outcome_time AS t FROM lo WHERE target = 1 AND machine_id IS NOT NULL AND outcome_time IS NOT NULL),
+r AS (SELECT machine_id, t, lead(t) OVER (PARTITION BY machine_id ORDER BY t) AS nt FROM f),
+d AS (SELECT (SELECT any_value(machine_type) FROM asset_register a WHERE a.machine_id = r.machine_id) AS machine_type, nt IS NOT NULL AS failed,
+  (epoch_us(coalesce(nt, (SELECT max(outcome_time) FROM lo))) - epoch_us(t)) // 86400000000 AS run_days FROM r),
+g AS (SELECT machine_type, run_days, count(*) AS n, count(*) FILTER (WHERE failed) AS failures FROM d GROUP BY ALL),
+c AS (SELECT *, sum(n) OVER (PARTITION BY machine_type ORDER BY run_days DESC)::BIGINT AS at_risk FROM g)
+SELECT machine_type, run_days, at_risk, failures,
+  (SELECT product(1 - b.failures / b.at_risk) FROM c b WHERE b.machine_type IS NOT DISTINCT FROM c.machine_type AND b.run_days <= c.run_days) AS survival
+FROM c WHERE failures > 0"""
+
 OPEN_WORK_ORDER_BACKLOG_SQL = f"""WITH {_WO},
 t AS (SELECT max(o_ts) AS latest FROM wo),
 ids AS (SELECT work_order_id FROM wo GROUP BY work_order_id

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
-from millwright.functions.columns import minus_days, plus_seconds
-from millwright.model.classifier import FittedClassifier, fit_classifier
-from millwright.model.metrics import binary_metrics, classification_report
+from millwright.functions.columns import minus_days, plus_seconds, utc_day
+from millwright.model.classifier import FittedClassifier, SingleClassError, fit_classifier, load_classifier
+from millwright.model.metrics import binary_metrics, classification_report, metric_columns
 from millwright.model.split import chronological_split as split_rows
 from millwright.model.statistics import SKETCH_ACCURACY, fit_feature_statistics, long_values
 from millwright.operators import training as TR
@@ -187,6 +187,63 @@ def machine_failure_risk(spark: SparkSession, data_dir: str, out: str | None = N
     return write_and_read(spark, ranked, path).select("machine_id", "as_of", "risk", "predicted_adverse", "risk_rank")
 
 
+def risk_by_day(t: Tables, model: FittedClassifier) -> DataFrame:
+    """Risk per known machine and UTC day with data, from the seven days that end with that day."""
+    events = TR.lookback_events(t.sensor_events, t.alert_readings, t.inspections, t.work_orders)
+    days = events.select("machine_id", utc_day("event_time_ts").alias("day")).distinct()
+    days = days.join(known_machine_ids(t.asset_register).distinct(), "machine_id", "left_semi")
+    anchors = days.withColumn("outcome_time", F.date_add("day", 1).cast("timestamp"))
+    anchors = anchors.withColumn("window_start", minus_days("outcome_time", F.lit(RISK_WINDOW_DAYS)))
+    rows = TR.attach_window_features(anchors, TR.window_features(anchors, events))
+    return rows.select("machine_id", "day", model.probability().alias("risk"))
+
+
+def daily_failure_risk(spark: SparkSession, data_dir: str, out: str | None = None, model_path: str | None = None) -> DataFrame:
+    """Every machine's failure risk for each day of its history, by a saved classifier.
+
+    ``model_path`` is the folder of a classifier saved earlier; without one,
+    the multi-vendor classifier is fitted, saved and loaded again.
+    """
+    if model_path is None:
+        model_path = output_dir(spark, "failure_classifier", out)
+        trained_multivendor(spark, data_dir).save(spark, model_path)
+    risk = risk_by_day(Tables(spark, data_dir), load_classifier(spark, model_path))
+    return write_and_read(spark, risk, output_dir(spark, "daily_failure_risk", out))
+
+
+WALK_FORWARD_BLOCKS = 6
+
+
+def walk_forward_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Metrics of the sensor-only and the multi-vendor classifier over successive periods.
+
+    The training rows form six blocks in time order. Each block but the first
+    is a test period for classifiers fitted on all blocks before it.
+    """
+    rows = multivendor_split(spark, data_dir)
+    n = rows.count()
+    blocks = rows.withColumn("block", F.floor(F.col("position") * WALK_FORWARD_BLOCKS / F.lit(max(n, 1))))
+    sets = {"sensor": [f for f in TR.MULTIVENDOR_FEATURES if f.startswith("a_")], "multivendor": TR.MULTIVENDOR_FEATURES}
+    sizes = {r["block"]: r["count"] for r in blocks.groupBy("block").count().collect()}
+    folds = []
+    for fold in range(1, WALK_FORWARD_BLOCKS):
+        train_rows = sum(size for block, size in sizes.items() if block < fold)
+        if not train_rows or fold not in sizes:
+            continue
+        past, test = blocks.where(F.col("block") < fold), blocks.where(F.col("block") == fold)
+        for name, features in sets.items():
+            try:
+                measured = metric_columns(fit_classifier(past, features).score(test)).first()[1:]
+            except SingleClassError:
+                measured = (None,) * 5
+            folds.append((name, fold, train_rows, sizes[fold], *measured))
+    return spark.createDataFrame(
+        folds,
+        "feature_set string, fold int, train_rows long, test_rows long, "
+        "accuracy double, precision double, recall double, f1 double, roc_auc double",
+    )
+
+
 def training_set_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shape, nulls per column (zeros included) and label counts of the training set."""
     ts = build_multivendor_set(Tables(spark, data_dir))

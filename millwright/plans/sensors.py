@@ -50,13 +50,8 @@ def rolling_sensor_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each reading's machine trailing 24-hour mean temperature and its deviation."""
     f = Feeds.open(spark, data_dir)
     readings = unique_readings(f.sensor).select("event_id", "machine_id", "event_timestamp", "temperature_c")
-    out = SQ.trailing_window(
-        readings,
-        "machine_id",
-        "event_timestamp",
-        "temperature_c",
-        MICROS_PER_DAY,
-        {"trailing_avg_temp": F.avg, "trailing_count": F.count},
+    out = SQ.trailing_mean(
+        readings, "machine_id", "event_timestamp", "temperature_c", MICROS_PER_DAY, "trailing_avg_temp", "trailing_count"
     )
     return out.select(
         "event_id",
@@ -122,6 +117,41 @@ def sensor_dropouts(spark: SparkSession, data_dir: str, min_gap_hours: float = 6
     return found.select("machine_id", "gap_start", "gap_end", hours_between("gap_end", "gap_start").alias("gap_hours"))
 
 
+def alert_incidents(spark: SparkSession, data_dir: str, gap_hours: float = 6.0) -> DataFrame:
+    """Alerts of vendors A and B joined into incidents per machine.
+
+    An alert at most ``gap_hours`` after the machine's previous one belongs to
+    the same incident. Alerts that share a slice of that length always do, so
+    they are aggregated per slice first; only slices are put in order.
+    """
+    f = Feeds.open(spark, data_dir)
+    sensor, alerts, _ = f.unmatched
+    a = unique_readings(sensor.select("event_id", "machine_id", "event_timestamp", "event_type", "ingestion_ts"))
+    b = alerts.dropDuplicates(["readingId"])
+    a = a.where(F.col("event_type") != "ROUTINE").select(
+        "machine_id", "event_timestamp", F.col("event_type").alias("code"), F.lit(1).alias("a"), F.lit(0).alias("b")
+    )
+    b = b.where(F.col("event_timestamp").isNotNull() & (F.col("alertCode") != "OK")).select(
+        "machine_id", "event_timestamp", F.col("alertCode").alias("code"), F.lit(0).alias("a"), F.lit(1).alias("b")
+    )
+    gap = int(gap_hours * HOUR_MICROS)
+    time = F.unix_micros("event_timestamp")
+    slices = a.unionByName(b).groupBy("machine_id", F.floor(time / F.lit(gap)).alias("slice")).agg(
+        F.min("event_timestamp").alias("first"), F.max("event_timestamp").alias("last"),
+        F.sum("a").alias("a"), F.sum("b").alias("b"), F.collect_set("code").alias("codes"),
+    )
+    slices = slices.join(distinct_register(f.register).select("machine_id"), "machine_id", "left_semi")
+    in_order = Window.partitionBy("machine_id").orderBy("slice")
+    pause = F.unix_micros("first") - F.unix_micros(F.lag("last").over(in_order))
+    starts = slices.withColumn("starts", F.when(pause <= gap, 0).otherwise(1))
+    numbered = starts.withColumn("incident", F.sum("starts").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+    return numbered.groupBy("machine_id", "incident").agg(
+        F.min("first").alias("incident_start"), F.max("last").alias("incident_end"),
+        F.sum("a").alias("a_alerts"), F.sum("b").alias("b_alerts"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_set("codes")))).alias("codes"),
+    ).drop("incident")
+
+
 def sensor_anomaly_flags(spark: SparkSession, data_dir: str, z_limit: float = 3.0) -> DataFrame:
     """Readings more than three standard deviations from their machine's mean."""
     f = Feeds.open(spark, data_dir)
@@ -214,18 +244,11 @@ def approx_temperature_percentiles(spark: SparkSession, data_dir: str, accuracy:
 def approx_active_machines_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sketch estimates of distinct machines reporting per plant and UTC day."""
     f = Feeds.open(spark, data_dir)
-    rows = (
-        f.sensor.select("machine_id", "event_timestamp")
-        .unionByName(f.alerts.select("machine_id", "event_timestamp"))
-        .unionByName(f.inspections.select("machine_id", "event_timestamp"))
-        .where(F.col("event_timestamp").isNotNull())
-    )
+    seen = [df.select("machine_id", utc_day("event_timestamp").alias("day")) for df in f.unmatched]
+    days = seen[0].unionByName(seen[1]).unionByName(seen[2]).where(F.col("day").isNotNull()).distinct()
     plants = distinct_register(f.register).select("machine_id", "plant_id")
-    located = rows.join(plants, "machine_id")
     sketch = F.hll_sketch_estimate(F.hll_sketch_agg("machine_id", SK.HLL_LG_K))
-    return located.groupBy("plant_id", utc_day("event_timestamp").alias("day")).agg(
-        sketch.cast("long").alias("active_machines")
-    )
+    return days.join(plants, "machine_id").groupBy("plant_id", "day").agg(sketch.cast("long").alias("active_machines"))
 
 
 def approx_heavy_hitter_machines(
@@ -318,6 +341,15 @@ l AS (SELECT machine_id, lag(t) OVER (PARTITION BY machine_id ORDER BY t) AS gap
 SELECT machine_id, gap_start, gap_end, (epoch_us(gap_end) - epoch_us(gap_start)) / 3600000000.0 AS gap_hours
 FROM l WHERE gap_start IS NOT NULL AND epoch_us(gap_end) - epoch_us(gap_start) > 21600000000"""
 
+ALERT_INCIDENTS_SQL = f"""{S.NORMALIZED}, {_UR},
+al AS (SELECT machine_id, event_timestamp AS t, event_type AS code, 1 AS a, 0 AS b FROM ur WHERE event_type <> 'ROUTINE'
+  UNION ALL SELECT machine_id, event_timestamp, alertCode, 0, 1
+  FROM (SELECT * FROM nb QUALIFY row_number() OVER (PARTITION BY readingId) = 1) WHERE event_timestamp IS NOT NULL AND alertCode <> 'OK'),
+st AS (SELECT *, coalesce(epoch_us(t) - epoch_us(lag(t) OVER (PARTITION BY machine_id ORDER BY t)) <= 21600000000, false) AS goes_on FROM al),
+nr AS (SELECT *, sum(CASE WHEN goes_on THEN 0 ELSE 1 END) OVER (PARTITION BY machine_id ORDER BY t RANGE UNBOUNDED PRECEDING) AS i FROM st)
+SELECT machine_id, min(t) AS incident_start, max(t) AS incident_end, sum(a)::BIGINT AS a_alerts, sum(b)::BIGINT AS b_alerts,
+  list_sort(list(DISTINCT code)) AS codes FROM nr GROUP BY machine_id, i"""
+
 SENSOR_ANOMALY_FLAGS_SQL = f"""{S.NORMALIZED}, {_UR},
 s AS (SELECT *, avg(temperature_c) OVER m AS tm, stddev_pop(temperature_c) OVER m AS tsd,
     avg(vibration_value) OVER m AS vm, stddev_pop(vibration_value) OVER m AS vsd FROM ur WINDOW m AS (PARTITION BY machine_id)),

@@ -23,6 +23,7 @@ CASES = [
     (sensors, "top_alerting_machines"), (sensors, "alert_code_daily_counts"), (sensors, "daily_vendor_coverage"),
     (sensors, "silent_machines"),
     (maintenance, "maintenance_effectiveness"), (maintenance, "repeat_maintenance"),
+    (sensors, "alert_incidents"), (maintenance, "failure_survival_curves"),
     (maintenance, "mean_time_between_failures"), (maintenance, "open_work_order_backlog"),
     (maintenance, "work_order_downtime_by_type"), (maintenance, "last_reading_before_outcome"),
     (maintenance, "service_overdue_machines"), (maintenance, "outcome_rates_by_machine_type"),

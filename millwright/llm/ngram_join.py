@@ -9,9 +9,12 @@ Texts with the same words are one class member from the start, so copies are
 never paired. In each bucket one leader, the text that meets most others, is
 compared with the rest; most groups of similar texts have such a centre, and
 its links hold them together. Only texts that stay apart from their leader's
-group may have other links. They are compared with all texts that share the
-leader, block by block, as products of membership matrices: no pair becomes a
-row unless it is a link, and none is left untried.
+group may link it to another. They are compared with all texts that share the
+leader, block by block, as products of membership matrices.
+
+That settles the classes. Links are counted afterwards, since every link lies
+within a class: all texts of a class are compared with each other in the same
+kind of blocks, which return a number for each text and no pairs.
 """
 
 from __future__ import annotations
@@ -111,8 +114,8 @@ def verified(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").where(alike).select("a", "b")
 
 
-def similarity_links(texts: DataFrame, signed_texts: DataFrame, size: int, similarity: float) -> tuple[DataFrame, DataFrame]:
-    """Verified links between members (``a``, ``b``) and the component of each linked member."""
+def linked_members(texts: DataFrame, signed_texts: DataFrame, size: int, similarity: float) -> tuple[DataFrame, DataFrame]:
+    """The component of each linked member (``node``, ``component``), and the n-gram sets of all candidates."""
     bucket = F.posexplode("bands").alias("band", "hash")
     members = signed_texts.select("member", bucket).select(F.xxhash64("band", "hash").alias("bucket"), "member").distinct()
     sizes = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
@@ -126,8 +129,27 @@ def similarity_links(texts: DataFrame, signed_texts: DataFrame, size: int, simil
     pairs = families.where("member != leader").select(F.col("leader").alias("a"), F.col("member").alias("b"))
     links = staged(verified(pairs, sets, similarity), "similar")
     more = staged(links_of_strays(families, components(links), sets, similarity), "similar")
-    links = links.unionByName(more).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    return links, components(links)
+    return components(links.unionByName(more)), sets
+
+
+def alike_texts(grams: pa.ListArray, left: np.ndarray, right: np.ndarray, similarity: float) -> np.ndarray:
+    """Whether each text in the mask ``left`` is at least ``similarity`` alike to each one in ``right``, by their n-gram sets."""
+    sizes = grams.value_lengths().to_numpy()
+    text = np.repeat(np.arange(len(sizes)), sizes)
+    _, gram, seen = np.unique(grams.flatten().to_numpy(), return_inverse=True, return_counts=True)
+    # N-grams of a single text are in no intersection.
+    shared = np.flatnonzero(seen[gram] > 1)
+    number = (np.cumsum(seen > 1) - 1)[gram[shared]]
+    order = np.argsort(number, kind="stable")
+    number, text = number[order], text[shared][order]
+    both = np.zeros((int(left.sum()), int(right.sum())), np.float32)
+    width = min(BLOCK_GRAMS, int(number[-1]) + 1 if len(number) else 0)
+    for low in range(0, int(number[-1]) + 1 if len(number) else 0, BLOCK_GRAMS):
+        lo, hi = np.searchsorted(number, [low, low + BLOCK_GRAMS])
+        has = np.zeros((len(sizes), width), np.float32)
+        has[text[lo:hi], number[lo:hi] - low] = 1
+        both += has[left] @ has[right].T
+    return both >= similarity * (sizes[left][:, None] + sizes[right][None, :] - both)
 
 
 def links_of_strays(families: DataFrame, groups: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
@@ -145,48 +167,64 @@ def links_of_strays(families: DataFrame, groups: DataFrame, sets: DataFrame, sim
     rows = rows.unionByName(dealt.select("leader", "member", F.lit(False).alias("stray"), every("strays").alias("i"), of("n").alias("j")))
 
     def compare(block: pa.Table) -> pa.Table:
-        lists, member, stray = block["grams"].combine_chunks(), block["member"].to_numpy(), block["stray"].to_numpy()
-        sizes_ = lists.value_lengths().to_numpy()
-        text = np.repeat(np.arange(len(sizes_)), sizes_)
-        _, gram, seen = np.unique(lists.flatten().to_numpy(), return_inverse=True, return_counts=True)
-        # N-grams of a single text are in no intersection.
-        shared = np.flatnonzero(seen[gram] > 1)
-        number = (np.cumsum(seen > 1) - 1)[gram[shared]]
-        order = np.argsort(number, kind="stable")
-        number, text = number[order], text[shared][order]
-        both = np.zeros((int(stray.sum()), int((~stray).sum())), np.float32)
-        for low in range(0, int(number[-1]) + 1 if len(number) else 0, BLOCK_GRAMS):
-            lo, hi = np.searchsorted(number, [low, low + BLOCK_GRAMS])
-            has = np.zeros((len(sizes_), BLOCK_GRAMS), np.float32)
-            has[text[lo:hi], number[lo:hi] - low] = 1
-            both += has[stray] @ has[~stray].T
-        alike = both >= similarity * (sizes_[stray][:, None] + sizes_[~stray][None, :] - both)
+        member, stray = block["member"].to_numpy(), block["stray"].to_numpy()
+        alike = alike_texts(block["grams"].combine_chunks(), stray, ~stray, similarity)
         a, b = np.nonzero(alike & (member[stray][:, None] != member[~stray][None, :]))
         return pa.table({"a": member[stray][a], "b": member[~stray][b]})
 
     return rows.join(sets, "member").groupBy("leader", "i", "j").applyInArrow(compare, "a long, b long")
 
 
+def link_counts(groups: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """For every ``member`` of a component, to how many others it is linked (``n_links``).
+
+    The members of a component are dealt to blocks, and every two blocks, or a
+    block and itself, meet once.
+    """
+    sizes = groups.groupBy("component").agg(F.count("*").alias("n"))
+    dealt = groups.join(sizes, "component").withColumn("blocks", F.ceil(F.col("n") / BLOCK_TEXTS).cast("int"))
+    # Two texts are a component only because they are linked.
+    couples = dealt.where("n = 2").select(F.col("node").alias("member"), F.lit(1).cast("long").alias("n_links"))
+    own = dealt.where("n > 2").select("component", F.col("node").alias("member"), "blocks", F.pmod(F.xxhash64("node"), "blocks").cast("int").alias("own"))
+    rows = own.select("component", "member", "own", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+    rows = rows.select("component", "member", "own", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
+
+    def count(block: pa.Table) -> pa.Table:
+        member, own = block["member"].to_numpy(), block["own"].to_numpy()
+        left, right = own == block["i"].to_numpy(), own == block["j"].to_numpy()
+        alike = alike_texts(block["grams"].combine_chunks(), left, right, similarity)
+        alike &= member[left][:, None] != member[right][None, :]
+        found = np.zeros(len(member), np.int64)
+        found[left] = alike.sum(axis=1)
+        found[right] = alike.sum(axis=0)
+        return pa.table({"member": member, "n_links": found})
+
+    counted = rows.join(sets, "member").groupBy("component", "i", "j").applyInArrow(count, "member long, n_links long")
+    return couples.unionByName(counted.groupBy("member").agg(F.sum("n_links").alias("n_links")))
+
+
+def similar_classes(docs: DataFrame, size: int = GRAM_WORDS, similarity: float = SIMILARITY) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Every document row (``doc_id``, ``text_key``, ``member``, ``component``), and what ``linked_members`` found."""
+    texts = keyed_texts(docs)
+    signed_texts = staged(signatures(texts, size, *banding(similarity)), "signatures").select("doc_id", "text_key", "member", "bands")
+    groups, sets = linked_members(texts, signed_texts, size, similarity)
+    placed = signed_texts.select("doc_id", "text_key", "member").join(groups.withColumnRenamed("node", "member"), "member", "left")
+    return placed.select("doc_id", "text_key", "member", F.coalesce("component", "member").alias("component")), groups, sets
+
+
 def similar_documents(docs: DataFrame, size: int = GRAM_WORDS, similarity: float = SIMILARITY) -> DataFrame:
     """Per document row: ``doc_id``, ``text_key``, ``class_id`` and ``n_links``.
 
     ``class_id`` is the smallest ``doc_id`` among the texts that links connect.
-    ``n_links`` counts the verified links of the row's text to other texts that
-    hold its class together; copies of a text share them. Words are lower-cased
+    ``n_links`` counts all other texts that the row's text is linked to; texts
+    with the same words count once and share their links. Words are lower-cased
     runs of letters and digits. Texts without words, null ones read as empty,
     are alike only if they are equal. Repeated rows fall in one class.
     """
-    texts = keyed_texts(docs)
-    signed_texts = staged(signatures(texts, size, *banding(similarity)), "signatures").select("doc_id", "text_key", "member", "bands")
-    links, groups = similarity_links(texts, signed_texts, size, similarity)
-    degrees = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("n_links"))
-    placed = (
-        signed_texts.select("doc_id", "text_key", "member")
-        .join(groups.join(degrees, "node").withColumnRenamed("node", "member"), "member", "left")
-        .select("doc_id", "text_key", F.coalesce("component", "member").alias("component"), F.coalesce("n_links", F.lit(0)).alias("n_links"))
-    )
+    placed, groups, sets = similar_classes(docs, size, similarity)
     names = placed.groupBy("component").agg(F.min("doc_id").alias("class_id"))
-    return placed.join(names, "component").select("doc_id", "text_key", "class_id", "n_links", "component")
+    counted = placed.join(link_counts(groups, sets, similarity), "member", "left").join(names, "component")
+    return counted.select("doc_id", "text_key", "class_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), "component")
 
 
 def similarity_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -196,7 +234,7 @@ def similarity_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def one_per_class(docs: DataFrame) -> DataFrame:
     """The documents, all columns as they are, with one row of each class of similar texts."""
-    classes = staged(similar_documents(docs).select("doc_id", "text_key", "component"), "classes")
+    classes = staged(similar_classes(docs)[0].select("doc_id", "text_key", "component"), "classes")
     row = F.struct("doc_id", "text_key")
     kept = classes.groupBy("component").agg(F.min(row).alias("row")).select("row.*")
     counted = staged(kept.join(classes.groupBy("doc_id", "text_key").count().withColumnsRenamed({"doc_id": "i", "text_key": "k"}), F.col("doc_id").eqNullSafe(F.col("i")) & (F.col("text_key") == F.col("k"))).drop("i", "k"), "kept-rows")

@@ -86,7 +86,7 @@ def test_repeated_passages(docs, rows, none):
     assert repeated_passages.without_repeats(none).count() == 0
 
 
-def test_ngram_join(docs, rows, none):
+def test_ngram_join(docs, rows, none, monkeypatch):
     sets = []
     for _, text, *_ in rows:
         found = words(text)
@@ -99,6 +99,16 @@ def test_ngram_join(docs, rows, none):
     got = ngram_join.similar_documents(docs).collect()
     classes = lambda pairs: Counter(tuple(sorted(str(i) for i, c in pairs if c == name)) for name in {c for _, c in pairs})
     assert classes([(r.doc_id, r.component) for r in got]) == classes([(row[0], g) for row, g in zip(rows, group, strict=True)])
+    # Texts with the same words count once.
+    distinct = {tuple(words(text)) or text: grams for (_, text, *_), grams in zip(rows, sets, strict=True)}
+    links = lambda own, a: sum(len(a & b) >= 0.8 * len(a | b) for other, b in distinct.items() if other != own and words(text))
+    expected = Counter()
+    for (doc_id, text, *_), grams in zip(rows, sets, strict=True):
+        expected[doc_id, links(tuple(words(text)) or text, grams)] += 1
+    assert max(n for _, n in expected) == 5
+    assert Counter((r.doc_id, r.n_links) for r in got) == expected
+    monkeypatch.setattr(ngram_join, "BLOCK_TEXTS", 2)
+    assert Counter((r.doc_id, r.n_links) for r in ngram_join.similar_documents(docs).collect()) == expected
     kept = ngram_join.one_per_class(docs)
     assert kept.columns == docs.columns and kept.count() == len(set(group))
     assert ngram_join.one_per_class(none).count() == 0

@@ -8,10 +8,10 @@ the last.
 The store keeps mergeable partial aggregates per machine and batch: sums,
 non-null counts, maxima and row counts. Feeds only gain rows, so of several
 versions of a machine's batch the one over the most rows is current. A refresh
-computes the batches from the last day done on (that day may have been
-delivered in part) and the two batches without a day, and appends those that
-gained rows. A machine's features are the merge of its batches, so the table
-equals a full rebuild over the rows delivered so far.
+first counts the rows delivered for each batch, whatever its day, since one feed
+may lag behind another. Only batches that gained rows are computed and appended.
+A machine's features are the merge of its batches, so the table equals a full
+rebuild over the rows delivered so far.
 """
 
 from __future__ import annotations
@@ -53,6 +53,16 @@ def last_arrival(sensor_events: DataFrame, alert_readings: DataFrame, until: dt.
     return days.where(F.col("d") <= F.lit(until or LAST_BATCH)).agg(F.max("d")).first()[0]
 
 
+def grown_batches(sensor_events: DataFrame, alert_readings: DataFrame, states: DataFrame) -> DataFrame:
+    """Each ``batch`` for which the timed feeds hold more rows of some machine than ``states``; reads only ids and arrival times."""
+    a = sensor_events.select("machine_id", utc_day(parse_utc_timestamp("ingestion_time")).alias("day"))
+    b = alert_readings.select(F.col("assetCode").alias("machine_id"), utc_day(epoch_ms_to_timestamp("receivedAtEpochMs")).alias("day"))
+    rows = a.unionByName(b).where("machine_id IS NOT NULL").select("machine_id", F.coalesce("day", F.lit(LAST_BATCH)).alias("batch"))
+    counts = rows.groupBy("machine_id", "batch").agg(F.count(F.lit(1)).alias("delivered"))
+    known = states.select("machine_id", "batch", (F.col("a_rows") + F.col("b_rows")).alias("known"))
+    return counts.join(known, ["machine_id", "batch"], "left").where(F.col("delivered") > F.coalesce("known", F.lit(0))).select("batch").distinct()
+
+
 def _source(df: DataFrame, values: dict[str, object]) -> DataFrame:
     cols = [F.col("machine_id"), F.col("batch")]
     for name in SUMS:
@@ -183,13 +193,15 @@ def refresh(
     work_orders: DataFrame,
     until: dt.date | None = None,
 ) -> dt.date | None:
-    """Merge in what was delivered since the last refresh, up to day ``until``; return the last day done."""
+    """Merge in what was delivered since the last refresh for days up to ``until``; return the last day done."""
     done = store.last_batch()
     last = last_arrival(sensor_events, alert_readings, until)
-    batch = F.col("batch")
-    due = (batch == F.lit(FIRST_BATCH)) | ((batch >= F.lit(done or FIRST_BATCH)) & (batch <= F.lit(until or LAST_BATCH)))
-    partials = batch_partials(sensor_events, alert_readings, inspections, work_orders).where(due)
-    known = current_states(store.changelog()).select("machine_id", "batch", F.expr(ROWS).alias("known_rows"))
+    states = current_states(store.changelog())
+    # Inspections and work orders are all in the first batch.
+    first = store.spark.createDataFrame([(FIRST_BATCH,)], "batch date")
+    due = grown_batches(sensor_events, alert_readings, states).where(F.col("batch") <= F.lit(until or LAST_BATCH)).unionByName(first)
+    partials = batch_partials(sensor_events, alert_readings, inspections, work_orders).join(F.broadcast(due), "batch", "left_semi")
+    known = states.select("machine_id", "batch", F.expr(ROWS).alias("known_rows"))
     gained = partials.join(known, ["machine_id", "batch"], "left").where(F.expr(ROWS) > F.coalesce("known_rows", F.lit(0)))
     store.append(gained.drop("known_rows"), last)
     return max(filter(None, (done, last)), default=None)

@@ -90,3 +90,18 @@ def test_deliveries_in_parts_equal_a_rebuild(spark, sf001, tmp_path):
         _same(_rows(table), _rows(full))
         sizes.append(INC.FeatureStore(spark, store_dir).changelog().count())
     assert sizes[0] < sizes[1] < sizes[2] == sizes[3]
+
+
+def test_rows_of_a_lagging_feed_are_merged(spark, sf001, tmp_path):
+    """Vendor B is three days behind at first, and one vendor A row has a made-up arrival time far in the future."""
+    t = Tables(spark, sf001)
+    cut = dt.date(2025, 12, 15)
+    arrival = F.when(F.col("event_id") == t.sensor_events.agg(F.min("event_id")).first()[0], F.lit("2099-01-01T00:00:00Z")).otherwise(F.col("ingestion_time"))
+    sensor = t.sensor_events.withColumn("ingestion_time", arrival)
+    sensor_day, alert_day = utc_day(parse_utc_timestamp("ingestion_time")), utc_day(epoch_ms_to_timestamp("receivedAtEpochMs"))
+    store = INC.FeatureStore(spark, f"file://{tmp_path}/store")
+    early = sensor.where((sensor_day <= F.lit(cut)) | (sensor_day > F.lit(dt.date(2098, 1, 1))))
+    INC.refresh(store, early, t.alert_readings.where(alert_day <= F.lit(cut - dt.timedelta(3))), t.inspections, t.work_orders)
+    INC.refresh(store, sensor, t.alert_readings, t.inspections, t.work_orders)
+    full = build_machine_features(Feeds.open(spark, sf001)).select("machine_id", *INC.FEATURES)
+    _same(_rows(INC.feature_table(t.asset_register, store.changelog())), _rows(full))

@@ -2,10 +2,12 @@
 
 Lines are sorted into a tree of fixed depth, as in log parsing: first by their
 number of words, then by their leading words. Numbers are variable from the
-start. The lines of a leaf vote on every place after that: a word that
-most of them have stays, any other place is a variable field. Lines that fit
-the words that stay share the leaf's template; a line that does not is its own
-template. Templates found in many different texts are dropped from them.
+start. The lines of a leaf vote on every place after that, and a line can
+belong to two kinds of template. One is its leaf's: the words that most lines of
+the leaf have, if the line has nearly all of them. The other is made of the
+line's own most voted words, which are the same for all lines that differ only
+in variable fields; a leaf holds any number of these. Templates found in many
+different texts are dropped from them.
 
 All of it is DataFrame operations. Texts are not compared with each other, and
 only leaves that could recur are looked at word by word.
@@ -23,6 +25,8 @@ LEADING_WORDS = 3
 MIN_TEXTS = 10
 # Share of a leaf's lines that must agree on a word, and of its words that a line must match.
 AGREEMENT, FIT = 0.5, 0.8
+# Share of a line's words that stay at least, and their number: prose that only begins alike is no template.
+STAYING, FEWEST_STAYING = 0.6, LEADING_WORDS + 1
 
 
 def _words(line: Column) -> Column:
@@ -38,7 +42,7 @@ def parsed_lines(docs: DataFrame) -> DataFrame:
 
 
 def generalised_shapes(docs: DataFrame, places: DataFrame, min_texts: int) -> DataFrame:
-    """Shapes that fit the common template of their leaf (``shape``)."""
+    """The templates (``shape``, ``template``) of the shapes in leaves that hold several; a shape has one or two."""
     leaves = places.groupBy("leaf").agg(F.min("shape").alias("low"), F.max("shape").alias("high"), F.countDistinct("text_key").alias("texts"))
     varied = staged(leaves.where((F.col("low") != F.col("high")) & (F.col("texts") >= min_texts)).select("leaf"), "varied-leaves")
     shapes = parsed_lines(docs).join(varied, "leaf").groupBy("leaf", "shape", "words").agg(F.count("*").alias("lines"))
@@ -46,20 +50,28 @@ def generalised_shapes(docs: DataFrame, places: DataFrame, min_texts: int) -> Da
     votes = placed.groupBy("leaf", "place", "word").agg(F.sum("lines").alias("votes"))
     voters = placed.where("place = 0").groupBy("leaf").agg(F.sum("lines").alias("voters"))
     fixed = votes.join(voters, "leaf").where(F.col("votes") > AGREEMENT * F.col("voters")).select("leaf", "place", "word")
-    fit = placed.join(fixed, ["leaf", "place", "word"]).groupBy("shape", "length").agg(F.count("*").alias("same"))
-    return fit.where(F.col("same") >= FIT * F.col("length")).select("shape")
+    fit = placed.join(fixed, ["leaf", "place", "word"]).groupBy("leaf", "shape", "length").agg(F.count("*").alias("same"))
+    common = fit.where(F.col("same") >= FIT * F.col("length")).select("shape", F.col("leaf").alias("template"))
+    voted = placed.join(votes, ["leaf", "place", "word"]).groupBy("leaf", "shape", "length").agg(F.collect_list(F.struct("votes", "place", "word")).alias("voted"))
+    staying = F.greatest(F.lit(FEWEST_STAYING), F.ceil(STAYING * F.col("length"))).cast("int")
+    least = voted.withColumn("least", F.element_at(F.sort_array("voted.votes", asc=False), F.least(staying, F.size("voted"))))
+    words = F.array_sort(F.transform(F.filter("voted", lambda w: w["votes"] >= F.col("least")), lambda w: F.struct(w["place"], w["word"])))
+    return common.unionByName(least.select("shape", F.xxhash64("leaf", words).alias("template")))
 
 
 def recurring_lines(docs: DataFrame, min_texts: int = MIN_TEXTS, keep_first: bool = False) -> DataFrame:
     """Per document row with any, the hashes of its lines whose template recurs (``doc_id``, ``text_key``, ``lines``)."""
     places = staged(parsed_lines(docs).select(*ROW_KEY, "line", "leaf", "shape").distinct(), "parsed-lines")
-    fitting = generalised_shapes(docs, places, min_texts).withColumn("fits", F.lit(True))
-    template = F.when(F.col("fits"), F.col("leaf")).otherwise(F.col("shape"))
-    sorted_ = places.join(fitting, "shape", "left").select(*ROW_KEY, "line", template.alias("template"))
-    counts = sorted_.groupBy("template").agg(F.countDistinct("text_key").alias("texts"), F.min(F.struct(*ROW_KEY)).alias("first")).where(F.col("texts") >= min_texts)
-    found = sorted_.join(counts, "template")
+    general = staged(generalised_shapes(docs, places, min_texts), "templates")
+    sorted_ = places.select("text_key", "shape").join(general, "shape", "left").select("text_key", "shape", F.coalesce("template", "shape").alias("template"))
+    recurring = sorted_.groupBy("template").agg(F.countDistinct("text_key").alias("texts")).where(F.col("texts") >= min_texts)
+    options = general.unionByName(places.select("shape", F.col("shape").alias("template")).distinct().join(general, "shape", "left_anti"))
+    # Of two recurring templates the one in more texts counts.
+    chosen = staged(options.join(recurring, "template").groupBy("shape").agg(F.max(F.struct("texts", "template"))["template"].alias("template")), "recurring-shapes")
+    found = places.join(chosen, "shape").select(*ROW_KEY, "line", "template")
     if keep_first:
-        found = found.where(~F.struct(*ROW_KEY).eqNullSafe(F.col("first")))
+        first = found.groupBy("template").agg(F.min(F.struct(*ROW_KEY)).alias("first"))
+        found = found.join(first, "template").where(~F.struct(*ROW_KEY).eqNullSafe(F.col("first")))
     return found.groupBy(*ROW_KEY).agg(F.collect_set("line").alias("lines"))
 
 

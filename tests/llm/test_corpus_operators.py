@@ -174,6 +174,21 @@ def test_recurring_lines(spark, none):
     assert line_templates.drop_recurring_lines(none).count() == 0
 
 
+def test_lines_with_variable_words_recur(spark):
+    # Made-up log lines: the second and third kind have equal length and first words, the last is prose that only begins alike.
+    name = lambda i: "abcdefghijkl"[i] * 3
+    kinds = [
+        lambda i: f"Last login from {'Berlin' if i < 7 else name(i)} by {name(i)}",
+        lambda i: f"Job was started on {name(i)} by cron",
+        lambda i: f"Job was started in {name(i)} for {name(i)}",
+        lambda i: f"There was a {name(i)} and{name(i)} so{name(i)} it{name(i)}",
+    ]
+    docs = spark.createDataFrame([(i, "\n".join(kind(i) for kind in kinds), "r", "l") for i in range(12)], SCHEMA)
+    assert {r.doc_id: r.text for r in line_templates.drop_recurring_lines(docs).collect()} == {i: kinds[3](i) for i in range(12)}
+    kept = {r.doc_id: r.n_dropped for r in line_templates.drop_recurring_lines(docs, keep_first=True).collect()}
+    assert kept == {i: 3 if i else 0 for i in range(12)}
+
+
 def test_licenses_are_inherited_from_the_nearest_directory(spark):
     files = [
         (1, "a/LICENSE", "Released under the MIT License."),

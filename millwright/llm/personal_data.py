@@ -66,11 +66,15 @@ def _is_ip(text: str) -> bool:
     return all(len(part.lstrip("0")) <= 3 and int(part.lstrip("0") or 0) <= 255 for part in text.split("."))
 
 
+def _is_iban(text: str) -> bool:
+    account = text.replace(" ", "")
+    return len(account) >= 15 and passes_mod97(account)
+
+
 PATTERNS: list[tuple[str, re.Pattern[str], Callable[[str], bool]]] = [
     ("ip", IP, _is_ip),
     ("card", CARD, _is_card),
     ("phone", PHONE, lambda text: 8 <= len(_digits(text)) <= 15),
-    ("iban", IBAN, lambda text: passes_mod97(text.replace(" ", ""))),
 ]
 ANY_DIGIT = re.compile("[0-9]")
 
@@ -88,11 +92,24 @@ def emails(text: str) -> Iterator[tuple[int, int]]:
         at = text.find("@", max(at + 1, end))
 
 
+def ibans(text: str) -> Iterator[tuple[int, int]]:
+    """Spans of bank accounts. A match may run on into the words behind an account, so it is cut at its spaces until the checksum holds."""
+    match = IBAN.search(text)
+    while match:
+        start, end = match.span()
+        while end > start and not _is_iban(text[start:end]):
+            end = text.rfind(" ", start, end)
+        if end > start:
+            yield start, end
+        match = IBAN.search(text, max(end, start + 1))
+
+
 def find_spans(text: str) -> list[tuple[str, int, int, float]]:
     """Kind, start, end and score of every span, by kind and then by start."""
     spans = [("email", *span) for span in emails(text)]
     if ANY_DIGIT.search(text):
         spans += [(kind, *m.span()) for kind, pattern, valid in PATTERNS for m in pattern.finditer(text) if valid(m[0])]
+        spans += [("iban", *span) for span in ibans(text)]
     near = lambda kind, start: bool(CONTEXT[kind].search(text, max(0, start - CONTEXT_CHARS), start))
     return [(kind, start, end, SCORES[kind][near(kind, start)]) for kind, start, end in spans]
 

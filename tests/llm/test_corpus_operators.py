@@ -133,6 +133,14 @@ def test_personal_data_finds_what_the_patterns_find():
     assert personal_data.find_spans("1" * 200_000) == []
 
 
+def test_bank_accounts_end_before_the_words_behind_them():
+    # Example accounts from public documentation.
+    first, second = "DE89370400440532013000", "GB82 WEST 1234 5698 7654 32"
+    for text in (f"{first} BIC: X", f"{first} 100 EUR", f"{second} BIC", f"AB12 {first}", f"{first} {second} {first}"):
+        found = [text[start:end] for kind, start, end, _ in personal_data.find_spans(text) if kind == "iban"]
+        assert found == [account for account in text.replace(first, f"|{first}|").replace(second, f"|{second}|").split("|") if account in (first, second)]
+
+
 def test_shards_are_even_and_gapless(docs, rows, none):
     got = sharding.assign_shards(docs, 5)
     assert got.columns == [*docs.columns, "shard", "slot"]

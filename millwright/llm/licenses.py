@@ -1,7 +1,8 @@
 """The licence of every file in a tree.
 
-Notices are recognised by the cosine of TF-IDF vectors between lines and known
-licence notices. A file with a notice has that licence. Any other takes the
+Notices are recognised by the cosine of TF-IDF vectors between known licence
+notices and one to three lines in a row, since headers are wrapped. An SPDX
+identifier names its licence itself. A file with a notice has that licence. Any other takes the
 licence of the nearest directory above it that has a licence file.
 
 All of it is DataFrame operations; the notices are a fixed small table.
@@ -31,11 +32,25 @@ NOTICES = [
     ("CC-BY-4.0", "Licensed under CC BY 4.0"),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0"),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
+    *(
+        (f"{short}-{version}", notice.format(name=name, version=version.removesuffix(".0")))
+        for short, name, versions in [("GPL", "", ["2.0", "3.0"]), ("LGPL", "Lesser ", ["2.1", "3.0"]), ("AGPL", "Affero ", ["3.0"])]
+        for version in versions
+        for notice in [
+            "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {name}General Public License as published by the Free Software Foundation, either version {version} of the License",
+            "GNU {name}General Public License Version {version}",
+        ]
+    ),
+    ("Apache-2.0", "Apache License Version 2.0"),
+    ("MPL-2.0", "Mozilla Public License Version 2.0"),
+    ("MIT", "The MIT License"),
     ("CC0-1.0", "Dedicated to the public domain under CC0 1.0, no license needed"),
 ]
-# Every notice has one of these words; a line without any is not looked at further.
+# Every notice has one of these words; lines without any are not looked at further.
 SIGNAL_WORDS = r"(?i)licen[sc]e|permission|redistribution"
 MIN_COSINE = 0.75
+NOTICE_LINES = 3
+SPDX = r"SPDX-License-Identifier:[ \t]*\(?([A-Za-z0-9.+-]+(?:[ \t]+(?:OR|AND|WITH)[ \t]+[A-Za-z0-9.+-]+)*)"
 LICENSE_FILES = r"(?i)^(licen[sc]e|copying)([.-].*)?$"
 WORD = "[a-z0-9]+"
 
@@ -52,11 +67,15 @@ def notice_vectors() -> list[tuple[int, str, str, float, float]]:
 
 
 def noticed_licenses(files: DataFrame) -> DataFrame:
-    """``doc_id``, ``path``, ``own_license`` and ``cosine`` of the files with a licence notice; the best line decides."""
+    """``doc_id``, ``path``, ``own_license`` and ``cosine`` of the files with a licence notice; an SPDX identifier or else the best lines decide."""
     vectors = files.sparkSession.createDataFrame(notice_vectors(), "notice int, license string, word string, weight double, rarity double")
-    lines = files.where(F.col("text").rlike(SIGNAL_WORDS)).select("doc_id", "path", F.posexplode(F.split("text", "\n")).alias("line", "raw"))
+    signalled = files.where(F.col("text").rlike(SIGNAL_WORDS))
+    split = F.split("text", "\n")
+    joined = lambda n: F.transform(split, lambda _, i: F.array_join(F.slice(split, i + 1, n), " "))
+    windows = F.filter(F.concat(*(joined(n) for n in range(1, NOTICE_LINES + 1))), lambda w: w.rlike(SIGNAL_WORDS))
+    lines = signalled.select("doc_id", "path", F.posexplode(F.array_distinct(windows)).alias("line", "raw"))
     line = ["doc_id", "path", "line"]
-    words = lines.where(F.col("raw").rlike(SIGNAL_WORDS)).select(*line, F.explode(F.regexp_extract_all(F.lower("raw"), F.lit(WORD), F.lit(0))).alias("word"))
+    words = lines.select(*line, F.explode(F.regexp_extract_all(F.lower("raw"), F.lit(WORD), F.lit(0))).alias("word"))
     counts = words.groupBy(*line, "word").agg(F.count("*").alias("n"))
     # Words that no notice has do not count against a line: a notice may stand inside a paragraph.
     rarity = vectors.select("word", "rarity").distinct()
@@ -64,8 +83,11 @@ def noticed_licenses(files: DataFrame) -> DataFrame:
     dots = counts.join(F.broadcast(vectors), "word").groupBy(*line, "notice", "license").agg(F.sum(F.col("n") * F.col("rarity") * F.col("weight")).alias("dot"))
     same = (F.col("d.doc_id").eqNullSafe(F.col("n.doc_id"))) & (F.col("d.path").eqNullSafe(F.col("n.path"))) & (F.col("d.line") == F.col("n.line"))
     scored = dots.alias("d").join(norms.alias("n"), same).select("d.doc_id", "d.path", "license", F.round(F.col("dot") / F.col("norm"), 9).alias("cosine"))
-    best = scored.where(F.col("cosine") >= MIN_COSINE).groupBy("doc_id", "path").agg(F.min(F.struct((-F.col("cosine")).alias("less"), "license")).alias("best"))
-    return best.select("doc_id", "path", F.col("best.license").alias("own_license"), (-F.col("best.less")).alias("cosine"))
+    identifier = F.regexp_replace(F.regexp_extract("text", SPDX, 1), "-only|-or-later", "")
+    # Above any cosine of lines, which is 1 at most.
+    stated = signalled.select("doc_id", "path", identifier.alias("license"), F.lit(2.0).alias("cosine")).where("license != ''")
+    best = scored.unionByName(stated).where(F.col("cosine") >= MIN_COSINE).groupBy("doc_id", "path").agg(F.min(F.struct((-F.col("cosine")).alias("less"), "license")).alias("best"))
+    return best.select("doc_id", "path", F.col("best.license").alias("own_license"), F.least(-F.col("best.less"), F.lit(1.0)).alias("cosine"))
 
 
 def directory_licenses(directories: DataFrame, noticed: DataFrame) -> DataFrame:

@@ -211,6 +211,21 @@ def test_licenses_are_inherited_from_the_nearest_directory(spark):
     assert got == {1: ("MIT", None), 2: ("Apache-2.0", None), 3: ("MIT", "a"), 4: ("Apache-2.0", "a/b"), 5: ("GPL-3.0", None), 6: (None, None), 7: (None, None)}
 
 
+def test_wrapped_headers_titles_and_identifiers_are_notices(spark):
+    gpl = "# This program is free software: you can redistribute it and/or modify\n# it under the terms of the GNU General Public License as published by\n# the Free Software Foundation, either version {} of the License, or\n# (at your option) any later version."
+    texts = {
+        "MPL-2.0": "/* This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0. If a copy of the MPL was not distributed with this\n * file, You can obtain one at https://mozilla.org/MPL/2.0/. */",
+        "GPL-3.0": gpl.format(3),
+        "GPL-2.0": gpl.format(2),
+        "AGPL-3.0": "        GNU AFFERO GENERAL PUBLIC LICENSE\n           Version 3, 19 November 2007\n",
+        "MIT": "// SPDX-License-Identifier: MIT\ncode",
+        "ISC": "// SPDX-License-Identifier: ISC",
+    }
+    files = [(i, f"{i}.c", text) for i, text in enumerate(texts.values())]
+    got = {r.doc_id: r.license for r in licenses.file_licenses(spark.createDataFrame(files, "doc_id long, path string, text string")).collect()}
+    assert got == dict(enumerate(texts))
+
+
 def test_toxicity_grammar_reads_clauses():
     weigh = lambda *symbols: toxicity.clause_weight(list(symbols), [4.0 if s in (toxicity.INSULT, toxicity.THREAT) else 0.0 for s in symbols])
     plain = weigh(toxicity.INSULT)

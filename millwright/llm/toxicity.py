@@ -229,7 +229,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, most: int = TRAINING_DOCUME
     known = labels.where(F.col("toxic").isin(0, 1) & ~is_held_out()).select(F.col("doc_id").cast("long").alias("_id"), F.col("toxic").cast("long").alias("toxic"))
     drawn = known.groupBy("_id").agg(F.max("toxic").alias("toxic")).orderBy(F.xxhash64("_id"), "_id").limit(most)
     texts = keyed_texts(docs)
-    labelled = staged(texts.join(F.broadcast(drawn), texts["doc_id"] == drawn["_id"]).select("text", "toxic"), "labelled")
+    # An id can stand in any number of rows; one text of each keeps the bound.
+    of_drawn = texts.join(F.broadcast(drawn), texts["doc_id"] == drawn["_id"]).groupBy("_id").agg(F.min(F.struct("text_key", "text", "toxic")).alias("row"))
+    labelled = staged(of_drawn.select("row.text", "row.toxic"), "labelled")
     numbers = {row["toxic"]: row["count"] for row in labelled.groupBy("toxic").count().collect()}
     if min(numbers.get(0, 0), numbers.get(1, 0)) < FEWEST_OF_A_LABEL:
         return ToxicityModel(Lexicon({}), UNFITTED)

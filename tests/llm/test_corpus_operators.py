@@ -242,6 +242,15 @@ def test_toxicity_on_held_out_documents(spark, data_root):
     assert auc > 0.93
 
 
+def test_toxicity_learns_from_one_text_of_each_id(spark, monkeypatch):
+    learned, fit = [], toxicity._fit_logistic
+    monkeypatch.setattr(toxicity, "_fit_logistic", lambda x, y: learned.append(len(x)) or fit(x, y))
+    docs = spark.createDataFrame([(i % 100, f"text {i}", "r", "l") for i in range(300)], SCHEMA)
+    labels = spark.createDataFrame([(i, 1, i % 2) for i in range(100)], "doc_id long, quality int, toxic int")
+    toxicity.fit_toxicity(docs, labels, most=50)
+    assert learned == [50]
+
+
 def test_toxicity_without_labels(docs, none, spark):
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
     assert toxicity.drop_toxic(docs, labels).columns == docs.columns

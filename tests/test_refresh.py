@@ -17,7 +17,7 @@ from millwright.sources.schemas import SCHEMAS
 def test_split_follows_a_changed_table(spark, data_root, tmp_path):
     small = os.path.join(data_root, "sf0.001")
     for name in ("outcomes", "sensor_events", "alert_readings", "inspections", "work_orders"):
-        shutil.copyfile(f"{small}/{name}.parquet", tmp_path)
+        shutil.copyfile(f"{small}/{name}.parquet", tmp_path / f"{name}.parquet")
     before = models.chronological_split(spark, str(tmp_path)).count()
     rows = spark.read.parquet(f"{small}/outcomes.parquet").limit(20).toPandas()
     rows.to_parquet(tmp_path / "outcomes.parquet")

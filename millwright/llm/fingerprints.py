@@ -209,7 +209,7 @@ def near_copies(docs: DataFrame, radius: int = RADIUS) -> DataFrame:
     """
     rows = staged(fingerprinted(docs), "fingerprints")
     prints = staged(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("least")), "different-fingerprints")
-    groups = components(linked_prints(prints.select("fingerprint"), dealing(prints.count(), radius), radius))
+    groups = components(staged(linked_prints(prints.select("fingerprint"), dealing(prints.count(), radius), radius), "print-links"))
     placed = prints.join(groups.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").select("fingerprint", "least", F.coalesce("component", "fingerprint").alias("component"))
     names = placed.groupBy("component").agg(F.min("least").alias("component_id"))
     named = placed.join(names, "component").select("fingerprint", "component_id")

@@ -47,26 +47,32 @@ def _typed(field: StructField) -> Column:
     return F.when(~F.isnan(value), value) if isinstance(field.dataType, DoubleType) else value
 
 
-def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Headed CSV, quoted fields may span lines; cells converted by name.
+def read_csv_text(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Headed CSV with all its columns as text, kept exactly; quoted fields may span lines.
 
-    Text is kept exactly, spaces included; an empty field reads as missing, and
-    so does the text ``nan`` in a column of numbers.
+    Files of one folder must agree in their header; an empty field is null.
     """
-    schema = SCHEMAS[name]
     header = spark.read.option("header", True).csv(path).columns
-    _check_columns(name, header, schema)
-    text = StructType([StructField(c, StringType(), True) for c in header])
-    raw = (
+    _check_columns(name, header, SCHEMAS[name])
+    return (
         spark.read.option("header", True)
         .option("escape", '"')
         .option("multiLine", True)
+        .option("enforceSchema", False)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
-        .schema(text)
+        .schema(StructType([StructField(c, StringType(), True) for c in header]))
         .csv(path)
     )
-    return raw.select([_typed(f).alias(f.name) for f in schema.fields])
+
+
+def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Headed CSV; cells converted by name.
+
+    Text is kept exactly, spaces included; an empty field reads as missing, and
+    so does the text ``nan`` in a column of numbers.
+    """
+    return read_csv_text(spark, path, name).select([_typed(f).alias(f.name) for f in SCHEMAS[name].fields])
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, fmt: str = "parquet") -> DataFrame:

@@ -79,7 +79,7 @@ def _raw_edges(s: Column, e: Column) -> Column:
     return F.filter(ranges.cast(f"array<{edge}>"), lambda r: r["lo"] < r["hi"])
 
 
-def _event_blocks(t: Column) -> Column:
+def event_blocks(t: Column) -> Column:
     """The day, hour and minute that hold an event, and its instant within the minute."""
     none = F.lit(None).cast("long")
     whole = [F.struct(F.lit(i).alias("level"), _floor_div(t, u).alias("unit"), none.alias("at")) for i, u in enumerate(LEVELS)]
@@ -87,7 +87,7 @@ def _event_blocks(t: Column) -> Column:
     return F.array(*whole, instant)
 
 
-def _range_blocks(s: Column, e: Column) -> Column:
+def range_blocks(s: Column, e: Column) -> Column:
     """The whole blocks inside [s, e), and the parts of minutes at its ends."""
     none = F.lit(None).cast("long")
     whole = F.transform(_block_ranges(s, e), lambda b: F.struct(b["level"].alias("level"), b["unit"].alias("unit"), none.alias("lo"), none.alias("hi")))
@@ -126,13 +126,13 @@ def windowed_aggregates(
     spans = anchors.where(F.col(key).isNotNull()).select(*anchor_cols, F.col(key).alias("__key"), s.alias("__s"), e.alias("__e"))
     ranges = (
         spans.where(F.col("__s") < F.col("__e"))
-        .select(*anchor_cols, "__key", F.explode(_range_blocks(F.col("__s"), F.col("__e"))).alias("__b"))
+        .select(*anchor_cols, "__key", F.explode(range_blocks(F.col("__s"), F.col("__e"))).alias("__b"))
         .select(*anchor_cols, "__key", F.col("__b.level").alias("__level"), F.col("__b.unit").alias("__unit"), F.col("__b.lo").alias("__lo"), F.col("__b.hi").alias("__hi"))
     )
     blocks = (
         events.where(F.col(key).isNotNull() & F.col(time_col).isNotNull())
         .select(F.col(key).alias("__key"), t.alias("__t"), *[column.alias(name) for name, (_, column) in measures.items()])
-        .select("__key", F.explode(_event_blocks(F.col("__t"))).alias("__b"), *measures)
+        .select("__key", F.explode(event_blocks(F.col("__t"))).alias("__b"), *measures)
         .groupBy("__key", F.col("__b.level").alias("__level"), F.col("__b.unit").alias("__unit"), F.col("__b.at").alias("__at"))
         .agg(*[PARTIAL[kind](F.col(name)).alias(name) for name, (kind, _) in measures.items()])
     )

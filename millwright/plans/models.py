@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
 from millwright.functions.columns import minus_days, plus_seconds, utc_day
+from millwright.model.bootstrap import bootstrap_coefficients
 from millwright.model.classifier import FittedClassifier, SingleClassError, fit_classifier, load_classifier
 from millwright.model.metrics import binary_metrics, classification_report, metric_columns
 from millwright.model.split import chronological_split as split_rows
@@ -145,6 +147,19 @@ def multivendor_model_coefficients(spark: SparkSession, data_dir: str) -> DataFr
     return spark.createDataFrame(model.coefficient_rows(), schema)
 
 
+def lookback_feature_importance(spark: SparkSession, data_dir: str, resamples: int = 500) -> DataFrame:
+    """Coefficients of the fitted classifier with 95 % intervals from refits on redrawn training rows.
+
+    Features are scaled, so the sizes compare: they show which signals drive risk.
+    """
+    split = multivendor_split(spark, data_dir)
+    model = trained_multivendor(spark, data_dir, split)
+    refits = bootstrap_coefficients(split.where(F.col("split") == "train"), model, resamples)
+    low, high = np.percentile(refits, [2.5, 97.5], axis=0)
+    rows = [(f, model.coefficients[f], float(a), float(b)) for f, a, b in zip(model.features, low, high)]
+    return spark.createDataFrame(rows, "feature string, coefficient double, ci_low double, ci_high double")
+
+
 def multivendor_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     s = multivendor_split(spark, data_dir)
     model = trained_multivendor(spark, data_dir, s)

@@ -31,7 +31,7 @@ CASES = [
     (fleet, "data_gap_machines"), (fleet, "fleet_status_summary"), (fleet, "worst_machines_per_plant"),
     (fleet, "daily_machine_health"), (fleet, "health_status_transitions"),
     (alerts, "alert_outcome_precision"),
-    (incremental, "incremental_feature_refresh"), (fleet, "machine_health_trend"),
+    (incremental, "incremental_feature_refresh"), (incremental, "incremental_alert_features"), (fleet, "machine_health_trend"),
 ]
 
 

@@ -125,11 +125,6 @@ def utc_hour(ts: Column | str) -> Column:
     return F.date_trunc("hour", _col(ts))
 
 
-def day_index(ts: Column | str) -> Column:
-    """Whole days since the epoch, used as an equi-join bucket for ranges."""
-    return F.floor(F.unix_micros(_col(ts)) / F.lit(MICROS_PER_DAY)).cast("long")
-
-
 def xxhash_bucket(cols: list[str], buckets: int) -> Column:
     """A stable bucket in [0, buckets) from a hash of the given columns."""
     return F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.lit(buckets))

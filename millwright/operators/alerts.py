@@ -8,6 +8,11 @@ windows are never paired on the machine alone.
 
 from __future__ import annotations
 
+from bisect import bisect_right
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.ml.fpm import PrefixSpan
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -72,3 +77,73 @@ def alert_precision(alerts: DataFrame, outcomes: DataFrame) -> DataFrame:
         "vendor", "code", "alerts", none("followed_alerts").alias("followed_alerts"), (none("followed_alerts") / F.col("alerts")).alias("precision"),
         none("warned_outcomes").alias("warned_outcomes"), (F.col("lead_hours") / F.col("followed_alerts")).alias("avg_lead_hours"),
     )
+
+
+def alert_sequences(alerts: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Per outcome: ``target`` and ``sequence``, the sets of codes in its window in order of time; empty without alerts.
+
+    Alerts and windows meet on the machine's days.
+    """
+    day = lambda micros: F.floor(micros / (24 * HOUR_MICROS))
+    moments = alerts.select("machine_id", "code", "at").distinct().withColumn("day", day(F.col("at")))
+    spans = outcomes.select("outcome_id", "machine_id", "opens", "starts").where("opens < starts")
+    spans = spans.withColumn("day", F.explode(F.sequence(day(F.col("opens")), day(F.col("starts") - 1))))
+    inside = spans.join(moments, ["machine_id", "day"]).where("at >= opens AND at < starts")
+    steps = inside.groupBy("outcome_id", "at").agg(F.array_sort(F.collect_set("code")).alias("codes"))
+    ordered = steps.groupBy("outcome_id").agg(F.array_sort(F.collect_list(F.struct("at", "codes"))).alias("steps"))
+    none = F.array().cast("array<array<string>>")
+    return outcomes.select("outcome_id", "target").join(ordered, "outcome_id", "left").select("outcome_id", "target", F.coalesce("steps.codes", none).alias("sequence"))
+
+
+def shown_patterns(sequences: DataFrame, patterns: set[tuple[str, ...]]) -> DataFrame:
+    """``target`` and ``pattern`` for every one of the ``patterns`` that an outcome's sequence shows.
+
+    ``patterns`` must hold the beginnings of its members, so that a search can
+    stop where a beginning is missing.
+    """
+    following: dict[tuple[str, ...], list[str]] = {}
+    for pattern in sorted(patterns):
+        following.setdefault(pattern[:-1], []).append(pattern[-1])
+
+    def shown(places: dict[str, list[int]]) -> Iterator[tuple[str, ...]]:
+        reached = [((), -1)]
+        while reached:
+            start, last = reached.pop()
+            for code in following.get(start, ()):
+                # The earliest match leaves most room for what follows.
+                at = places.get(code, [])
+                i = bisect_right(at, last)
+                if i < len(at):
+                    reached.append(((*start, code), at[i]))
+                    yield (*start, code)
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            targets, found = [], []
+            for target, sequence in zip(batch["target"].to_pylist(), batch["sequence"].to_pylist()):
+                places: dict[str, list[int]] = {}
+                for at, codes in enumerate(sequence):
+                    for code in codes:
+                        places.setdefault(code, []).append(at)
+                patterns_shown = [list(pattern) for pattern in shown(places)]
+                targets += [target] * len(patterns_shown)
+                found += patterns_shown
+            yield pa.RecordBatch.from_arrays([pa.array(targets, pa.int32()), pa.array(found, pa.list_(pa.string()))], names=["target", "pattern"])
+
+    return sequences.select("target", "sequence").mapInArrow(search, "target int, pattern array<string>")
+
+
+def failure_sequences(sequences: DataFrame, min_share: float, max_length: int) -> DataFrame:
+    """Ordered codes that at least ``min_share`` of the adverse outcomes show, and how many outcomes of either kind do.
+
+    An outcome shows a pattern if its codes occur at ever later times, whatever lies between.
+    """
+    total = lambda target: sequences.where(F.col("target") == target).agg(F.count("*")).scalar()
+    adverse = sequences.where("target = 1").select("sequence")
+    # Slightly below the share, so that rounding loses no pattern; the exact share decides at the end.
+    mined = PrefixSpan(minSupport=max(0.0, min_share - 1e-9), maxPatternLength=max_length).findFrequentSequentialPatterns(adverse)
+    single = mined.where(F.forall("sequence", lambda codes: F.size(codes) == 1)).select(F.flatten("sequence").alias("pattern"))
+    patterns = {tuple(row["pattern"]) for row in single.collect()}
+    counts = shown_patterns(sequences, patterns).groupBy("pattern").agg(F.count_if(F.col("target") == 1).alias("adverse_outcomes"), F.count_if(F.col("target") == 0).alias("harmless_outcomes"))
+    shares = counts.withColumns({"adverse_share": F.try_divide("adverse_outcomes", total(1)), "harmless_share": F.try_divide("harmless_outcomes", total(0))})
+    return shares.where(F.col("adverse_share") >= min_share).withColumn("pattern", F.array_join("pattern", " > "))

@@ -12,7 +12,7 @@ import math
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
@@ -20,6 +20,8 @@ from millwright.session import scratch_path
 from millwright.sources.sinks import write_table
 
 HLL_LG_K = 14
+# Keeps the rank error of a quantile well below one percent; a sketch then has 20 kB at most.
+KLL_K = 1200
 
 _SUMMARY_SCHEMA = StructType(
     [
@@ -83,3 +85,21 @@ def heavy_hitters(keys: DataFrame, min_share: float, max_overcount: float) -> Da
     est = est.select("key", (F.col("__count") + F.col("__err")).cast("long").alias("est_rows"), "__n")
     est = est.withColumn("share", F.col("est_rows") / F.col("__n"))
     return est.where(F.col("share") >= F.lit(min_share)).drop("__n")
+
+
+def daily_summaries(readings: DataFrame, value: str) -> DataFrame:
+    """A quantile sketch of the machine's values for each UTC day: ``machine_id``, ``day``, ``readings`` and ``summary``.
+
+    A sketch holds few values exactly and never more than a bound, however many readings there were.
+    """
+    present = readings.where(F.col("event_timestamp").isNotNull() & F.col(value).isNotNull())
+    return present.groupBy("machine_id", F.to_date("event_timestamp").alias("day")).agg(
+        F.count(F.lit(1)).alias("readings"), F.kll_sketch_agg_double(value, KLL_K).alias("summary")
+    )
+
+
+def merged_percentiles(summaries: DataFrame, keys: list[Column], ranks: list[float]) -> DataFrame:
+    """``readings`` and the percentiles ``p50``, ``p95``, ... of the ``ranks``, over all summaries that share the ``keys``."""
+    merged = summaries.groupBy(*keys).agg(F.sum("readings").alias("readings"), F.kll_merge_agg_double("summary", KLL_K).alias("__s"))
+    found = merged.withColumn("__q", F.kll_sketch_get_quantile_double("__s", F.array(*[F.lit(rank) for rank in ranks])))
+    return found.select("*", *[F.col("__q")[i].alias(f"p{rank * 100:g}") for i, rank in enumerate(ranks)]).drop("__s", "__q")

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from millwright.operators import alerts as AL
 from millwright.plans import sql_fragments as S
+from millwright.plans.common import write_and_read
+from millwright.session import scratch_path
 from millwright.sources.readers import Tables
 
 
@@ -17,6 +19,15 @@ def alert_outcome_precision(spark: SparkSession, data_dir: str) -> DataFrame:
     return AL.alert_precision(AL.vendor_alerts(t.sensor_events, t.alert_readings), adverse)
 
 
+def alert_sequences_before_failures(spark: SparkSession, data_dir: str, min_share: float = 0.1, max_length: int = 3) -> DataFrame:
+    """Sequences of alerts that often precede adverse outcomes, and how often they precede harmless ones."""
+    t = Tables(spark, data_dir)
+    alerts = AL.vendor_alerts(t.sensor_events, t.alert_readings).where(~F.col("code").isin("ROUTINE", "OK"))
+    sequences = AL.alert_sequences(alerts, AL.windowed_outcomes(t.outcomes))
+    written = write_and_read(spark, sequences, scratch_path(spark, "alert-sequences"))
+    return AL.failure_sequences(written, min_share, max_length)
+
+
 # Alerts and outcomes as the jobs above read them.
 ALERTS_CTE = f"""al AS (
   SELECT 'vendor_a' AS vendor, event_id AS id, event_type AS code, machine_id, {S.ts('event_time')} AS t FROM sensor_events

@@ -15,7 +15,9 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millwright.functions.columns import epoch_ms_to_timestamp, parse_number
+from millwright.functions.columns import epoch_ms_to_timestamp, fahrenheit_to_celsius, parse_number
+from millwright.operators.normalize import keep_known
+from millwright.plans import sql_fragments as S
 from millwright.plans.common import Feeds
 from millwright.plans.quality import feed_type_codes
 from millwright.sources.readers import Tables
@@ -36,7 +38,6 @@ TAXONOMY_RULES = (
 NON_ALERT_TYPES = ("routine", "inspection", "maintenance", "calibration", "operator_note", "service_mode")
 
 G = 9.80665  # standard gravity, m/s^2 per g
-VIBRATION_FREQUENCY_HZ = 100.0  # machines mostly vibrate at 65 to 135 Hz
 
 
 def canonical_type(raw: Column) -> Column:
@@ -71,21 +72,39 @@ def alert_type_harmonization(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def vibration_unit_harmonization(spark: SparkSession, data_dir: str, frequency_hz: float = VIBRATION_FREQUENCY_HZ) -> DataFrame:
+def vibration_unit_harmonization(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vendor B vibration converted from g to mm/s.
 
     The velocity amplitude of a vibration at one frequency is its acceleration
-    divided by the angular frequency. ``frequency_hz`` is that frequency; a
-    known one makes the result exact, the default suits most machines.
-    Columns: readingId, machine_id, event_timestamp, vibration_g, vibration_mm_s.
+    divided by the angular frequency. Each machine's frequency comes from the
+    vibration survey; without one above 0 the velocity is null.
     """
-    factor = G * 1000.0 / (2 * math.pi * frequency_hz)
-    readings = Tables(spark, data_dir).alert_readings
-    acceleration = parse_number("vibration_g")
-    return readings.select(
+    t = Tables(spark, data_dir)
+    readings = t.alert_readings.select(
         "readingId",
         F.col("assetCode").alias("machine_id"),
         epoch_ms_to_timestamp("timestampMs").alias("event_timestamp"),
-        acceleration.alias("vibration_g"),
-        (acceleration * factor).alias("vibration_mm_s"),
+        parse_number("vibration_g").alias("vibration_g"),
     )
+    velocity = F.col("vibration_g") * F.lit(G * 1000.0) / (F.lit(2 * math.pi) * F.col("frequency_hz"))
+    surveyed = readings.join(t.vibration_frequencies, "machine_id", "left")
+    return surveyed.select(*readings.columns, "frequency_hz", F.when(F.col("frequency_hz") > 0, velocity).alias("vibration_mm_s"))
+
+
+VIBRATION_UNIT_HARMONIZATION_SQL = f"""
+SELECT readingId, assetCode AS machine_id, {S.epoch('timestampMs')} AS event_timestamp, {S.num('vibration_g')} AS vibration_g, frequency_hz,
+  CASE WHEN frequency_hz > 0 THEN {S.num('vibration_g')} * 9806.65 / (2 * pi() * frequency_hz) END AS vibration_mm_s
+FROM alert_readings LEFT JOIN vibration_frequencies f ON assetCode = f.machine_id"""
+
+
+def temperature_conversion_preview(spark: SparkSession, data_dir: str, preview_rows: int = 5) -> DataFrame:
+    """The first vendor B readings of known machines with their temperature as delivered and in Celsius."""
+    t = Tables(spark, data_dir)
+    readings = keep_known(t.alert_readings.select("readingId", "assetCode", "temperature_f"), "assetCode", t.asset_register)
+    first = readings.orderBy("readingId", "temperature_f").limit(preview_rows)
+    return first.select("readingId", "temperature_f", fahrenheit_to_celsius(parse_number("temperature_f")).alias("temperature_c"))
+
+
+TEMPERATURE_CONVERSION_PREVIEW_SQL = f"""
+SELECT readingId, temperature_f, ({S.num('temperature_f')} - 32) * 5 / 9 AS temperature_c
+FROM alert_readings WHERE assetCode IN (SELECT machine_id FROM asset_register) ORDER BY readingId, temperature_f LIMIT 5"""

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from millwright.functions.columns import (
@@ -18,15 +20,19 @@ from millwright.operators import sketches as SK
 from millwright.operators.normalize import distinct_register, normalize_sensor_events
 from millwright.plans import sql_fragments as S
 from millwright.plans.common import Feeds
+from millwright.session import scratch_path
+from millwright.sources.sinks import write_table
 
 HOUR_MICROS = 3_600_000_000
 
 
 def unique_readings(sensor: DataFrame) -> DataFrame:
     """Normalized vendor A readings with a time, one per event_id: the copy
-    delivered first (re-deliveries carry the same content)."""
+    delivered first (re-deliveries carry the same content), without ``ingestion_ts``.
+
+    Select the needed columns first; all of them are shuffled."""
     timed = sensor.where(F.col("event_timestamp").isNotNull())
-    cols = [c for c in timed.columns if c != "event_id"]
+    cols = [c for c in timed.columns if c not in ("event_id", "ingestion_ts")]
     first = timed.groupBy("event_id").agg(F.min_by(F.struct(*cols), "ingestion_ts").alias("r"))
     return first.select("event_id", "r.*")
 
@@ -49,7 +55,7 @@ def sensor_hourly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 def rolling_sensor_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each reading's machine trailing 24-hour mean temperature and its deviation."""
     f = Feeds.open(spark, data_dir)
-    readings = unique_readings(f.sensor).select("event_id", "machine_id", "event_timestamp", "temperature_c")
+    readings = unique_readings(f.sensor.select("event_id", "machine_id", "event_timestamp", "temperature_c", "ingestion_ts"))
     out = SQ.trailing_mean(
         readings, "machine_id", "event_timestamp", "temperature_c", MICROS_PER_DAY, "trailing_avg_temp", "trailing_count"
     )
@@ -68,7 +74,7 @@ def stoppage_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs of consecutive readings reporting the machine stopped, with duration."""
     f = Feeds.open(spark, data_dir)
     sensor = normalize_sensor_events(f.tables.sensor_events, f.register, extra=["machine_status"])
-    readings = unique_readings(sensor).select("event_id", "machine_id", "event_timestamp", "machine_status")
+    readings = unique_readings(sensor.select("event_id", "machine_id", "event_timestamp", "machine_status", "ingestion_ts"))
     runs = SQ.label_runs(readings, "machine_id", "event_timestamp", "event_id", F.col("machine_status") == "STOPPED")
     order = F.struct("event_timestamp", "event_id")
     episodes = runs.where(F.col("__f")).groupBy("machine_id", "run_start").agg(
@@ -86,7 +92,8 @@ def stoppage_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 def limit_exceedance_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs of consecutive readings above the machine's rated temperature."""
     f = Feeds.open(spark, data_dir)
-    readings = unique_readings(f.sensor).where(F.col("temperature_c").isNotNull())
+    readings = unique_readings(f.sensor.select("event_id", "machine_id", "event_timestamp", "temperature_c", "ingestion_ts"))
+    readings = readings.where(F.col("temperature_c").isNotNull())
     limits = distinct_register(f.register).select("machine_id", "rated_max_temp_c").where(
         F.col("rated_max_temp_c").isNotNull() & (F.col("rated_max_temp_c") != 0)
     )
@@ -155,7 +162,7 @@ def alert_incidents(spark: SparkSession, data_dir: str, gap_hours: float = 6.0)
 def sensor_anomaly_flags(spark: SparkSession, data_dir: str, z_limit: float = 3.0) -> DataFrame:
     """Readings more than three standard deviations from their machine's mean."""
     f = Feeds.open(spark, data_dir)
-    readings = unique_readings(f.sensor).select("event_id", "machine_id", "event_timestamp", "temperature_c", "vibration_value")
+    readings = unique_readings(f.sensor.select("event_id", "machine_id", "event_timestamp", "temperature_c", "vibration_value", "ingestion_ts"))
     stats = readings.groupBy("machine_id").agg(
         F.avg("temperature_c").alias("__tm"),
         F.stddev_pop("temperature_c").alias("__ts"),
@@ -241,6 +248,34 @@ def approx_temperature_percentiles(spark: SparkSession, data_dir: str, accuracy:
     )
 
 
+def store_daily_temperatures(spark: SparkSession, data_dir: str, path: str) -> None:
+    """Write a small summary of every machine's vendor A temperatures for each UTC day as the new table ``path``."""
+    summaries = SK.daily_summaries(Feeds.open(spark, data_dir).sensor, "temperature_c")
+    # Days stand together, so reading a range of them skips the rest.
+    write_table(summaries.repartitionByRange("day", "machine_id").sortWithinPartitions("day"), path)
+
+
+def temperature_percentiles(
+    spark: SparkSession, path: str, first: dt.date | None = None, last: dt.date | None = None, by: list[Column] | None = None
+) -> DataFrame:
+    """Median, 95th and 99th percentile of each machine over the days ``first`` to ``last``, from stored summaries alone.
+
+    ``by`` splits the range further, for example by month.
+    """
+    days = spark.read.parquet(path)
+    days = days.where(F.col("day") >= F.lit(first)) if first else days
+    days = days.where(F.col("day") <= F.lit(last)) if last else days
+    return SK.merged_percentiles(days, [F.col("machine_id"), *(by or [])], [0.5, 0.95, 0.99])
+
+
+def stored_temperature_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each machine's temperature percentiles for every month, read from stored daily summaries."""
+    path = scratch_path(spark, "daily-temperatures")
+    store_daily_temperatures(spark, data_dir, path)
+    months = temperature_percentiles(spark, path, by=[F.trunc("day", "month").alias("month")])
+    return months.select("machine_id", "month", "readings", "p50", "p95", "p99")
+
+
 def approx_active_machines_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sketch estimates of distinct machines reporting per plant and UTC day."""
     f = Feeds.open(spark, data_dir)

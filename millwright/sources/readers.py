@@ -105,4 +105,5 @@ class Tables:
     inspections: DataFrame
     work_orders: DataFrame
     outcomes: DataFrame
+    vibration_frequencies: DataFrame
     alert_types: DataFrame

@@ -117,6 +117,8 @@ OUTCOMES = _schema(
     ("label_window_days", D),
 )
 
+VIBRATION_FREQUENCIES = _schema(("machine_id", S), ("frequency_hz", D))
+
 ALERT_TYPES = _schema(
     ("vendor", S),
     ("source_field", S),
@@ -133,6 +135,7 @@ SCHEMAS: dict[str, StructType] = {
     "inspections": INSPECTIONS,
     "work_orders": WORK_ORDERS,
     "outcomes": OUTCOMES,
+    "vibration_frequencies": VIBRATION_FREQUENCIES,
     "alert_types": ALERT_TYPES,
 }
 

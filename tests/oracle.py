@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ["asset_register", "sensor_events", "alert_readings", "inspections", "work_orders", "outcomes", "alert_types"]
+TABLES = ["asset_register", "sensor_events", "alert_readings", "inspections", "work_orders", "outcomes", "vibration_frequencies", "alert_types"]
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

@@ -3,7 +3,7 @@ regular tables and on the tables with nulls, repeated rows and repeated keys."""
 
 import pytest
 
-from millwright.plans import alerts, fleet, health, incremental, maintenance, models, normalized, quality, sensors
+from millwright.plans import alerts, fleet, harmonize, health, incremental, maintenance, models, normalized, quality, sensors
 from tests.oracle import compare, duck
 
 CASES = [
@@ -30,7 +30,7 @@ CASES = [
     (maintenance, "line_daily_kpis"), (maintenance, "ingestion_latency_report"),
     (fleet, "data_gap_machines"), (fleet, "fleet_status_summary"), (fleet, "worst_machines_per_plant"),
     (fleet, "daily_machine_health"), (fleet, "health_status_transitions"),
-    (alerts, "alert_outcome_precision"),
+    (alerts, "alert_outcome_precision"), (harmonize, "vibration_unit_harmonization"), (harmonize, "temperature_conversion_preview"),
     (incremental, "incremental_feature_refresh"), (incremental, "incremental_alert_features"), (fleet, "machine_health_trend"),
 ]
 

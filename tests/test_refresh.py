@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-import math
 import os
 import shutil
 
-import pytest
 from pyspark.sql import functions as F
 
-from millwright.plans import harmonize, maintenance, models
+from millwright.plans import maintenance, models
 from millwright.sources.readers import read_csv_table
 from millwright.sources.schemas import SCHEMAS
 
@@ -33,11 +31,6 @@ def test_nan_text_in_csv_numbers_is_missing(spark, tmp_path):
     assert row["downtime_minutes"] is None and row["defect_rate_pct"] == 1.5
 
 
-def test_vibration_conversion_uses_the_frequency(spark, sf001):
-    got = harmonize.vibration_unit_harmonization(spark, sf001, frequency_hz=50.0).where("vibration_g > 0").first()
-    assert got["vibration_mm_s"] == pytest.approx(got["vibration_g"] * 9806.65 / (2 * math.pi * 50.0))
-
-
 def test_current_work_orders_do_not_depend_on_row_order(spark, odd, tmp_path):
     orders = spark.read.parquet(f"{odd}/work_orders.parquet")
     digests = set()

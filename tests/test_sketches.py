@@ -1,14 +1,18 @@
 """Approximate jobs stay within their stated error bounds."""
 
+import bisect
+import datetime as dt
 import math
 import random
 
 import duckdb
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from millwright.operators.sketches import heavy_hitters
 from millwright.plans import sensors
+from millwright.plans.common import Feeds
 from tests.oracle import duck
 from millwright.plans import sql_fragments as S
 
@@ -82,3 +86,20 @@ def test_heavy_hitter_job_on_tables(spark, sf001, share):
             assert k in got and c <= got[k] <= c + 0.001 * n
         if c < 0.009 * n:
             assert k not in got
+
+
+def test_stored_percentiles_of_any_range(spark, sf001, tmp_path):
+    path = str(tmp_path / "days")
+    sensors.store_daily_temperatures(spark, sf001, path)
+    readings = Feeds.open(spark, sf001).sensor.where("event_timestamp IS NOT NULL AND temperature_c IS NOT NULL").withColumn("day", F.to_date("event_timestamp")).cache()
+    for first, last in ((None, None), (dt.date(2025, 11, 3), dt.date(2025, 11, 3)), (dt.date(2025, 10, 20), dt.date(2026, 2, 2))):
+        days = readings.where(F.col("day").between(F.lit(first or dt.date(1900, 1, 1)), F.lit(last or dt.date(9999, 1, 1))))
+        values = {row["machine_id"]: sorted(row["v"]) for row in days.groupBy("machine_id").agg(F.collect_list("temperature_c").alias("v")).collect()}
+        found = sensors.temperature_percentiles(spark, path, first, last).collect()
+        assert {row["machine_id"] for row in found} == set(values)
+        for row in found:
+            own = values[row["machine_id"]]
+            assert row["readings"] == len(own)
+            for name, share in (("p50", 0.5), ("p95", 0.95), ("p99", 0.99)):
+                rank, room = math.ceil(share * len(own)), max(1, 0.01 * len(own))
+                assert bisect.bisect_left(own, row[name]) + 1 - room <= rank <= bisect.bisect_right(own, row[name]) + room

@@ -9,6 +9,11 @@ line's own most voted words, which are the same for all lines that differ only
 in variable fields; a leaf holds any number of these. Templates found in many
 different texts are dropped from them.
 
+Sentences of ordinary prose also share their openings, more of them the larger
+the corpus. Log lines, bylines and menus are telegraphic: they do without
+articles and personal pronouns. So words of letters vary only in lines that have
+neither; other lines recur only if they are equal up to their numbers.
+
 All of it is DataFrame operations. Texts are not compared with each other, and
 only leaves that could recur are looked at word by word.
 """
@@ -27,10 +32,28 @@ MIN_TEXTS = 10
 AGREEMENT, FIT = 0.5, 0.8
 # Share of a line's words that stay at least, and their number: prose that only begins alike is no template.
 STAYING, FEWEST_STAYING = 0.6, LEADING_WORDS + 1
+# Articles and personal pronouns, which mark a line as a sentence; without those that are a preposition in another of these languages.
+SENTENCE_WORDS = {
+    "English": "a an the i you he she it we they me him her us them my your his its our their i'm i've i'll it's he's she's you're we're they're",
+    "German": "der die das den dem des ein eine einen einem einer eines ich du er sie es wir ihr mich dich ihn uns euch ihm ihnen",
+    "French": "le la les un une des je tu il elle nous vous ils elles me te se lui leur",
+    "Spanish": "el los las una unos unas yo tú él ella nosotros ellos ellas nos se",
+    "Italian": "lo gli uno io lui lei noi voi loro",
+    "Portuguese": "os um uma eu ele ela eles elas nós",
+    "Dutch": "het een ik jij hij zij wij jullie hem haar ons hen",
+    "Polish": "ja ty ona ono wy oni one się",
+    "Russian": "я ты он она оно мы вы они меня тебя его её нас вас их",
+}
 
 
 def _words(line: Column) -> Column:
-    return F.split(F.trim(F.regexp_replace(line, "[0-9]+", "#")), r"\s+")
+    """Words with their numbers left open; a line of numbers alone is no template and stays as it is."""
+    return F.split(F.trim(F.when(line.rlike(r"\p{L}"), F.regexp_replace(line, "[0-9]+", "#")).otherwise(line)), r"\s+")
+
+
+def is_sentence(words: Column) -> Column:
+    marks = sorted({mark for marks in SENTENCE_WORDS.values() for mark in marks.split()})
+    return F.exists(words, lambda word: F.lower(word).isin(marks))
 
 
 def parsed_lines(docs: DataFrame) -> DataFrame:
@@ -45,7 +68,7 @@ def generalised_shapes(docs: DataFrame, places: DataFrame, min_texts: int) -> Da
     """The templates (``shape``, ``template``) of the shapes in leaves that hold several; a shape has one or two."""
     leaves = places.groupBy("leaf").agg(F.min("shape").alias("low"), F.max("shape").alias("high"), F.countDistinct("text_key").alias("texts"))
     varied = staged(leaves.where((F.col("low") != F.col("high")) & (F.col("texts") >= min_texts)).select("leaf"), "varied-leaves")
-    shapes = parsed_lines(docs).join(varied, "leaf").groupBy("leaf", "shape", "words").agg(F.count("*").alias("lines"))
+    shapes = parsed_lines(docs).where(~is_sentence(F.col("words"))).join(varied, "leaf").groupBy("leaf", "shape", "words").agg(F.count("*").alias("lines"))
     placed = staged(shapes.select("leaf", "shape", "lines", F.size("words").alias("length"), F.posexplode("words").alias("place", "word")), "leaf-words")
     votes = placed.groupBy("leaf", "place", "word").agg(F.sum("lines").alias("votes"))
     voters = placed.where("place = 0").groupBy("leaf").agg(F.sum("lines").alias("voters"))

@@ -197,6 +197,21 @@ def test_lines_with_variable_words_recur(spark):
     assert kept == {i: 3 if i else 0 for i in range(12)}
 
 
+@pytest.mark.parametrize("texts", [12, 10_000])
+def test_sentences_that_begin_alike_stay(spark, texts):
+    # Everyday sentences, made up for the test: each opening is in every text, with other words behind it.
+    name = lambda i: "".join("abcdefghij"[int(d)] for d in f"{i:05}")
+    openings = ["I do not want {}", "She said that the {} was {}", "We walked to the {} in the morning", "He went to {} with his friend", "My brother bought a {} yesterday"]
+    openings += ["The weather in {} was very nice", "Ich habe gestern in {} gearbeitet", "Nous avons vu {} hier soir", "Do you know where {} is", "There is a {} behind the house"]
+    docs = spark.createDataFrame([(i, "\n".join(o.format(name(i), name(i + 7)) for o in openings)) for i in range(texts)], "doc_id long, text string")
+    assert line_templates.drop_recurring_lines(docs).where("n_dropped > 0").count() == 0
+
+
+def test_rows_of_numbers_stay(spark):
+    docs = spark.createDataFrame([(i, f"{i} {i * i}\n{i}.5") for i in range(20)], "doc_id long, text string")
+    assert line_templates.drop_recurring_lines(docs).where("n_dropped > 0").count() == 0
+
+
 def test_licenses_are_inherited_from_the_nearest_directory(spark):
     files = [
         (1, "a/LICENSE", "Released under the MIT License."),

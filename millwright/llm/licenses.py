@@ -1,7 +1,10 @@
 """The licence of every file in a tree.
 
 Notices are recognised by the cosine of TF-IDF vectors between known licence
-notices and one to three lines in a row, since headers are wrapped. An SPDX
+notices and as many words in a row of the text. Every notice has a word such as
+"license"; where the text has it too, the notice is laid over the text at that
+word, whatever lines the words stand on. Words that the notice lacks count
+against it, so a licence is not read into words that merely stand nearby. An SPDX
 identifier names its licence itself. A file with a notice has that licence. Any other takes the
 licence of the nearest directory above it that has a licence file.
 
@@ -46,10 +49,9 @@ NOTICES = [
     ("MIT", "The MIT License"),
     ("CC0-1.0", "Dedicated to the public domain under CC0 1.0, no license needed"),
 ]
-# Every notice has one of these words; lines without any are not looked at further.
-SIGNAL_WORDS = r"(?i)licen[sc]e|permission|redistribution"
+# Every notice has one of these words; texts without any are not looked at further.
+SIGNAL_WORDS = ["license", "licensed", "permission", "redistribution"]
 MIN_COSINE = 0.75
-NOTICE_LINES = 3
 SPDX = r"SPDX-License-Identifier:[ \t]*\(?([A-Za-z0-9.+-]+(?:[ \t]+(?:OR|AND|WITH)[ \t]+[A-Za-z0-9.+-]+)*)"
 LICENSE_FILES = r"(?i)^(licen[sc]e|copying)([.-].*)?$"
 WORD = "[a-z0-9]+"
@@ -66,23 +68,38 @@ def notice_vectors() -> list[tuple[int, str, str, float, float]]:
     return rows
 
 
+def notice_places() -> list[tuple[int, str, str, int, int]]:
+    """Number and licence of every notice, its first signal word, the words before that, and the number of all words."""
+    places = []
+    for number, (license_, notice) in enumerate(NOTICES):
+        words = re.findall(WORD, notice.lower())
+        before = next(i for i, word in enumerate(words) if word in SIGNAL_WORDS)
+        places.append((number, license_, words[before], before, len(words)))
+    return places
+
+
 def noticed_licenses(files: DataFrame) -> DataFrame:
-    """``doc_id``, ``path``, ``own_license`` and ``cosine`` of the files with a licence notice; an SPDX identifier or else the best lines decide."""
-    vectors = files.sparkSession.createDataFrame(notice_vectors(), "notice int, license string, word string, weight double, rarity double")
-    signalled = files.where(F.col("text").rlike(SIGNAL_WORDS))
-    split = F.split("text", "\n")
-    joined = lambda n: F.transform(split, lambda _, i: F.array_join(F.slice(split, i + 1, n), " "))
-    windows = F.filter(F.concat(*(joined(n) for n in range(1, NOTICE_LINES + 1))), lambda w: w.rlike(SIGNAL_WORDS))
-    lines = signalled.select("doc_id", "path", F.posexplode(F.array_distinct(windows)).alias("line", "raw"))
-    line = ["doc_id", "path", "line"]
-    words = lines.select(*line, F.explode(F.regexp_extract_all(F.lower("raw"), F.lit(WORD), F.lit(0))).alias("word"))
-    counts = words.groupBy(*line, "word").agg(F.count("*").alias("n"))
-    # Words that no notice has do not count against a line: a notice may stand inside a paragraph.
-    rarity = vectors.select("word", "rarity").distinct()
-    norms = counts.join(F.broadcast(rarity), "word").groupBy(*line).agg(F.sqrt(F.sum((F.col("n") * F.col("rarity")) ** 2)).alias("norm"))
-    dots = counts.join(F.broadcast(vectors), "word").groupBy(*line, "notice", "license").agg(F.sum(F.col("n") * F.col("rarity") * F.col("weight")).alias("dot"))
-    same = (F.col("d.doc_id").eqNullSafe(F.col("n.doc_id"))) & (F.col("d.path").eqNullSafe(F.col("n.path"))) & (F.col("d.line") == F.col("n.line"))
-    scored = dots.alias("d").join(norms.alias("n"), same).select("d.doc_id", "d.path", "license", F.round(F.col("dot") / F.col("norm"), 9).alias("cosine"))
+    """``doc_id``, ``path``, ``own_license`` and ``cosine`` of the files with a licence notice; an SPDX identifier or else the best notice decides."""
+    spark = files.sparkSession
+    vectors = F.broadcast(spark.createDataFrame(notice_vectors(), "notice int, license string, word string, weight double, rarity double").drop("license"))
+    places = F.broadcast(spark.createDataFrame(notice_places(), "notice int, license string, signal string, before int, length int"))
+    reach = max(length for *_, length in notice_places())
+    # Both spellings of the word are in use.
+    text = F.replace(F.lower("text"), F.lit("licenc"), F.lit("licens"))
+    signalled = files.where(text.rlike("|".join(SIGNAL_WORDS)))
+    signals = F.filter(F.transform("words", lambda word, i: F.when(word.isin(SIGNAL_WORDS), i)), lambda i: i.isNotNull())
+    around = lambda i: F.struct(F.col("words")[i].alias("signal"), i.alias("at"), F.least(i, F.lit(reach)).alias("own"), F.slice("words", F.greatest(i - reach, F.lit(0)) + 1, F.lit(2 * reach)).alias("near"))
+    found = signalled.withColumn("words", F.regexp_extract_all(text, F.lit(WORD), F.lit(0))).select("doc_id", "path", F.explode(F.transform(signals, around)).alias("found"))
+    place = ["doc_id", "path", "at", "notice", "license"]
+    laid = found.select("doc_id", "path", "found.*").join(places, "signal")
+    laid = laid.select(*place, F.explode(F.slice("near", F.greatest(F.col("own") - F.col("before"), F.lit(0)) + 1, F.col("length"))).alias("word"))
+    counts = laid.groupBy(*place, "word").agg(F.count("*").alias("n"))
+    # Words of no notice are as rare as can be.
+    rarity = F.broadcast(vectors.select("word", "rarity").distinct())
+    value = F.col("n") * F.coalesce("rarity", F.lit(1 + math.log(len(NOTICES))))
+    weighed = counts.join(rarity, "word", "left").join(vectors.drop("rarity"), ["notice", "word"], "left")
+    cosine = F.sum(value * F.coalesce("weight", F.lit(0.0))) / F.sqrt(F.sum(value**2))
+    scored = weighed.groupBy(*place).agg(F.round(cosine, 9).alias("cosine")).select("doc_id", "path", "license", "cosine")
     identifier = F.regexp_replace(F.regexp_extract("text", SPDX, 1), "-only|-or-later", "")
     # Above any cosine of lines, which is 1 at most.
     stated = signalled.select("doc_id", "path", identifier.alias("license"), F.lit(2.0).alias("cosine")).where("license != ''")

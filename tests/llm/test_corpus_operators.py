@@ -241,6 +241,29 @@ def test_wrapped_headers_titles_and_identifiers_are_notices(spark):
     assert got == dict(enumerate(texts))
 
 
+def test_scattered_words_are_no_notice(spark, none):
+    texts = [
+        "She studied at MIT before getting her pilot license.",
+        "The Apache helicopter pilot lost his license in version 2 of the story.",
+        "Anyone with a license may visit the MIT campus.\nThe gates open at 2.0 hours.",
+        "You need permission to enter; guided tours are free of charge to any person.",
+        "His driver's licence is under the seat.",
+        "The public library needs no license.\nGeneral opening hours: 3 to 8. GNU animals live in Africa.",
+        "Mozilla hired a public speaker; her license to teach had expired.",
+        "Redistribution of land was the source of the conflict.",
+        "BSD users met. One showed a fishing license under the table.",
+        "The license fee is 4.0 euros by card.",
+        "",
+        None,
+    ]
+    schema = "doc_id long, path string, text string"
+    files = [(i, f"{i}.txt", text) for i, text in enumerate(texts)] + [(20, "a.c", "/* Licensed under the\n * MIT\n * License */"), (21, "b.c", "Some words first. Released under the MIT licence. More words.")]
+    files += [files[0], files[-1]]
+    got = {r.doc_id: r.license for r in licenses.file_licenses(spark.createDataFrame(files, schema)).collect()}
+    assert got == {i: None for i in range(12)} | {20: "MIT", 21: "MIT"}
+    assert licenses.file_licenses(spark.createDataFrame([], schema)).count() == 0
+
+
 def test_toxicity_grammar_reads_clauses():
     weigh = lambda *symbols: toxicity.clause_weight(list(symbols), [4.0 if s in (toxicity.INSULT, toxicity.THREAT) else 0.0 for s in symbols])
     plain = weigh(toxicity.INSULT)

@@ -170,6 +170,25 @@ def test_search_agrees_with_full_scoring(docs, rows, none, monkeypatch):
     assert ranked_search.search(none, docs).count() == ranked_search.search(docs, none).count() == 0
 
 
+def test_search_settles_ties_in_every_shard(spark, monkeypatch):
+    monkeypatch.setattr(ranked_search, "SHARD_DOCUMENTS", 700)
+    monkeypatch.setattr(ranked_search, "BLOCK_QUERIES", 3)
+    rng = random.Random(4)
+    vocabulary = [f"word{i}" for i in range(300)]
+    texts = [" ".join(rng.choices(vocabulary, range(300, 0, -1), k=rng.randint(3, 60))) for _ in range(1500)]
+    texts += [texts[7]] * 1000 + [" ".join(texts[7].split()[:-1])] * 5
+    asked = [0, 7, 500, 1499, 2000, 2503]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
+    found = ranked_search.search(docs, docs.where(F.col("doc_id").isin(asked)), top=12).collect()
+    counts, mean = [Counter(words(text)) for text in texts], sum(len(words(text)) for text in texts) / len(texts)
+    having = Counter(word for own in counts for word in own)
+    rarity = {word: math.log(1 + (len(texts) - n + 0.5) / (n + 0.5)) for word, n in having.items()}
+    for query in asked:
+        scores = [(-round(sum(rarity[w] * n * own[w] * 2.2 / (own[w] + 1.2 * (0.25 + 0.75 * own.total() / mean)) for w, n in counts[query].items() if own[w]), 9), i) for i, own in enumerate(counts)]
+        best = [i for score, i in sorted(scores) if score][:12]
+        assert [r.doc_id for r in sorted(found, key=lambda r: r["rank"]) if r.query_id == query] == best
+
+
 def test_recurring_lines(spark, none):
     rng = random.Random(2)
     lines = [f"Posted on day {i} by user{i}\nown {rng.random()} text {'x' * i}\nall rights reserved" for i in range(12)]

@@ -17,6 +17,7 @@ from millwright.functions.columns import (
 )
 from millwright.operators import sequences as SQ
 from millwright.operators import sketches as SK
+from millwright.operators.levels import THRESHOLD, level_history
 from millwright.operators.normalize import distinct_register, normalize_sensor_events
 from millwright.plans import sql_fragments as S
 from millwright.plans.common import Feeds
@@ -181,6 +182,19 @@ def sensor_anomaly_flags(spark: SparkSession, data_dir: str, z_limit: float = 3.
     )
 
 
+def sensor_level_history(spark: SparkSession, data_dir: str, threshold: float = THRESHOLD) -> DataFrame:
+    """The levels of each machine's temperature and vibration: when they began and ended, and their means.
+
+    A machine that moved to a new level has worn, was repaired or runs another
+    load. A higher ``threshold`` keeps only clearer moves.
+    """
+    f = Feeds.open(spark, data_dir)
+    readings = unique_readings(f.sensor.select("event_id", "machine_id", "event_timestamp", "temperature_c", "vibration_value", "ingestion_ts"))
+    measures = readings.withColumnsRenamed({"temperature_c": "temperature", "vibration_value": "vibration"})
+    values = measures.unpivot(["machine_id", "event_id", "event_timestamp"], ["temperature", "vibration"], "measure", "value")
+    return level_history(values, ["machine_id", "measure"], "event_timestamp", "event_id", "value", threshold)
+
+
 def cross_vendor_temperature_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vendor A against vendor B temperature (both Celsius) per machine and hour."""
     f = Feeds.open(spark, data_dir)

@@ -13,8 +13,10 @@ from millwright.operators import scoring as SC
 from millwright.operators.normalize import distinct_register
 from millwright.operators.ranking import global_positions
 from millwright.plans import sql_fragments as S
-from millwright.plans.common import Feeds
+from millwright.plans.common import Feeds, output_dir
 from millwright.plans.health import build_health_report, build_machine_features
+from millwright.plans.maintenance import OPEN_STATUSES, work_order_current_state
+from millwright.plans.sensors import unique_readings
 
 
 def missing_sources():
@@ -130,6 +132,37 @@ def health_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def machine_overview(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """One JSON document per machine for a backend to serve: status, reasons, latest reading and open work orders.
+
+    Returns the documents as read back. ``reasons`` names the rules that cost
+    the machine health points. A value missing in the latest reading stays
+    missing, and lists are empty, never null.
+    """
+    f = Feeds.open(spark, data_dir)
+    machines = build_machine_features(f).where(F.col("machine_id").isNotNull()).dropDuplicates(["machine_id"])
+    rules = sorted(SC.HEALTH_RULES, key=lambda rule: rule.name)
+    reasons = F.array_compact(F.array(*[F.when(rule.points() != 0, F.lit(rule.name)) for rule in rules]))
+    scored = SC.score_machines(machines.withColumn("reasons", reasons))
+    sensor = f.unmatched[0].select("event_id", "machine_id", "event_timestamp", "temperature_c", "vibration_value", "ingestion_ts")
+    latest = unique_readings(sensor).groupBy("machine_id").agg(
+        F.max_by(F.struct("event_timestamp", "temperature_c", "vibration_value"), F.struct("event_timestamp", "event_id")).alias("last")
+    )
+    orders = work_order_current_state(spark, data_dir).where(F.col("status").isin(OPEN_STATUSES))
+    orders = orders.groupBy("machine_id").agg(F.array_sort(F.collect_list("work_order_id")).alias("open_orders"))
+    documents = scored.join(latest, "machine_id", "left").join(orders, "machine_id", "left").select(
+        "machine_id", "plant_id", "health_score", "confidence_score", "readiness_score", "status", "reasons",
+        F.col("last.event_timestamp").alias("last_reading_at"),
+        F.col("last.temperature_c").alias("last_temperature_c"),
+        F.col("last.vibration_value").alias("last_vibration_mm_s"),
+        F.coalesce("open_orders", F.array().cast("array<string>")).alias("open_orders"),
+    )
+    path = output_dir(spark, "machine_overview", out)
+    micros = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+    documents.write.option("ignoreNullFields", False).option("timestampFormat", micros).json(path)
+    return spark.read.schema(documents.schema).option("timestampFormat", micros).json(path)
+
+
 # DuckDB statements of what the jobs above return, used as test oracles.
 
 DATA_GAP_MACHINES_SQL = f"""{S.NORMALIZED},
@@ -240,3 +273,20 @@ p AS (SELECT machine_id, count(*) AS scored_days, min(day) AS first_day, max(day
     arg_max(health_score, day) AS latest_health
   FROM r GROUP BY machine_id)
 SELECT *, row_number() OVER (ORDER BY slope_per_day ASC NULLS LAST, machine_id) AS trend_rank FROM p"""
+
+MACHINE_OVERVIEW_SQL = f"""{S.NORMALIZED},
+{S.MACHINE_FEATURES_CTE},
+{S.SCORED_CTE},
+h AS (SELECT machine_id, plant_id, health_score, confidence_score, readiness_score, {S.status_expr('health_score')} AS status
+  FROM scored QUALIFY row_number() OVER (PARTITION BY machine_id) = 1),
+p AS (SELECT machine_id, list_filter([{', '.join(f"CASE WHEN {e} <> 0 THEN '{n}' END" for n, e in sorted(S.PENALTY_EXPRS.items()))}],
+    lambda x: x IS NOT NULL) AS reasons FROM mf QUALIFY row_number() OVER (PARTITION BY machine_id) = 1),
+ur AS (SELECT * FROM na WHERE event_timestamp IS NOT NULL QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY ingestion_ts) = 1),
+l AS (SELECT * FROM ur QUALIFY row_number() OVER (PARTITION BY machine_id ORDER BY event_timestamp DESC, event_id DESC) = 1),
+w AS (SELECT machine_id, work_order_id, status FROM work_orders QUALIFY row_number() OVER (PARTITION BY work_order_id
+  ORDER BY CASE status WHEN 'open' THEN 1 WHEN 'in_progress' THEN 2 WHEN 'cancelled' THEN 3 WHEN 'closed' THEN 3 ELSE 0 END DESC,
+    {S.ts('closed_at')} DESC NULLS LAST, {S.ts('opened_at')} DESC NULLS LAST, machine_id DESC NULLS LAST) = 1),
+o AS (SELECT machine_id, list(work_order_id ORDER BY work_order_id) AS open_orders FROM w WHERE status IN ('open', 'in_progress') GROUP BY machine_id)
+SELECT h.*, p.reasons, l.event_timestamp AS last_reading_at, l.temperature_c AS last_temperature_c,
+  l.vibration_value AS last_vibration_mm_s, coalesce(o.open_orders, []) AS open_orders
+FROM h JOIN p USING (machine_id) LEFT JOIN l USING (machine_id) LEFT JOIN o USING (machine_id)"""

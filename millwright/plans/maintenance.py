@@ -164,6 +164,44 @@ def failure_survival_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     return curve.select("machine_type", "run_days", "at_risk", "failures", "survival")
 
 
+SAME_CHANCE = 1e-9  # chances closer than this are equal but for rounding
+
+
+def remaining_useful_life(spark: SparkSession, data_dir: str, horizon_days: int = 7) -> DataFrame:
+    """How long each machine will run until its next failure, given how long it has run since the last.
+
+    Reads the survival curve of the machine's type from the days already run:
+    ``failure_chance`` is the chance of a failure within ``horizon_days``, and
+    ``median_days_left`` the days after which half of such machines have
+    failed, null if the curve ends before.
+    """
+    t = Tables(spark, data_dir)
+    outcomes = labelled_outcomes(t.outcomes)
+    failed = outcomes.where((F.col("target") == 1) & F.col("machine_id").isNotNull())
+    last = failed.groupBy("machine_id").agg(F.max("outcome_time").alias("last_failure")).where(F.col("last_failure").isNotNull())
+    days = F.floor(days_between(outcomes.agg(F.max("outcome_time")).scalar(), "last_failure")).cast("long")
+    machines = last.withColumn("days_since_failure", days)
+    machines = machines.join(distinct_register(t.asset_register).select("machine_id", "machine_type"), "machine_id", "left")
+    # A curve has at most one point a day, so it fits in a row.
+    curves = failure_survival_curves(spark, data_dir).groupBy(F.col("machine_type").alias("type")).agg(
+        F.array_sort(F.collect_list(F.struct("run_days", "survival"))).alias("curve")
+    )
+    known = machines.join(curves, F.col("machine_type").eqNullSafe(F.col("type")), "left")
+
+    def survival(day):
+        reached = F.filter("curve", lambda point: point.run_days <= day)
+        return F.coalesce(F.get(reached, F.size(reached) - 1).survival, F.lit(1.0))
+
+    run = F.col("days_since_failure")
+    known = known.withColumns({"now": survival(run), "then": survival(run + horizon_days)})
+    halved = F.filter("curve", lambda point: (point.run_days > run) & (point.survival - F.col("now") / 2 < SAME_CHANCE))
+    return known.select(
+        "machine_id", "machine_type", "last_failure", "days_since_failure",
+        (1 - F.col("then") / F.col("now")).alias("failure_chance"),
+        (F.get(halved, F.lit(0)).run_days - run).alias("median_days_left"),
+    )
+
+
 OPEN_STATUSES = ["open", "in_progress"]
 DONE_STATUSES = ["closed", "cancelled"]
 
@@ -498,6 +536,17 @@ SELECT machine_type, run_days, at_risk, failures,
   (SELECT product(1 - b.failures / b.at_risk) FROM c b WHERE b.machine_type IS NOT DISTINCT FROM c.machine_type AND b.run_days <= c.run_days) AS survival
 FROM c WHERE failures > 0"""
 
+REMAINING_USEFUL_LIFE_SQL = f"""WITH curve AS ({FAILURE_SURVIVAL_CURVES_SQL}), {_LO},
+f AS (SELECT machine_id, max(outcome_time) AS last_failure FROM lo WHERE target = 1 AND machine_id IS NOT NULL AND outcome_time IS NOT NULL GROUP BY machine_id),
+d AS (SELECT machine_id, (SELECT any_value(machine_type) FROM asset_register a WHERE a.machine_id = f.machine_id) AS machine_type, last_failure,
+  (epoch_us((SELECT max(outcome_time) FROM lo)) - epoch_us(last_failure)) // 86400000000 AS days_since_failure FROM f),
+s AS (SELECT *,
+  coalesce((SELECT min(survival) FROM curve c WHERE c.machine_type IS NOT DISTINCT FROM d.machine_type AND run_days <= days_since_failure), 1) AS s0,
+  coalesce((SELECT min(survival) FROM curve c WHERE c.machine_type IS NOT DISTINCT FROM d.machine_type AND run_days <= days_since_failure + 7), 1) AS s7 FROM d)
+SELECT machine_id, machine_type, last_failure, days_since_failure, 1 - s7 / s0 AS failure_chance,
+  (SELECT min(run_days) FROM curve c WHERE c.machine_type IS NOT DISTINCT FROM s.machine_type AND run_days > days_since_failure
+    AND survival < s0 / 2 + 1e-9) - days_since_failure AS median_days_left FROM s"""
+
 OPEN_WORK_ORDER_BACKLOG_SQL = f"""WITH {_WO},
 t AS (SELECT max(o_ts) AS latest FROM wo),
 ids AS (SELECT work_order_id FROM wo GROUP BY work_order_id

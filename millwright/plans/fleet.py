@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from millwright.functions.columns import parse_utc_timestamp, utc_day, xxhash_bucket
+from millwright.functions.columns import epoch_ms_to_timestamp, parse_utc_timestamp, utc_day, xxhash_bucket
 from millwright.operators import features as FE
 from millwright.operators import scoring as SC
 from millwright.operators.normalize import distinct_register
@@ -114,6 +114,36 @@ def daily_machine_health(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_daily_machine_health(Feeds.open(spark, data_dir))
 
 
+def daily_health_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Machine days whose health changed after the day had ended, because readings arrived late.
+
+    Compares the scores from the rows that had arrived by the end of the day
+    with those from all rows, so that reports already sent can be corrected. A
+    reading without an arrival time counts as late; a day that nothing had
+    been received for has no published score.
+    """
+    final, published = Feeds.open(spark, data_dir), Feeds.open(spark, data_dir)
+    feeds = {
+        "sensor_events": ("machine_id", parse_utc_timestamp("event_time"), parse_utc_timestamp("ingestion_time")),
+        "alert_readings": ("assetCode", epoch_ms_to_timestamp("timestampMs"), epoch_ms_to_timestamp("receivedAtEpochMs")),
+    }
+    late = []
+    for name, (machine, event, arrival) in feeds.items():
+        rows = getattr(final.tables, name)
+        in_time = F.coalesce(utc_day(arrival) <= utc_day(event), F.lit(False))
+        setattr(published.tables, name, rows.where(in_time))
+        late.append(rows.where(~in_time & event.isNotNull()).select(F.col(machine).alias("machine_id"), utc_day(event).alias("day")))
+    late_rows = late[0].unionByName(late[1]).groupBy("machine_id", "day").agg(F.count(F.lit(1)).alias("late_rows"))
+    before, after = (
+        build_daily_machine_health(f).select("machine_id", "day", F.col("health_score").alias(f"{name}_health"), F.col("status").alias(f"{name}_status"))
+        for f, name in ((published, "published"), (final, "final"))
+    )
+    days = after.join(late_rows, ["machine_id", "day"]).join(before, ["machine_id", "day"], "left")
+    return days.where(~F.col("published_health").eqNullSafe(F.col("final_health"))).select(
+        "machine_id", "day", "published_health", "published_status", "final_health", "final_status", "late_rows"
+    )
+
+
 def health_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days on which a machine's daily status changed, with the previous status."""
     daily = build_daily_machine_health(Feeds.open(spark, data_dir))
@@ -223,6 +253,20 @@ daily AS (SELECT machine_id, day, health_score, confidence_score, readiness_scor
 
 DAILY_MACHINE_HEALTH_SQL = f"{_DAILY}\nSELECT * FROM daily"
 
+_LATE_A = f"coalesce(CAST({S.ts('ingestion_time')} AS DATE) > CAST({S.ts('event_time')} AS DATE), true)"
+_LATE_B = f"coalesce(CAST({S.epoch('receivedAtEpochMs')} AS DATE) > CAST({S.epoch('timestampMs')} AS DATE), true)"
+_PUBLISHED_SQL = DAILY_MACHINE_HEALTH_SQL.replace("FROM sensor_events WHERE", f"FROM sensor_events WHERE NOT {_LATE_A} AND").replace(
+    "FROM alert_readings WHERE", f"FROM alert_readings WHERE NOT {_LATE_B} AND"
+)
+DAILY_HEALTH_RESTATEMENTS_SQL = f"""WITH final AS ({DAILY_MACHINE_HEALTH_SQL}), published AS ({_PUBLISHED_SQL}),
+late AS (SELECT machine_id, day, count(*) AS late_rows FROM (
+    SELECT machine_id, CAST({S.ts('event_time')} AS DATE) AS day FROM sensor_events WHERE {_LATE_A}
+    UNION ALL SELECT assetCode, CAST({S.epoch('timestampMs')} AS DATE) FROM alert_readings WHERE {_LATE_B}) GROUP BY ALL)
+SELECT f.machine_id, f.day, p.health_score AS published_health, p.status AS published_status, f.health_score AS final_health,
+  f.status AS final_status, late_rows
+FROM final f LEFT JOIN published p USING (machine_id, day) LEFT JOIN late USING (machine_id, day)
+WHERE p.health_score IS DISTINCT FROM f.health_score"""
+
 HEALTH_STATUS_TRANSITIONS_SQL = f"""{_DAILY},
 l AS (SELECT *, lag(day) OVER w AS previous_day, lag(status) OVER w AS previous_status,
     lag(health_score) OVER w AS previous_health_score FROM daily WINDOW w AS (PARTITION BY machine_id ORDER BY day))

@@ -32,7 +32,7 @@ CASES = [
     (fleet, "daily_machine_health"), (fleet, "health_status_transitions"),
     (alerts, "alert_outcome_precision"), (harmonize, "vibration_unit_harmonization"), (harmonize, "temperature_conversion_preview"),
     (incremental, "incremental_feature_refresh"), (incremental, "incremental_alert_features"), (fleet, "machine_health_trend"),
-    (fleet, "machine_overview"), (maintenance, "remaining_useful_life"),
+    (fleet, "machine_overview"), (fleet, "daily_health_restatements"), (maintenance, "remaining_useful_life"),
 ]
 
 

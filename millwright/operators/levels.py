@@ -30,6 +30,7 @@ TASK_VALUES = 1_000_000
 # Sums this close, relative to their size, count as equal; rounding makes no larger difference.
 TIE = 1e-11
 
+HOUR_MICROS = 3_600_000_000
 EXCURSION = ["total", "squares", "highest", "lowest"]
 
 
@@ -119,13 +120,15 @@ def level_history(
     )
 
     def finish(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.sort_values("hour")
-        times, values = np.concatenate(group["times"].to_list()), np.concatenate(group["values"].to_list())
-        offsets = np.concatenate([o + np.arange(len(v)) for o, v in zip(group["offset"], group["values"])])
+        row = group.iloc[0]
+        times, values = row["times"], row["values"]
         found = cut_levels(values, threshold)
-        out = pd.DataFrame({k: [group[k].iloc[0]] * len(found) for k in keys})
-        out["offset"] = [offsets[a] for a, _ in found]
-        out["start"], out["end"] = [times[a] for a, _ in found], [times[b - 1] for _, b in found]
+        starts = np.array([a for a, _ in found])
+        hours = times[starts] // HOUR_MICROS * HOUR_MICROS
+        out = pd.DataFrame({k: [row[k]] * len(found) for k in keys})
+        # The part's first hour may have begun in another part.
+        out["offset"] = starts - np.searchsorted(times, hours) + np.where(hours <= times[0], row["offset"], 0)
+        out["start"], out["end"] = times[starts], [times[b - 1] for _, b in found]
         out["readings"] = [b - a for a, b in found]
         out["level_mean"] = [values[a:b].mean() for a, b in found]
         return out
@@ -147,7 +150,9 @@ def level_history(
         long = parts.where(F.col("readings") > task_values)
         any_long = not long.isEmpty()
         short = pieces.join(long.select(*part), part, "left_anti") if any_long else pieces
-        levels.append(short.groupBy(*part).applyInPandas(finish, f"{kinds}, offset int, start long, end long, readings long, level_mean double"))
+        joined = short.groupBy(*part).agg(F.array_sort(F.collect_list(F.struct("hour", "offset", "times", "values"))).alias("r"))
+        joined = joined.select(*part, F.col("r")[0].offset.alias("offset"), F.flatten("r.times").alias("times"), F.flatten("r.values").alias("values"))
+        levels.append(joined.groupBy(*part).applyInPandas(finish, f"{kinds}, offset int, start long, end long, readings long, level_mean double"))
         if not any_long:
             break
         cuts, pieces = _split_long(pieces, long, part, threshold)

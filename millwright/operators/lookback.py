@@ -119,6 +119,8 @@ def windowed_aggregates(
 
     Events and anchors are each read once, and the work grows in proportion to
     both: an event belongs to four blocks, and a week's range to at most 173.
+    Blocks outgrow what the planner expects of a small table of anchors, so they
+    are merged with the events and never broadcast.
     """
     t = F.unix_micros(F.col(time_col))
     s = F.unix_micros(F.col(start)) + (0 if start_inclusive else 1)
@@ -138,7 +140,7 @@ def windowed_aggregates(
     )
     inside = F.col("__at").isNull() | ((F.col("__at") >= F.col("__lo")) & (F.col("__at") < F.col("__hi")))
     return (
-        ranges.join(blocks, ["__key", "__level", "__unit"])
+        ranges.hint("merge").join(blocks, ["__key", "__level", "__unit"])
         .where(inside)
         .groupBy(*anchor_cols)
         .agg(*[MERGE[kind](F.col(name)).alias(name) for name, (kind, _) in measures.items()])

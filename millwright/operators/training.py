@@ -205,5 +205,5 @@ def sensor_training_set(outcomes: DataFrame, sensor_events: DataFrame) -> DataFr
         mean("c_sum", "c_n").alias("avg_sensor_confidence"),
         F.col("rows").cast("long").alias("event_count"),
     )
-    rows = anchors.join(feats, on=WINDOW_KEYS, how="inner")
+    rows = anchors.hint("merge").join(feats, on=WINDOW_KEYS, how="inner")
     return rows.select("outcome_id", "machine_id", "outcome_time", *SENSOR_MODEL_FEATURES, "target")

@@ -61,14 +61,15 @@ def alert_precision(alerts: DataFrame, outcomes: DataFrame) -> DataFrame:
     placed = in_blocks(moments.withColumnRenamed("at", "alert_at"), event_blocks(F.col("alert_at")))
 
     # All windows that hold a whole block warn alike, so only the first outcome of each is kept.
+    # Blocks far outnumber the outcomes that the planner sees, so they are merged and never broadcast.
     first = windows.groupBy(*BLOCK, "lo", "hi").agg(F.min("starts").alias("starts"))
     held = F.col("lo").isNull() | ((F.col("at") >= F.col("lo")) & (F.col("at") < F.col("hi")))
-    followed = placed.join(first, BLOCK).where(held).groupBy("vendor", "code", "machine_id", "alert_at", "n").agg(F.min("starts").alias("starts"))
+    followed = placed.join(first.hint("merge"), BLOCK).where(held).groupBy("vendor", "code", "machine_id", "alert_at", "n").agg(F.min("starts").alias("starts"))
     lead = F.col("n") * (F.col("starts") - F.col("alert_at")) / HOUR_MICROS
     followed = followed.groupBy("vendor", "code").agg(F.sum("n").alias("followed_alerts"), F.sum(lead).alias("lead_hours"))
 
     codes = placed.select("vendor", "code", *BLOCK, "at").distinct()
-    warned = windows.join(codes, BLOCK).where(held).select("vendor", "code", "outcome_id").distinct()
+    warned = windows.hint("merge").join(codes, BLOCK).where(held).select("vendor", "code", "outcome_id").distinct()
     warned = warned.groupBy("vendor", "code").agg(F.count("*").alias("warned_outcomes"))
 
     report = moments.groupBy("vendor", "code").agg(F.sum("n").alias("alerts")).join(followed, ["vendor", "code"], "left").join(warned, ["vendor", "code"], "left")

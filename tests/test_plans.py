@@ -3,10 +3,11 @@ evaluation outside the note search, and scans read only the columns needed."""
 
 import contextlib
 import io
+import itertools
 
 import pytest
 
-from millwright.plans import fleet, health, maintenance, models, quality, sensors
+from millwright.plans import alerts, fleet, health, maintenance, models, quality, sensors
 
 JOBS = [
     (health, "machine_scores"), (quality, "normalization_summary"), (quality, "machine_id_repair_candidates"),
@@ -63,3 +64,17 @@ def test_feeds_shrink_before_they_are_shuffled(spark, sf001):
 def test_windows_read_each_feed_once(spark, sf001):
     tree = _plan(models.sensor_training_set(spark, sf001)).split("\n\n")[0]
     assert tree.count("Scan parquet") == 3  # sensor events once; outcomes for the windows and for the rows
+
+
+@pytest.mark.parametrize(
+    "module,name",
+    [(alerts, "alert_outcome_precision"), (models, "sensor_training_set"), (models, "multivendor_training_set"), (models, "outcome_feature_means"), (models, "training_set_profile")],
+)
+def test_time_blocks_are_never_broadcast(spark, sf001, module, name):
+    """A small table of outcomes has many times its rows in blocks, more than the driver could hold."""
+    tree = _plan(getattr(module, name)(spark, sf001)).split("\n\n")[0].splitlines()
+    depth = lambda line: len(line) - len(line.lstrip(" :+-*"))
+    for at, line in enumerate(tree):
+        if "BroadcastExchange" in line:
+            below = itertools.takewhile(lambda x: depth(x) > depth(line), tree[at + 1 :])
+            assert not any("Generate" in x for x in below)

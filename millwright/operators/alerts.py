@@ -8,11 +8,10 @@ windows are never paired on the machine alone.
 
 from __future__ import annotations
 
-from bisect import bisect_right
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
-from pyspark.ml.fpm import PrefixSpan
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -81,70 +80,85 @@ def alert_precision(alerts: DataFrame, outcomes: DataFrame) -> DataFrame:
 
 
 def alert_sequences(alerts: DataFrame, outcomes: DataFrame) -> DataFrame:
-    """Per outcome: ``target`` and ``sequence``, the sets of codes in its window in order of time; empty without alerts.
+    """Per machine and day: the ``windows`` that open on it (``opens``, ``starts``, ``target``) and the ``moments`` (``at``, ``code``) until the last of them ends.
 
-    Alerts and windows meet on the machine's days.
+    Windows that open on the same day share their alerts, so a machine with many
+    of both doesn't pair each of its windows with each of its alerts.
     """
     day = lambda micros: F.floor(micros / (24 * HOUR_MICROS))
+    opened = outcomes.groupBy("machine_id", day(F.col("opens")).alias("opened")).agg(
+        F.collect_list(F.struct("opens", "starts", "target")).alias("windows"), F.max("starts").alias("until")
+    )
+    last = day(F.col("until") - 1)
+    spans = opened.where(last >= F.col("opened")).select("machine_id", "opened", "until", F.explode(F.sequence("opened", last)).alias("day"))
     moments = alerts.select("machine_id", "code", "at").distinct().withColumn("day", day(F.col("at")))
-    spans = outcomes.select("outcome_id", "machine_id", "opens", "starts").where("opens < starts")
-    spans = spans.withColumn("day", F.explode(F.sequence(day(F.col("opens")), day(F.col("starts") - 1))))
-    inside = spans.join(moments, ["machine_id", "day"]).where("at >= opens AND at < starts")
-    steps = inside.groupBy("outcome_id", "at").agg(F.array_sort(F.collect_set("code")).alias("codes"))
-    ordered = steps.groupBy("outcome_id").agg(F.array_sort(F.collect_list(F.struct("at", "codes"))).alias("steps"))
-    none = F.array().cast("array<array<string>>")
-    return outcomes.select("outcome_id", "target").join(ordered, "outcome_id", "left").select("outcome_id", "target", F.coalesce("steps.codes", none).alias("sequence"))
+    inside = spans.hint("merge").join(moments, ["machine_id", "day"]).where("at < until")
+    gathered = inside.groupBy("machine_id", "opened").agg(F.collect_list(F.struct("at", "code")).alias("moments"))
+    none = F.array().cast("array<struct<at:bigint,code:string>>")
+    return opened.join(gathered, ["machine_id", "opened"], "left").select("windows", F.coalesce("moments", none).alias("moments"))
 
 
-def shown_patterns(sequences: DataFrame, patterns: set[tuple[str, ...]]) -> DataFrame:
-    """``target`` and ``pattern`` for every one of the ``patterns`` that an outcome's sequence shows.
+def shown_patterns(sequences: DataFrame, patterns: list[tuple[str, ...]]) -> DataFrame:
+    """How many adverse and harmless outcomes show each of the ``patterns``; without any, each single code.
 
-    ``patterns`` must hold the beginnings of its members, so that a search can
-    stop where a beginning is missing.
+    ``patterns`` must hold the endings of its members. Going back in time, the
+    earliest end of every pattern is kept: an alert starts the patterns that
+    begin with its code, and they end where the rest of them does. An outcome
+    shows what ends within its window.
     """
-    following: dict[tuple[str, ...], list[str]] = {}
-    for pattern in sorted(patterns):
-        following.setdefault(pattern[:-1], []).append(pattern[-1])
-
-    def shown(places: dict[str, list[int]]) -> Iterator[tuple[str, ...]]:
-        reached = [((), -1)]
-        while reached:
-            start, last = reached.pop()
-            for code in following.get(start, ()):
-                # The earliest match leaves most room for what follows.
-                at = places.get(code, [])
-                i = bisect_right(at, last)
-                if i < len(at):
-                    reached.append(((*start, code), at[i]))
-                    yield (*start, code)
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            targets, found = [], []
-            for target, sequence in zip(batch["target"].to_pylist(), batch["sequence"].to_pylist()):
-                places: dict[str, list[int]] = {}
-                for at, codes in enumerate(sequence):
-                    for code in codes:
-                        places.setdefault(code, []).append(at)
-                patterns_shown = [list(pattern) for pattern in shown(places)]
-                targets += [target] * len(patterns_shown)
-                found += patterns_shown
-            yield pa.RecordBatch.from_arrays([pa.array(targets, pa.int32()), pa.array(found, pa.list_(pa.string()))], names=["target", "pattern"])
 
-    return sequences.select("target", "sequence").mapInArrow(search, "target int, pattern array<string>")
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            places, held = batch["moments"].offsets.to_numpy(), batch["moments"].flatten()
+            at, code = held.flatten()
+            code = code.dictionary_encode()
+            names, at, code = code.dictionary.to_pylist(), at.to_numpy(), code.indices.to_numpy()
+            wanted = patterns or [(name,) for name in names]
+            index = {pattern: i for i, pattern in enumerate([(), *wanted])}
+            begun = [[pattern for pattern in wanted if pattern[0] == name] for name in names]
+            begun = [(np.array([index[p] for p in own], int), np.array([index[p[1:]] for p in own], int)) for own in begun]
+            shown = np.zeros((2, len(index)), np.int64)
+            for row, windows in enumerate(batch["windows"].to_pylist()):
+                own = slice(places[row] - places[0], places[row + 1] - places[0])
+                latest_first = np.argsort(-at[own])
+                times, codes = at[own][latest_first].tolist(), code[own][latest_first].tolist()
+                ends, i = np.full(len(index), np.iinfo(np.int64).max), 0
+                for window in sorted(windows, key=lambda w: -w["opens"]):
+                    while i < len(times) and times[i] >= window["opens"]:
+                        ends[0], started = times[i], []
+                        while i < len(times) and times[i] == ends[0]:
+                            whole, rest = begun[codes[i]]
+                            started.append((whole, ends[rest]))
+                            i += 1
+                        for whole, end in started:
+                            ends[whole] = end
+                    shown[window["target"]] += ends < window["starts"]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([list(p) for p in wanted], pa.list_(pa.string())), pa.array(shown[1, 1:]), pa.array(shown[0, 1:])], names=["pattern", "adverse", "harmless"]
+            )
+
+    counts = sequences.select("windows", "moments").mapInArrow(tally, "pattern array<string>, adverse long, harmless long")
+    return counts.groupBy("pattern").agg(F.sum("adverse").alias("adverse_outcomes"), F.sum("harmless").alias("harmless_outcomes"))
 
 
 def failure_sequences(sequences: DataFrame, min_share: float, max_length: int) -> DataFrame:
     """Ordered codes that at least ``min_share`` of the adverse outcomes show, and how many outcomes of either kind do.
 
-    An outcome shows a pattern if its codes occur at ever later times, whatever lies between.
+    An outcome shows a pattern if its codes occur at ever later times, whatever
+    lies between. Patterns grow by one code at a time, from those that are
+    frequent without their first and without their last code.
     """
-    total = lambda target: sequences.where(F.col("target") == target).agg(F.count("*")).scalar()
-    adverse = sequences.where("target = 1").select("sequence")
-    # Slightly below the share, so that rounding loses no pattern; the exact share decides at the end.
-    mined = PrefixSpan(minSupport=max(0.0, min_share - 1e-9), maxPatternLength=max_length).findFrequentSequentialPatterns(adverse)
-    single = mined.where(F.forall("sequence", lambda codes: F.size(codes) == 1)).select(F.flatten("sequence").alias("pattern"))
-    patterns = {tuple(row["pattern"]) for row in single.collect()}
-    counts = shown_patterns(sequences, patterns).groupBy("pattern").agg(F.count_if(F.col("target") == 1).alias("adverse_outcomes"), F.count_if(F.col("target") == 0).alias("harmless_outcomes"))
-    shares = counts.withColumns({"adverse_share": F.try_divide("adverse_outcomes", total(1)), "harmless_share": F.try_divide("harmless_outcomes", total(0))})
-    return shares.where(F.col("adverse_share") >= min_share).withColumn("pattern", F.array_join("pattern", " > "))
+    targets = sequences.select(F.explode("windows.target").alias("target"))
+    adverse, harmless = targets.agg(F.count_if(F.col("target") == 1), F.count_if(F.col("target") == 0)).first()
+    shares = {"adverse_share": F.try_divide("adverse_outcomes", F.lit(adverse)), "harmless_share": F.try_divide("harmless_outcomes", F.lit(harmless))}
+    frequent, longest, found = [], [], []
+    for length in range(1, max_length + 1):
+        grown = [start + end[-1:] for start in longest for end in longest if start[1:] == end[:-1]]
+        if length > 1 and not grown:
+            break
+        counts = shown_patterns(sequences, frequent + grown).where(F.size("pattern") == length).withColumns(shares)
+        rows = counts.where((F.col("adverse_outcomes") > 0) & (F.col("adverse_share") >= min_share)).collect()
+        longest = [tuple(row["pattern"]) for row in rows]
+        frequent += longest
+        found += [(" > ".join(row["pattern"]), *row[1:]) for row in rows]
+    return sequences.sparkSession.createDataFrame(found, "pattern string, adverse_outcomes long, harmless_outcomes long, adverse_share double, harmless_share double")

@@ -74,3 +74,13 @@ def test_sequences_equal_all_patterns(spark):
     )
     found = sorted(tuple(row) for row in failure_sequences(sequences, 0.1, 3).select("pattern", "adverse_outcomes", "harmless_outcomes", "adverse_share", "harmless_share").collect())
     assert found == wanted and len(found) > 20
+
+
+def test_windows_of_a_day_share_their_alerts(spark):
+    windows = [(f"o{i}", "m", 20 * DAY + i, 22 * DAY, 1) for i in range(100)]
+    alerts = [("a", "X", "m", 21 * DAY + i) for i in range(200)]
+    sequences = alert_sequences(
+        spark.createDataFrame(alerts, "vendor string, code string, machine_id string, at long"),
+        spark.createDataFrame(windows, "outcome_id string, machine_id string, opens long, starts long, target int"),
+    )
+    assert sum(len(row["moments"]) for row in sequences.collect()) == len(alerts)

@@ -79,25 +79,29 @@ def read_latest(spark: SparkSession, table: str) -> DataFrame | None:
     return spark.read.parquet(folders[max(folders)]) if folders else None
 
 
-def sensor_features_stream(spark: SparkSession, landing: str, register: DataFrame) -> DataFrame:
+def sensor_features_stream(spark: SparkSession, landing: str, register: DataFrame, files_per_batch: int = 1) -> DataFrame:
     """Running vendor A features per machine over the sensor event stream."""
-    events = read_feed_stream(spark, landing, "sensor_events")
+    events = read_feed_stream(spark, landing, "sensor_events", files_per_batch)
     return FE.sensor_features(N.normalize_sensor_events(events, register))
 
 
-def run_sensor_features(spark: SparkSession, landing: str, register: DataFrame, out: str, checkpoint: str) -> DataFrame:
+def run_sensor_features(
+    spark: SparkSession, landing: str, register: DataFrame, out: str, checkpoint: str, files_per_batch: int = 1
+) -> DataFrame:
     """Drain the landed sensor files into the feature table (complete mode)."""
     table = f"{out}/features"
 
     def build():
-        agg = sensor_features_stream(spark, landing, register)
+        agg = sensor_features_stream(spark, landing, register, files_per_batch)
         return agg.writeStream.outputMode("complete").foreachBatch(lambda batch, batch_id: write_batch(batch, table, batch_id))
 
     run_available(build, f"{checkpoint}/sensor_features", "sensor_features")
     return read_latest(spark, table)
 
 
-def run_alert_ingest(spark: SparkSession, landing: str, register: DataFrame, out: str, checkpoint: str) -> DataFrame:
+def run_alert_ingest(
+    spark: SparkSession, landing: str, register: DataFrame, out: str, checkpoint: str, files_per_batch: int = 1
+) -> DataFrame:
     """Append vendor B readings to the normalized table exactly once per readingId.
 
     Repeated deliveries are dropped by the stream's own deduplication state;
@@ -113,7 +117,7 @@ def run_alert_ingest(spark: SparkSession, landing: str, register: DataFrame, out
         write_batch(flagged.where(F.col("__known").isNull()).select("readingId", "assetCode"), rejects_path, batch_id)
 
     def build():
-        stream = read_feed_stream(spark, landing, "alert_readings").dropDuplicates(["readingId"])
+        stream = read_feed_stream(spark, landing, "alert_readings", files_per_batch).dropDuplicates(["readingId"])
         return stream.writeStream.outputMode("append").foreachBatch(sink)
 
     run_available(build, f"{checkpoint}/alert_ingest", "alert_ingest")
@@ -130,8 +134,8 @@ SCHEMA_OF_NORMALIZED_ALERTS = (
 FEEDS = ("sensor_events", "alert_readings", "inspections", "work_orders")
 
 
-def _feed_aggregate(spark: SparkSession, landing: str, name: str, register: DataFrame) -> DataFrame:
-    stream = read_feed_stream(spark, landing, name)
+def _feed_aggregate(spark: SparkSession, landing: str, name: str, register: DataFrame, files_per_batch: int) -> DataFrame:
+    stream = read_feed_stream(spark, landing, name, files_per_batch)
     if name == "sensor_events":
         return FE.sensor_features(N.normalize_sensor_events(stream, register))
     if name == "alert_readings":
@@ -171,7 +175,7 @@ def refresh_health_report(spark: SparkSession, register: DataFrame, out: str) ->
 _REPORT_LOCK = threading.Lock()
 
 
-def _health_query(spark: SparkSession, landing: str, name: str, register: DataFrame, out: str):
+def _health_query(spark: SparkSession, landing: str, name: str, register: DataFrame, out: str, files_per_batch: int = 1):
     table = f"{out}/aggregates/{name}"
 
     def sink(batch: DataFrame, batch_id: int) -> None:
@@ -180,19 +184,22 @@ def _health_query(spark: SparkSession, landing: str, name: str, register: DataFr
             refresh_health_report(spark, register, out)
 
     def build():
-        agg = _feed_aggregate(spark, landing, name, register)
+        agg = _feed_aggregate(spark, landing, name, register, files_per_batch)
         return agg.writeStream.outputMode("complete").foreachBatch(sink)
 
     return build
 
 
 def run_health_report(
-    spark: SparkSession, landings: dict[str, str], register: DataFrame, out: str, checkpoint: str
+    spark: SparkSession, landings: dict[str, str], register: DataFrame, out: str, checkpoint: str,
+    files_per_batch: dict[str, int] | None = None,
 ) -> DataFrame:
     """Drain four feed streams into running per-machine aggregates, then
-    rewrite the health report. Each batch of any feed refreshes the report."""
+    rewrite the health report. Each batch of any feed refreshes the report.
+
+    ``files_per_batch`` is by feed; a batch takes one file of the others."""
     for name in FEEDS:
-        build = _health_query(spark, landings[name], name, register, out)
+        build = _health_query(spark, landings[name], name, register, out, (files_per_batch or {}).get(name, 1))
         run_available(build, f"{checkpoint}/health_{name}", f"health_{name}")
     return refresh_health_report(spark, register, out)
 
@@ -216,7 +223,8 @@ def start_health_report(
 
 
 def run_hourly_windows(
-    spark: SparkSession, landing: str, register: DataFrame, out: str, checkpoint: str, lateness_hours: float = 2.0
+    spark: SparkSession, landing: str, register: DataFrame, out: str, checkpoint: str, lateness_hours: float = 2.0,
+    files_per_batch: int = 1,
 ) -> DataFrame:
     """Hourly vendor A windows per machine, accepting rows that arrive by the
     window's end plus ``lateness_hours`` and diverting later ones.
@@ -279,7 +287,7 @@ def run_hourly_windows(
         _close_windows(spark, out, batch_id)
 
     def build():
-        events = read_feed_stream(spark, landing, "sensor_events")
+        events = read_feed_stream(spark, landing, "sensor_events", files_per_batch)
         normalized = N.normalize_sensor_events(events, register)
         return normalized.writeStream.outputMode("append").foreachBatch(sink)
 

@@ -12,7 +12,8 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
-from millwright.llm import byte_bpe, contamination, licenses, line_templates, ngram_join, personal_data, ranked_search, repeated_passages, sharding, toxicity
+from millwright.llm import byte_bpe, contamination, corpus, licenses, line_templates, ngram_join, personal_data, ranked_search, repeated_passages, sharding, toxicity
+from millwright.session import scratch_path
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 SCHEMA = "doc_id long, text string, rank string, label string"  # the last two clash with names that operators use
@@ -312,3 +313,19 @@ def test_toxicity_without_labels(docs, none, spark):
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
     assert toxicity.drop_toxic(docs, labels).columns == docs.columns
     assert toxicity.drop_toxic(none, labels).count() == 0
+
+
+def test_search_passes_free_what_they_shuffled(spark, monkeypatch):
+    """With several blocks of queries each is searched and written by itself, and its shuffle files are gone."""
+    monkeypatch.setattr(ranked_search, "BLOCK_QUERIES", 3)
+    kept = lambda: set(re.findall(r"shuffle_\d+_\d+_\d+\.data", str(spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles())))
+    docs = spark.createDataFrame([(i, f"pump {i % 7} valve {i % 5} seal {i}") for i in range(40)], "doc_id long, text string")
+    found = ranked_search.search(docs, docs.where("doc_id < 10"), top=3)
+    assert "FlatMapCoGroups" not in found._jdf.queryExecution().toString()
+    assert found.count() == 30
+    before = kept()
+    with corpus.shuffles_freed(spark):
+        docs.repartition(4, "doc_id").write.parquet(scratch_path(spark, "freed"))
+    assert not kept() - before
+    docs.repartition(4, "doc_id").write.parquet(scratch_path(spark, "kept"))
+    assert kept() - before

@@ -17,9 +17,10 @@ rebuild over the rows delivered so far.
 from __future__ import annotations
 
 import datetime as dt
+import math
 import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from millwright.functions.columns import epoch_ms_to_timestamp, parse_utc_timestamp, utc_day
@@ -43,6 +44,13 @@ FEATURES = [
 
 STATE_SCHEMA = ", ".join(["machine_id string", "batch date", *(f"{name} double" for name in [*SUMS, *MAXES]), "run string"])
 ROWS = "a_rows + b_rows + c_rows + wo_rows"
+# Rows that one task adds up, so that its memory stays the same however many there are.
+TASK_ROWS = 250_000
+
+
+def by_batch(rows: DataFrame, count: int) -> DataFrame:
+    """``rows``, ``count`` of them, with those of a machine's batch in one partition of bounded size."""
+    return rows.repartition(max(1, math.ceil(count / TASK_ROWS)), "machine_id", "batch")
 
 
 def last_arrival(sensor_events: DataFrame, alert_readings: DataFrame, until: dt.date | None = None) -> dt.date | None:
@@ -54,13 +62,15 @@ def last_arrival(sensor_events: DataFrame, alert_readings: DataFrame, until: dt.
 
 
 def grown_batches(sensor_events: DataFrame, alert_readings: DataFrame, states: DataFrame) -> DataFrame:
-    """Each ``batch`` for which the timed feeds hold more rows of some machine than ``states``; reads only ids and arrival times."""
+    """Each ``batch`` for which the timed feeds hold more rows of some machine than ``states``, and its ``rows``; reads only ids and arrival times."""
     a = sensor_events.select("machine_id", utc_day(parse_utc_timestamp("ingestion_time")).alias("day"))
     b = alert_readings.select(F.col("assetCode").alias("machine_id"), utc_day(epoch_ms_to_timestamp("receivedAtEpochMs")).alias("day"))
     rows = a.unionByName(b).where("machine_id IS NOT NULL").select("machine_id", F.coalesce("day", F.lit(LAST_BATCH)).alias("batch"))
     counts = rows.groupBy("machine_id", "batch").agg(F.count(F.lit(1)).alias("delivered"))
     known = states.select("machine_id", "batch", (F.col("a_rows") + F.col("b_rows")).alias("known"))
-    return counts.join(known, ["machine_id", "batch"], "left").where(F.col("delivered") > F.coalesce("known", F.lit(0))).select("batch").distinct()
+    grown = F.bool_or(F.col("delivered") > F.coalesce("known", F.lit(0))).alias("grown")
+    batches = counts.join(known, ["machine_id", "batch"], "left").groupBy("batch").agg(F.sum("delivered").alias("rows"), grown)
+    return batches.where("grown").select("batch", "rows")
 
 
 def _source(df: DataFrame, values: dict[str, object]) -> DataFrame:
@@ -72,23 +82,24 @@ def _source(df: DataFrame, values: dict[str, object]) -> DataFrame:
     return df.select(*cols)
 
 
-def batch_partials(sensor_events: DataFrame, alert_readings: DataFrame, inspections: DataFrame, work_orders: DataFrame) -> DataFrame:
-    """Partial aggregates per (machine, batch) of the given raw rows."""
+def batch_partials(
+    sensor_events: DataFrame, alert_readings: DataFrame, inspections: DataFrame, work_orders: DataFrame, due: dict[dt.date, int]
+) -> DataFrame:
+    """Partial aggregates per (machine, batch) of the raw rows of the batches in ``due``, which has the number of timed rows of each.
+
+    Timed rows are added up once, by day. Inspections and work orders are all in
+    one batch, so they are added up per machine before they join them.
+    """
+
+    def has(name: str) -> Column:
+        return F.col(name).isNotNull().cast("int")
+
     a = N.normalize_sensor_events(sensor_events, None).withColumn("batch", F.coalesce(utc_day("ingestion_ts"), F.lit(LAST_BATCH)))
-    pa = a.groupBy("machine_id", "batch").agg(
-        F.sum("temperature_c").alias("temp_sum"), F.count("temperature_c").alias("temp_n"),
-        F.max("temperature_c").alias("temp_max"),
-        F.sum("vibration_value").alias("vib_sum"), F.count("vibration_value").alias("vib_n"),
-        F.max("vibration_value").alias("vib_max"),
-        F.sum("confidence_pct").alias("conf_sum"), F.count("confidence_pct").alias("conf_n"),
-        F.count("event_id").alias("a_events"), F.count(F.lit(1)).alias("a_rows"),
-    )
     b = alert_readings.select(
         F.col("assetCode").alias("machine_id"),
         "readingId",
         F.coalesce(utc_day(epoch_ms_to_timestamp("receivedAtEpochMs")), F.lit(LAST_BATCH)).alias("batch"),
     )
-    pb = b.groupBy("machine_id", "batch").agg(F.count("readingId").alias("b_readings"), F.count(F.lit(1)).alias("b_rows"))
     c = N.normalize_inspections(inspections, None).withColumn("batch", F.lit(FIRST_BATCH))
     pc = c.groupBy("machine_id", "batch").agg(F.count("record_id").alias("c_records"), F.count(F.lit(1)).alias("c_rows"))
     w = work_orders.withColumn("batch", F.lit(FIRST_BATCH))
@@ -96,14 +107,21 @@ def batch_partials(sensor_events: DataFrame, alert_readings: DataFrame, inspecti
         F.count("work_order_id").alias("wo_count"), F.sum("downtime_minutes").alias("downtime_sum"),
         F.count(F.lit(1)).alias("wo_rows"),
     )
+    readings = {
+        "temp_sum": F.col("temperature_c"), "temp_n": has("temperature_c"), "temp_max": F.col("temperature_c"),
+        "vib_sum": F.col("vibration_value"), "vib_n": has("vibration_value"), "vib_max": F.col("vibration_value"),
+        "conf_sum": F.col("confidence_pct"), "conf_n": has("confidence_pct"),
+        "a_events": has("event_id"), "a_rows": F.lit(1),
+    }
     parts = [
-        _source(pa, {c: F.col(c) for c in pa.columns if c not in ("machine_id", "batch")}),
-        _source(pb, {"b_readings": F.col("b_readings"), "b_rows": F.col("b_rows")}),
+        _source(a, readings),
+        _source(b, {"b_readings": has("readingId"), "b_rows": F.lit(1)}),
         _source(pc, {"c_records": F.col("c_records"), "c_rows": F.col("c_rows")}),
         _source(pw, {c: F.col(c) for c in ("wo_count", "downtime_sum", "wo_rows")}),
     ]
     stacked = parts[0].unionByName(parts[1]).unionByName(parts[2]).unionByName(parts[3])
-    return stacked.where(F.col("machine_id").isNotNull()).groupBy("machine_id", "batch").agg(
+    rows = stacked.where(F.col("machine_id").isNotNull() & F.col("batch").isin(list(due)))
+    return by_batch(rows, sum(due.values())).groupBy("machine_id", "batch").agg(
         *[F.sum(c).alias(c) for c in SUMS], *[F.max(c).alias(c) for c in MAXES]
     )
 
@@ -135,7 +153,7 @@ def current_states(changelog: DataFrame) -> DataFrame:
     """The current version of each machine's batches."""
     values = [*SUMS, *MAXES]
     newest = F.max_by(F.struct(*values), F.expr(ROWS)).alias("s")
-    return changelog.groupBy("machine_id", "batch").agg(newest).select("machine_id", "batch", "s.*")
+    return by_batch(changelog, changelog.count()).groupBy("machine_id", "batch").agg(newest).select("machine_id", "batch", "s.*")
 
 
 def feature_table(register: DataFrame, changelog: DataFrame, until: dt.date | None = None) -> DataFrame:
@@ -197,10 +215,10 @@ def refresh(
     done = store.last_batch()
     last = last_arrival(sensor_events, alert_readings, until)
     states = current_states(store.changelog())
+    grown = grown_batches(sensor_events, alert_readings, states).where(F.col("batch") <= F.lit(until or LAST_BATCH))
     # Inspections and work orders are all in the first batch.
-    first = store.spark.createDataFrame([(FIRST_BATCH,)], "batch date")
-    due = grown_batches(sensor_events, alert_readings, states).where(F.col("batch") <= F.lit(until or LAST_BATCH)).unionByName(first)
-    partials = batch_partials(sensor_events, alert_readings, inspections, work_orders).join(F.broadcast(due), "batch", "left_semi")
+    due = {FIRST_BATCH: 0} | {row["batch"]: row["rows"] for row in grown.collect()}
+    partials = batch_partials(sensor_events, alert_readings, inspections, work_orders, due)
     known = states.select("machine_id", "batch", F.expr(ROWS).alias("known_rows"))
     gained = partials.join(known, ["machine_id", "batch"], "left").where(F.expr(ROWS) > F.coalesce("known_rows", F.lit(0)))
     store.append(gained.drop("known_rows"), last)

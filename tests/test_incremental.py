@@ -13,6 +13,7 @@ from millwright.plans.common import Feeds
 from millwright.plans.health import build_machine_features
 from millwright.plans.incremental import incremental_feature_refresh, refresh_feature_store
 from millwright.sources.readers import Tables
+from millwright.sources.schemas import SCHEMAS
 
 
 def _rows(df):
@@ -105,3 +106,25 @@ def test_rows_of_a_lagging_feed_are_merged(spark, sf001, tmp_path):
     INC.refresh(store, sensor, t.alert_readings, t.inspections, t.work_orders)
     full = build_machine_features(Feeds.open(spark, sf001)).select("machine_id", *INC.FEATURES)
     _same(_rows(INC.feature_table(t.asset_register, store.changelog())), _rows(full))
+
+
+def test_tasks_add_up_a_bounded_number_of_rows(spark, monkeypatch):
+    """More rows make more tasks, whatever the session's number of shuffle partitions, and the same sums."""
+    def rows(name, values):
+        fields = [f.name for f in SCHEMAS[name].fields]
+        return spark.createDataFrame([tuple(v.get(f) for f in fields) for v in values], SCHEMAS[name])
+
+    # Made-up readings of three machines over four days, some without a value or an arrival.
+    time = lambda i: f"2026-01-0{i % 4 + 1}T10:00:00Z" if i % 10 else None
+    sensor = rows("sensor_events", [{"event_id": f"e{i}", "machine_id": f"m{i % 3}", "ingestion_time": time(i), "temperature_c": str(i) if i % 7 else None} for i in range(90)])
+    alerts, inspections, orders = rows("alert_readings", []), rows("inspections", []), rows("work_orders", [{"work_order_id": "w", "machine_id": "m1"}])
+    due = {INC.FIRST_BATCH: 0} | {r["batch"]: r["rows"] for r in INC.grown_batches(sensor, alerts, spark.createDataFrame([], INC.STATE_SCHEMA)).collect()}
+    assert sum(due.values()) == 90 and INC.LAST_BATCH in due
+    monkeypatch.setattr(INC, "TASK_ROWS", 9)
+    partials = INC.batch_partials(sensor, alerts, inspections, orders, due)
+    assert partials.rdd.getNumPartitions() == 10
+    got = partials.collect()
+    assert len({(r["machine_id"], r["batch"]) for r in got}) == len(got)
+    assert sum(r["a_rows"] for r in got) == 90 and sum(r["wo_count"] for r in got) == 1
+    values = [i for i in range(90) if i % 7]
+    assert (sum(r["temp_sum"] for r in got), sum(r["temp_n"] for r in got)) == (sum(values), len(values))

@@ -14,6 +14,7 @@ queries run continuously with a processing-time trigger.
 
 from __future__ import annotations
 
+import math
 import threading
 import time
 import uuid
@@ -222,6 +223,26 @@ def start_health_report(
     return queries
 
 
+# Rows that one task sorts or merges, so that its memory stays the same however long a stream runs.
+TASK_ROWS = 250_000
+
+
+def _by(rows: DataFrame, count: int, *keys: str) -> DataFrame:
+    """``rows`` with those of equal ``keys`` together, in enough partitions for ``count`` rows."""
+    return rows.repartition(max(1, math.ceil(count / TASK_ROWS)), *keys)
+
+
+def first_deliveries(batch: DataFrame, seen: DataFrame) -> DataFrame:
+    """The batch's rows of event ids that are not in ``seen``, one per id: the copy delivered first.
+
+    Seen ids grow with the stream, so they are merged with the batch and never broadcast.
+    """
+    count = batch.count() + seen.count()
+    others = [c for c in batch.columns if c != "event_id"]
+    first = _by(batch, count, "event_id").groupBy("event_id").agg(F.min_by(F.struct(*others), "ingestion_ts").alias("r"))
+    return first.select("event_id", "r.*").hint("merge").join(_by(seen, count, "event_id"), "event_id", "left_anti")
+
+
 def run_hourly_windows(
     spark: SparkSession, landing: str, register: DataFrame, out: str, checkpoint: str, lateness_hours: float = 2.0,
     files_per_batch: int = 1,
@@ -246,20 +267,16 @@ def run_hourly_windows(
 
     seen_path = f"{out}/seen"
 
-    def first_deliveries(batch: DataFrame, batch_id: int) -> DataFrame:
-        """The batch's rows of event ids not seen in earlier batches, one per
-        id: the copy delivered first. Ids are recorded per batch, so a replayed
-        batch sees the same earlier ids."""
-        others = [c for c in batch.columns if c != "event_id"]
-        first = batch.groupBy("event_id").agg(F.min_by(F.struct(*others), "ingestion_ts").alias("r"))
-        first = first.select("event_id", "r.*")
+    def new_events(batch: DataFrame, batch_id: int) -> DataFrame:
+        """The batch's rows of event ids not seen in earlier batches. Ids are
+        recorded per batch, so a replayed batch sees the same earlier ids."""
         earlier = read_batches(spark, seen_path, "event_id string, batch long").where(F.col("batch") < batch_id)
-        first = first.join(earlier, "event_id", "left_anti").persist()
+        first = first_deliveries(batch, earlier.select("event_id")).persist()
         write_batch(first.select("event_id"), seen_path, batch_id)
         return first
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        fresh = first_deliveries(batch, batch_id)
+        fresh = new_events(batch, batch_id)
         rows = fresh.withColumns(
             {
                 "window_start": F.date_trunc("hour", "event_timestamp"),
@@ -308,7 +325,8 @@ def read_partials(spark: SparkSession, out: str) -> DataFrame:
 
 def _merge_partials(partials: DataFrame) -> DataFrame:
     """One row per machine and window, with its closing time and the last batch that added to it."""
-    return partials.groupBy("machine_id", "window_start", "__close").agg(
+    rows = _by(partials, partials.count(), "machine_id", "window_start")
+    return rows.groupBy("machine_id", "window_start", "__close").agg(
         F.sum("readings").alias("readings"),
         F.try_divide(F.sum("temp_sum"), F.sum("temp_n")).alias("avg_temperature_c"),
         F.max("max_temperature_c").alias("max_temperature_c"),

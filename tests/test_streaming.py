@@ -96,6 +96,16 @@ def test_row_that_lands_late_but_arrived_in_time_is_counted(spark):
     assert spark.read.parquet(f"{root}/out/late").count() == 0
 
 
+def test_seen_ids_are_merged_in_bounded_tasks(spark, monkeypatch):
+    """Made-up rows: twelve events, two of them seen before and one delivered twice."""
+    monkeypatch.setattr(jobs, "TASK_ROWS", 5)
+    batch = spark.createDataFrame([(f"E{i % 12}", i) for i in range(13)], "event_id string, ingestion_ts long")
+    fresh = jobs.first_deliveries(batch, spark.createDataFrame([("E3",), ("E7",)], "event_id string"))
+    assert sorted(fresh.collect()) == sorted((f"E{i}", i) for i in range(12) if i not in (3, 7))
+    assert "Broadcast" not in fresh._jdf.queryExecution().executedPlan().toString()
+    assert fresh.rdd.getNumPartitions() == 3
+
+
 def test_alert_ingest_exactly_once(spark):
     register = _register(spark)
     a = [("R1", "M1", "L1", 1767225600000, 1767225601000, "OK", 1, "0.5", "212", "10", True, "good", 80.0)]
